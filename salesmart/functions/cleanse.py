@@ -15,12 +15,14 @@ from salesmart.rules import DRAWING_CODE_PATTERN
 
 # Unicode space separators (category Zs), which include the no-break space.
 SPACE_SEPARATORS = r"\p{Zs}"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # day, month and year split by any single non-digit; anything after the year that
 # starts with a non-digit (a time of day) is ignored.
-DATE_TEXT = r"^([0-9]{1,2})[^0-9]([0-9]{1,2})[^0-9]([0-9]{4})([^0-9].*)?$"
-MONTH_TEXT = r"^([0-9]{1,2})[^0-9]([0-9]{4})$"
+DATE_TEXT = r"^([0-9]{1,2})[^0-9]([0-9]{1,2})[^0-9]([0-9]{4})([^0-9].*)?\z"
+MONTH_TEXT = r"^([0-9]{1,2})[^0-9]([0-9]{4})\z"
+# Unicode white space: ASCII controls, next-line and every separator (Z*).
+WHITE = r"[\t\n\x{0B}\f\r\x{85}\p{Z}]"
 
 
 def _col(c) -> Column:
@@ -39,12 +41,12 @@ def is_blank(c) -> Column:
 
 def is_white(c) -> Column:
     """True for text made only of (Unicode) white space, the empty string included."""
-    return _col(c).rlike(r"(?U)^\s*$")
+    return _col(c).rlike("^" + WHITE + "*\\z")
 
 
 def trim_white(c) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), "^" + WHITE + "+|" + WHITE + "+\\z", "")
 
 
 def clean_integer(c) -> Column:
