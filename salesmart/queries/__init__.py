@@ -396,3 +396,70 @@ def approx_net_price_quantiles(spark, tables_dir):
 def heavy_hitter_drawings(spark, tables_dir):
     """Drawings with at least 1% of all units."""
     return reports.heavy_hitter_drawings(Inputs(spark, tables_dir).combined)
+
+
+# --- streams and scheduled runs -------------------------------------------------------
+
+def _stream(spark, tables_dir, name):
+    """A table file of the folder read as a file stream (a glob keeps it to that table)."""
+    from salesmart.streaming.extracts import extract_stream
+    schema = read_table(spark, tables_dir, name).schema
+    return extract_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet*", schema)
+
+
+def stream_stage_upsert(spark, tables_dir):
+    """Current stage maintained from the extract stream."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming.extracts import run_stage_upsert
+    store = run_stage_upsert(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-stage"))
+    return store.stage(spark)
+
+
+def stream_monthly_units(spark, tables_dir):
+    """Monthly units per direction kept up to date from the extract stream."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming.extracts import run_monthly_units
+    store = run_monthly_units(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-units"))
+    return store.figures(spark)
+
+
+def stream_control_totals(spark, tables_dir):
+    """Control totals of each extract batch as it arrives."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming import extracts as s
+    return s.stream_control_totals(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-totals"))
+
+
+def stream_new_counterparties(spark, tables_dir):
+    """First sighting of each source counterparty id."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming import extracts as s
+    return s.stream_new_counterparties(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-new-ids"))
+
+
+def stream_response_ingest(spark, tables_dir):
+    """Stage records landed continuously from the raw API log."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming import extracts as s
+    records, _ = s.stream_response_ingest(_stream(spark, tables_dir, RESPONSES), new_work_dir(spark, "stream-api"))
+    return records.select(*api.LANDED_COLUMNS)
+
+
+def stream_late_shipments_watermark(spark, tables_dir):
+    """Units per ship month, closed by an event-time watermark."""
+    from salesmart.session import new_work_dir
+    from salesmart.streaming import extracts as s
+    return s.stream_late_shipments(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-late"))
+
+
+def daily_run(spark, tables_dir):
+    """One scheduled day end to end into a fresh warehouse; returns the audit rows."""
+    import uuid
+
+    from salesmart.plans import pipeline
+    from salesmart.session import new_work_dir
+    i = Inputs(spark, tables_dir)
+    ns = "salesmart_" + uuid.uuid4().hex[:8]
+    tables = {"extracts": i.extracts, "catalogue": i.table(CATALOGUE), "classifier": i.table(CLASSIFIER),
+              "plans": i.table(PLANS)}
+    return pipeline.daily_run(spark, tables, ns, new_work_dir(spark, "warehouse"), CONTRACTING_AS_OF, NOW)

@@ -603,6 +603,24 @@ u AS (SELECT drawing, CAST(sum(coalesce(shipped_qty, 0)) AS BIGINT) AS units FRO
 SELECT m.drawing, m.matches, coalesce(u.units, 0) AS units, coalesce(u.units, 0) * (m.matches - 1) AS extra_units, m.product_ids
 FROM m LEFT JOIN u ON u.drawing = m.drawing"""
 
+# -- streams: their final state after the whole log ------------------------------------------
+
+STREAM_MONTHLY_UNITS_SQL = _w(FACT_CTE) + """
+SELECT f.period, f.direction, CAST(sum(f.shipped_qty) AS BIGINT) AS units, count(*) AS rows,
+  max(l.extracted_at) AS as_of_extract
+FROM fact f JOIN latest l ON l.load_date = f.period GROUP BY f.period, f.direction"""
+
+STREAM_NEW_COUNTERPARTIES_SQL = """
+WITH ids AS (SELECT * FROM kit_sales_extracts WHERE counterparty_id IS NOT NULL AND trim(counterparty_id, ' ') <> ''),
+fe AS (SELECT counterparty_id, min(extracted_at) AS first_extracted_at FROM ids GROUP BY counterparty_id),
+fl AS (SELECT i.counterparty_id, fe.first_extracted_at, min(i.load_date) AS first_load_date
+       FROM ids i JOIN fe ON i.counterparty_id = fe.counterparty_id AND i.extracted_at = fe.first_extracted_at
+       GROUP BY i.counterparty_id, fe.first_extracted_at)
+SELECT fl.counterparty_id, fl.first_extracted_at, fl.first_load_date, min(i.counterparty) AS name
+FROM fl JOIN ids i ON i.counterparty_id = fl.counterparty_id AND i.extracted_at = fl.first_extracted_at
+  AND i.load_date = fl.first_load_date
+GROUP BY fl.counterparty_id, fl.first_extracted_at, fl.first_load_date"""
+
 ORACLES: dict[str, str] = {
     "stage_latest_extracts": STAGE_LATEST_EXTRACTS_SQL,
     "stage_as_of": STAGE_AS_OF_SQL,
@@ -653,4 +671,9 @@ ORACLES: dict[str, str] = {
     "counterparty_name_changes": COUNTERPARTY_NAME_CHANGES_SQL,
     "unmatched_catalogue_drawings": UNMATCHED_CATALOGUE_DRAWINGS_SQL,
     "catalogue_fanout": CATALOGUE_FANOUT_SQL,
+    "stream_stage_upsert": STAGE_LATEST_EXTRACTS_SQL,
+    "stream_control_totals": STAGE_CONTROL_TOTALS_SQL,
+    "stream_response_ingest": LAND_API_RESPONSES_SQL,
+    "stream_monthly_units": STREAM_MONTHLY_UNITS_SQL,
+    "stream_new_counterparties": STREAM_NEW_COUNTERPARTIES_SQL,
 }

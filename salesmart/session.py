@@ -29,11 +29,17 @@ def build_session(master: str | None = None, app_name: str = "salesmart", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    Every executor must reach it, so a machine-local temporary folder is never used.
+    Every executor must reach it, so on a cluster a machine-local temporary folder
+    is never used and an unset setting is an error.  Only a local-mode session,
+    whose executors all run on this machine, gets a fresh local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and work tables")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="salesmart-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
