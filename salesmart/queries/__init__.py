@@ -463,3 +463,24 @@ def daily_run(spark, tables_dir):
     tables = {"extracts": i.extracts, "catalogue": i.table(CATALOGUE), "classifier": i.table(CLASSIFIER),
               "plans": i.table(PLANS)}
     return pipeline.daily_run(spark, tables, ns, new_work_dir(spark, "warehouse"), CONTRACTING_AS_OF, NOW)
+
+
+# --- insights ------------------------------------------------------------------------------
+
+def counterparty_entity_resolution(spark, tables_dir):
+    """Source counterparty ids grouped into firms."""
+    from salesmart.plans.insights import counterparty_entity_resolution as resolve
+    return resolve(Inputs(spark, tables_dir).stage)
+
+
+def forecast_kit_demand(spark, tables_dir):
+    """Six-month unit forecast per direction and drawing."""
+    from salesmart.plans.insights import forecast_kit_demand as forecast
+    return forecast(Inputs(spark, tables_dir).combined)
+
+
+def suggest_product_class(spark, tables_dir):
+    """Class suggestions for catalogue products without one."""
+    from salesmart.plans.insights import suggest_product_class as suggest
+    i = Inputs(spark, tables_dir)
+    return suggest(i.table(CATALOGUE), i.classes)

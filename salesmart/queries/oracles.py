@@ -621,6 +621,17 @@ FROM fl JOIN ids i ON i.counterparty_id = fl.counterparty_id AND i.extracted_at
   AND i.load_date = fl.first_load_date
 GROUP BY fl.counterparty_id, fl.first_extracted_at, fl.first_load_date"""
 
+COUNTERPARTY_ENTITY_RESOLUTION_SQL = "WITH RECURSIVE " + STAGE_CTE.strip() + """,
+e AS (SELECT DISTINCT counterparty_id AS id, regexp_replace(upper(counterparty), '[^\\p{L}\\p{Nd}]', '', 'g') AS norm
+      FROM stage WHERE counterparty_id IS NOT NULL AND trim(counterparty_id, ' ') <> '' AND counterparty IS NOT NULL),
+adj AS (SELECT DISTINCT a.id AS a, b.id AS b FROM e a JOIN e b ON a.norm = b.norm),
+reach(a, b) AS (SELECT a, b FROM adj UNION SELECT r.a, adj.b FROM reach r JOIN adj ON r.b = adj.a),
+cl AS (SELECT a AS id, min(b) AS cluster_id FROM reach GROUP BY a)
+SELECT cl.id AS counterparty_id, cl.cluster_id,
+  (SELECT count(*) FROM cl c2 WHERE c2.cluster_id = cl.cluster_id) AS ids_in_cluster,
+  (SELECT count(DISTINCT e.norm) FROM e JOIN cl c3 ON c3.id = e.id WHERE c3.cluster_id = cl.cluster_id) AS names_in_cluster
+FROM cl"""
+
 ORACLES: dict[str, str] = {
     "stage_latest_extracts": STAGE_LATEST_EXTRACTS_SQL,
     "stage_as_of": STAGE_AS_OF_SQL,
@@ -676,4 +687,5 @@ ORACLES: dict[str, str] = {
     "stream_response_ingest": LAND_API_RESPONSES_SQL,
     "stream_monthly_units": STREAM_MONTHLY_UNITS_SQL,
     "stream_new_counterparties": STREAM_NEW_COUNTERPARTIES_SQL,
+    "counterparty_entity_resolution": COUNTERPARTY_ENTITY_RESOLUTION_SQL,
 }
