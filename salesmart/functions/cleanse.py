@@ -74,19 +74,15 @@ def clean_date(c) -> Column:
     or impossible dates give NULL.
     """
     c = _col(c)
-    d = F.regexp_extract(c, DATE_TEXT, 1)
-    m = F.regexp_extract(c, DATE_TEXT, 2)
-    y = F.regexp_extract(c, DATE_TEXT, 3)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
+    # one rewrite to year-month-day; the date cast accepts one- or two-digit parts
+    iso = F.regexp_replace(c, DATE_TEXT, "$3-$2-$1")
     return F.when(c.rlike(DATE_TEXT), iso.try_cast("date"))
 
 
 def clean_month(c) -> Column:
     """'03.2022' or '3.2022' to the first day of that month; NULL otherwise."""
     c = _col(c)
-    m = F.regexp_extract(c, MONTH_TEXT, 1)
-    y = F.regexp_extract(c, MONTH_TEXT, 2)
-    iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lit("01"))
+    iso = F.regexp_replace(c, MONTH_TEXT, "$2-$1-01")
     return F.when(c.rlike(MONTH_TEXT), iso.try_cast("date"))
 
 

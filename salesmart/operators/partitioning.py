@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives as fewer splits than cores.
+
+    A small table stored as one Parquet row group is read by one task, which would
+    then run all per-row parsing alone.  Large inputs already have many splits, so
+    for them this adds nothing to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -38,9 +38,17 @@ def counterparty_names(stage: DataFrame) -> DataFrame:
 
 
 def counterparty_members(stage: DataFrame) -> DataFrame:
-    """Distinct usable source ids of a stage with their naming-rule name."""
-    ids = stage.where(_usable_id()).select(F.col("counterparty_id").alias("source_id")).distinct()
-    return ids.join(counterparty_names(stage), "source_id", "left")
+    """Distinct usable source ids of a stage with their naming-rule name, in one pass.
+
+    Per (id, month) the smallest name is kept; per id the name of the latest month
+    that has one (``max_by`` skips months whose ordering value is NULL, so months
+    without a name do not count).  Ids whose names are all NULL keep a NULL name.
+    """
+    per_month = stage.where(_usable_id()).groupBy("counterparty_id", "load_date").agg(
+        F.min("counterparty").alias("name"))
+    named_month = F.when(F.col("name").isNotNull(), F.col("load_date"))
+    return per_month.groupBy(F.col("counterparty_id").alias("source_id")).agg(
+        F.max_by("name", named_month).alias("name"))
 
 
 def load_dim_counterparty(stage: DataFrame, dim: DataFrame | None, now: datetime) -> DataFrame:

@@ -20,6 +20,7 @@ from salesmart.functions.cleanse import (
     strip_prefix,
 )
 from salesmart.functions.periods import completion_pct
+from salesmart.operators.partitioning import spread_small_input
 from salesmart.plans.dimensions import counterparty_members
 from salesmart.schemas import COMBINED_COLUMNS, FACT_COLUMNS, LEGACY_FACT_COLUMNS
 
@@ -42,7 +43,7 @@ def clean_stage(stage: DataFrame) -> DataFrame:
         "division": F.nullif(F.col("division"), F.lit("")),
         "period": F.col("load_date"),
     }
-    return stage.withColumns(typed).withColumnRenamed("counterparty_id", "counterparty_source_id")
+    return spread_small_input(stage).withColumns(typed).withColumnRenamed("counterparty_id", "counterparty_source_id")
 
 
 def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None, with_keys: bool = False,
@@ -86,6 +87,7 @@ def quarantine_cells(stage: DataFrame) -> DataFrame:
         + [(c, decimal_is_bad(c, p, s)) for c, (p, s) in DECIMAL_COLUMNS.items()]
         + [(c, date_is_bad(c)) for c in DATE_COLUMNS]
     )
+    stage = spread_small_input(stage)
     cells = F.array(*[F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, bad in checks])
     return stage.select(
         "load_date", "extracted_at", "annex_id", F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell")
@@ -145,21 +147,24 @@ def in_month_range(col: str, lo: str, hi: str) -> F.Column:
     return F.col(col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 
 
-def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, stage: DataFrame,
+def stage_country_pairs(stage: DataFrame) -> DataFrame:
+    """Distinct (counterparty, country) texts of the stage with a country."""
+    return stage.where(F.col("country").isNotNull()).select("counterparty", "country").distinct()
+
+
+def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, pairs: DataFrame,
                    countries: DataFrame) -> DataFrame:
     """Give legacy rows counterparty, country and code the way the original backfill did.
 
     Each step is a left join that keeps every match, so an ambiguous name multiplies
     rows: counterparty members with that exact name, then the distinct
-    (counterparty, country) pairs of the current stage, then country members with
-    that name.  All three right sides are small (dimension-sized) and are
+    (counterparty, country) pairs of the current stage (``stage_country_pairs``),
+    then country members with that name.  All three right sides are small (dimension-sized) and are
     broadcast by adaptive execution from their measured size.
     """
     members = counterparties.select(F.col("name").alias("_member_name")).where(F.col("_member_name").isNotNull())
     step1 = legacy_fact.join(members, legacy_fact["counterparty"] == members["_member_name"], "left")
-    pairs = stage.where(F.col("country").isNotNull()).select(
-        F.col("counterparty").alias("_stage_cp"), F.col("country")
-    ).distinct()
+    pairs = pairs.where(F.col("country").isNotNull()).select(F.col("counterparty").alias("_stage_cp"), "country")
     step2 = step1.join(pairs, step1["counterparty"] == pairs["_stage_cp"], "left")
     codes = countries.where(F.col("name").isNotNull()).select(F.col("name").alias("_country_name"),
                                                               F.col("code").alias("country_code"))
@@ -170,14 +175,14 @@ def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, stage: Dat
 
 
 def combined_fact(current_fact: DataFrame, legacy_fact: DataFrame, counterparties: DataFrame,
-                  stage: DataFrame, countries: DataFrame,
+                  pairs: DataFrame, countries: DataFrame,
                   legacy_first: str = rules.LEGACY_FIRST_MONTH, legacy_last: str = rules.LEGACY_LAST_MONTH,
                   current_first: str = rules.CURRENT_FIRST_MONTH) -> DataFrame:
     """The whole history in one layout: resolved legacy months, then current months."""
     current = current_fact.where(F.col("period") >= F.lit(current_first).cast("date")).withColumn(
         "source", F.lit("current"))
     legacy = resolve_legacy(legacy_fact.where(in_month_range("period", legacy_first, legacy_last)),
-                            counterparties, stage, countries).withColumn("source", F.lit("legacy"))
+                            counterparties, pairs, countries).withColumn("source", F.lit("legacy"))
     legacy = legacy.withColumns({
         "counterparty_source_id": F.lit(None).cast("string"),
         "division": F.lit(None).cast("string"),
@@ -186,3 +191,16 @@ def combined_fact(current_fact: DataFrame, legacy_fact: DataFrame, counterpartie
         "contract_month": F.lit(None).cast("date"),
     })
     return current.select(*COMBINED_COLUMNS).unionByName(legacy.select(*COMBINED_COLUMNS))
+
+
+def combined_drawings(current_fact: DataFrame, legacy_fact: DataFrame,
+                      legacy_first: str = rules.LEGACY_FIRST_MONTH, legacy_last: str = rules.LEGACY_LAST_MONTH,
+                      current_first: str = rules.CURRENT_FIRST_MONTH) -> DataFrame:
+    """Distinct drawings of the combined history without running its fan-out joins.
+
+    The legacy resolution only adds matches to rows (left joins), so the drawings
+    present are those of the rows that enter it.
+    """
+    cur = current_fact.where(F.col("period") >= F.lit(current_first).cast("date")).select("drawing")
+    leg = legacy_fact.where(in_month_range("period", legacy_first, legacy_last)).select("drawing")
+    return cur.unionByName(leg).where(F.col("drawing").isNotNull()).distinct()

@@ -68,7 +68,7 @@ def backfill_history(spark: SparkSession, legacy: DataFrame, ns: str) -> None:
     lo, hi = date.fromisoformat(rules.LEGACY_FIRST_MONTH), date.fromisoformat(rules.LEGACY_LAST_MONTH)
     st = spark.table(f"{ns}.stage_sales")
     legacy_fact = facts.backfill_legacy_fact(legacy).where(F.col("period").between(F.lit(lo), F.lit(hi)))
-    resolved = facts.resolve_legacy(legacy_fact, spark.table(f"{ns}.dim_counterparty"), st,
+    resolved = facts.resolve_legacy(legacy_fact, spark.table(f"{ns}.dim_counterparty"), facts.stage_country_pairs(st),
                                     spark.table(f"{ns}.dim_country")).withColumn("source", F.lit("legacy"))
     wh.replace_month_range(resolved, f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
 

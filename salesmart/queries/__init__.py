@@ -51,11 +51,20 @@ class Inputs:
     def members(self) -> DataFrame:
         return dimensions.counterparty_members(self.stage)
 
+    @cached_property
+    def stage_triples(self) -> DataFrame:
+        """Distinct (counterparty, country, code) of the stage; one aggregate shared by its users."""
+        return self.stage.select("counterparty", "country", "country_code").distinct()
+
     @cached_property
     def countries(self) -> DataFrame:
-        return self.stage.where(F.col("country").isNotNull() | F.col("country_code").isNotNull()).select(
+        return self.stage_triples.where(F.col("country").isNotNull() | F.col("country_code").isNotNull()).select(
             F.col("country").alias("name"), F.col("country_code").alias("code")).distinct()
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return facts.stage_country_pairs(self.stage_triples)
+
     @cached_property
     def fact(self) -> DataFrame:
         return facts.build_sales_fact(self.stage, self.members)
@@ -66,7 +75,7 @@ class Inputs:
 
     @cached_property
     def combined(self) -> DataFrame:
-        return facts.combined_fact(self.fact, self.legacy_fact, self.members, self.stage, self.countries)
+        return facts.combined_fact(self.fact, self.legacy_fact, self.members, self.pairs, self.countries)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -74,7 +83,7 @@ class Inputs:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return marts.catalogue_matches(self.combined.select("drawing"), self.table(CATALOGUE))
+        return marts.catalogue_matches(facts.combined_drawings(self.fact, self.legacy_fact), self.table(CATALOGUE))
 
     @cached_property
     def classes(self) -> DataFrame:

@@ -34,12 +34,14 @@ def test_counterparty_naming_and_exclusions(spark):
         (JAN, None, "No id", "D", None, None),
         (JAN, "  ", "Blank id", "", None, ""),
         (FEB, "008", None, " ", None, None),                 # no name at all
+        (JAN, "009", "Named in January", "D", None, None),
+        (FEB, "009", None, "D", None, None),                  # a later month without a name does not count
     ])
     dim = dimensions.load_dim_counterparty(stage, None, NOW)
     got = {r.source_id: r.name for r in dim.collect()}
-    assert got == {"007": "Another", "7": "Seven", "008": None}
+    assert got == {"007": "Another", "7": "Seven", "008": None, "009": "Named in January"}
     ids = [r.id for r in dim.collect()]
-    assert len(set(ids)) == 3 and min(ids) > 0
+    assert len(set(ids)) == 4 and min(ids) > 0
 
 
 def test_reload_adds_nothing_and_later_loads_append(spark):
