@@ -19,14 +19,16 @@ def monthly_sum(df: DataFrame, period: str, keys: list[str], measure: str, out:
     return df.groupBy(F.col(period).alias("month"), *keys).agg(F.sum(measure).alias(out))
 
 
-def running_year_sum(value: str, month: str, keys: list[str]) -> Column:
+def running_year_sum(value: str, month: str, keys: list[str], year: str | None = None) -> Column:
     """Year-to-date sum over ``keys`` within a calendar year, months sharing a value.
 
     The frame is a range up to the current month, so all rows of one month get the
     same total, including rows that differ only in columns outside ``keys``.
+    ``year`` names a column holding the month's year; partitioning by that column
+    (rather than by the expression) lets the window reuse an existing exchange.
     """
     w = (
-        Window.partitionBy(F.year(month), *keys)
+        Window.partitionBy(F.col(year) if year else F.year(month), *keys)
         .orderBy(F.col(month))
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )

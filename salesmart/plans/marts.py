@@ -34,26 +34,28 @@ def sales_mart(fact: DataFrame, prior_year: str = "shifted") -> DataFrame:
     monthly = monthly_sum(fact, "period", SALES_KEY, "shipped_qty")
     months = observed_months(fact)
     if prior_year == "as_written":
-        rows = monthly.where(F.col("units").isNotNull()).withColumn("units_py", F.lit(None).cast("bigint"))
+        rows = monthly.where(F.col("units").isNotNull()).withColumns({
+            "units_py": F.lit(None).cast("bigint"), "_yr": F.year("month")})
     else:
         current = monthly.withColumn("units_py", F.lit(None).cast("bigint"))
         shifted = monthly.select(
             F.add_months("month", 12).alias("month"), *SALES_KEY,
             F.lit(None).cast("bigint").alias("units"), F.col("units").alias("units_py"),
         )
-        # cluster by the year-to-date key so the regrouping and the window share one exchange
+        # one exchange on (year, key without variant) serves the regrouping and the window
         rows = (
             current.unionByName(shifted)
-            .repartition(F.year("month"), *YTD_KEY)
-            .groupBy("month", *SALES_KEY)
+            .withColumn("_yr", F.year("month"))
+            .repartition("_yr", *YTD_KEY)
+            .groupBy("_yr", "month", *SALES_KEY)
             .agg(F.max("units").alias("units"), F.max("units_py").alias("units_py"))
             .where(F.col("units").isNotNull() | F.col("units_py").isNotNull())
             # months never observed in the fact do not appear; one row per month
             .join(F.broadcast(months), "month", "left_semi")
         )
     out = rows.withColumns({
-        "units_ytd": running_year_sum("units", "month", YTD_KEY),
-        "units_pytd": running_year_sum("units_py", "month", YTD_KEY),
+        "units_ytd": running_year_sum("units", "month", YTD_KEY, year="_yr"),
+        "units_pytd": running_year_sum("units_py", "month", YTD_KEY, year="_yr"),
     })
     if prior_year == "as_written":
         out = out.withColumn("units_pytd", F.lit(None).cast("bigint"))
