@@ -493,3 +493,12 @@ def suggest_product_class(spark, tables_dir):
     from salesmart.plans.insights import suggest_product_class as suggest
     i = Inputs(spark, tables_dir)
     return suggest(i.table(CATALOGUE), i.classes)
+
+
+def fetch_api_months(spark, tables_dir):
+    """Records fetched month by month through the API source, replaying the recorded responses."""
+    from salesmart.sources.erp_api import read_http_months, requested_months
+    responses = Inputs(spark, tables_dir).table(RESPONSES)
+    pages = read_http_months(spark, requested_months(responses), transport="recorded",
+                             recorded_path=f"{tables_dir.rstrip('/')}/{RESPONSES}.parquet")
+    return api.parse_pages(pages)

@@ -632,6 +632,11 @@ SELECT cl.id AS counterparty_id, cl.cluster_id,
   (SELECT count(DISTINCT e.norm) FROM e JOIN cl c3 ON c3.id = e.id WHERE c3.cluster_id = cl.cluster_id) AS names_in_cluster
 FROM cl"""
 
+FETCH_API_MONTHS_SQL = LAND_API_RESPONSES_SQL.replace(
+    "FROM kit_sales_responses WHERE status = 200",
+    "FROM kit_sales_responses WHERE status = 200 QUALIFY row_number() OVER "
+    "(PARTITION BY period_start, page ORDER BY requested_at DESC, request_id DESC) = 1", 1)
+
 ORACLES: dict[str, str] = {
     "stage_latest_extracts": STAGE_LATEST_EXTRACTS_SQL,
     "stage_as_of": STAGE_AS_OF_SQL,
@@ -688,4 +693,5 @@ ORACLES: dict[str, str] = {
     "stream_monthly_units": STREAM_MONTHLY_UNITS_SQL,
     "stream_new_counterparties": STREAM_NEW_COUNTERPARTIES_SQL,
     "counterparty_entity_resolution": COUNTERPARTY_ENTITY_RESOLUTION_SQL,
+    "fetch_api_months": FETCH_API_MONTHS_SQL,
 }
