@@ -34,6 +34,21 @@ def month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
     return first, nxt - dt.timedelta(days=1)
 
 
+def build_request(options: dict, first: dt.date, last: dt.date) -> urllib.request.Request:
+    """The GET request for one month: default or caller parameters, basic auth, extra headers."""
+    params = options.get("params")
+    query = json.loads(params) if params else {
+        "stdate": first.strftime("%Y%m%d"), "enddate": last.strftime("%Y%m%d"), "csttp": "fact"}
+    request = urllib.request.Request(options["url"] + "?" + urllib.parse.urlencode(query))
+    user, password = options.get("user"), options.get("password")
+    if user is not None:
+        token = base64.b64encode(f"{user}:{password or ''}".encode()).decode()
+        request.add_header("Authorization", "Basic " + token)
+    for name, value in json.loads(options.get("headers", "{}")).items():
+        request.add_header(name, value)
+    return request
+
+
 class MonthPartition(InputPartition):
     def __init__(self, month: str):
         super().__init__(month)
@@ -56,17 +71,7 @@ class ErpApiReader(DataSourceReader):
         yield from self._http(first, last)
 
     def _http(self, first: dt.date, last: dt.date):
-        params = self.options.get("params")
-        query = json.loads(params) if params else {
-            "stdate": first.strftime("%Y%m%d"), "enddate": last.strftime("%Y%m%d"), "csttp": "fact"}
-        url = self.options["url"] + "?" + urllib.parse.urlencode(query)
-        request = urllib.request.Request(url)
-        user, password = self.options.get("user"), self.options.get("password")
-        if user is not None:
-            token = base64.b64encode(f"{user}:{password or ''}".encode()).decode()
-            request.add_header("Authorization", "Basic " + token)
-        for name, value in json.loads(self.options.get("headers", "{}")).items():
-            request.add_header(name, value)
+        request = build_request(self.options, first, last)
         timeout = float(self.options.get("timeout", "300"))
         with urllib.request.urlopen(request, timeout=timeout) as response:  # raises on HTTP errors
             body = response.read().decode("utf-8")
