@@ -98,13 +98,12 @@ def publish_marts(spark: SparkSession, ns: str, root: str, catalogue: DataFrame,
 def write_contracting(spark: SparkSession, ns: str, plans: DataFrame, run_date: date, close_month: bool = False) -> DataFrame:
     """Write partition M of the contracting mart; rows with a NULL direction are returned, not written."""
     fact = history_fact(spark, ns)
-    months = contracting.report_months_for_run(spark, run_date, close_month)
+    months = contracting.report_months_for_run(run_date, close_month)
     report = contracting.contracting_report(fact, plans, months)
     bad = report.where(F.col("direction").isNull() | F.col("manufacturer").isNull() | F.col("product_kind").isNull())
     if bad.limit(1).count():
         raise NotNullViolation("contracting rows with NULL key columns; stored month kept")
-    m = contracting.report_month(F.lit(run_date).cast("date"), close_month)
-    month = spark.range(1).select(m).first()[0]
+    month = contracting.report_month_date(run_date, close_month)
     wh.replace_month_range(report.select(*CONTRACTING_COLUMNS), f"{ns}.mart_contracting", month, month)
     return contracting.null_direction_rows(fact, months).select("period", *LIVE_MEASURES)
 
