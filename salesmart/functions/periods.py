@@ -80,3 +80,16 @@ def completion_pct(done, total) -> Column:
     done, total = _col(done), _col(total)
     ratio = F.try_divide(done.cast("decimal(20,0)") * F.lit(100), total)
     return F.when(total.isNotNull() & (total != 0), F.round(ratio, 0))
+
+
+def ntz(value) -> Column:
+    """A timestamp without time zone from a Column, datetime, date or ISO text.
+
+    Python datetimes are passed as ISO text, so the value does not depend on the
+    session or machine time zone.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -10,7 +10,8 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A small table stored as one Parquet row group is read by one task, which would
     then run all per-row parsing alone.  Large inputs already have many splits, so
-    for them this adds nothing to the plan.
+    for them this adds nothing to the plan.  Apply it to a plain scan: counting the
+    splits of a scan plans it without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import rules
-from salesmart.functions.periods import month_start
+from salesmart.functions.periods import month_start, ntz
 from salesmart.plans.facts import unparsed_row_flag
 
 
@@ -46,7 +46,7 @@ def check_fixed_total(marts: dict[str, DataFrame], now, year: int = rules.FIXED_
         rows.append(s.select(
             F.lit(name).alias("table_name"),
             F.concat(F.lit(f"comparison_with_target: {target}="), F.col("s").cast("string")).alias("check_name"),
-            F.lit(now).cast("timestamp_ntz").alias("ts"),
+            ntz(now).alias("ts"),
             (F.col("s") == F.lit(target)).alias("check_result"),
         ))
     return reduce(DataFrame.unionByName, rows)

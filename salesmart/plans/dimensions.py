@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.periods import ntz
 from salesmart.operators.joins import anti_join_new_keys
 from salesmart.operators.keys import assign_surrogate_keys, max_id
 
@@ -58,7 +59,7 @@ def load_dim_counterparty(stage: DataFrame, dim: DataFrame | None, now: datetime
     """
     new = anti_join_new_keys(counterparty_members(stage), dim, ["source_id"])
     keyed = assign_surrogate_keys(new, ["source_id"], start_after=max_id(dim))
-    return keyed.select("id", "source_id", "name", F.lit(now).cast("timestamp_ntz").alias("ts"))
+    return keyed.select("id", "source_id", "name", ntz(now).alias("ts"))
 
 
 def load_dim_division(stage: DataFrame, dim: DataFrame | None, now: datetime) -> DataFrame:
@@ -68,7 +69,7 @@ def load_dim_division(stage: DataFrame, dim: DataFrame | None, now: datetime) ->
     ).distinct()
     new = anti_join_new_keys(members, dim, ["name"])
     keyed = assign_surrogate_keys(new, ["name"], start_after=max_id(dim))
-    return keyed.select("id", "name", F.lit(now).cast("timestamp_ntz").alias("ts"))
+    return keyed.select("id", "name", ntz(now).alias("ts"))
 
 
 def load_dim_country(stage: DataFrame, dim: DataFrame | None, now: datetime) -> DataFrame:
@@ -78,7 +79,7 @@ def load_dim_country(stage: DataFrame, dim: DataFrame | None, now: datetime) ->
     ).distinct()
     new = anti_join_new_keys(members, dim, ["name", "code"], null_safe=True)
     keyed = assign_surrogate_keys(new, ["name", "code"], start_after=max_id(dim))
-    return keyed.select("id", "name", "code", F.lit(now).cast("timestamp_ntz").alias("ts"))
+    return keyed.select("id", "name", "code", ntz(now).alias("ts"))
 
 
 def with_appended(dim: DataFrame | None, new: DataFrame) -> DataFrame:

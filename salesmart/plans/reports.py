@@ -37,17 +37,22 @@ def revenue_by_counterparty_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_drawings_per_year(fact: DataFrame, k: int = 10) -> DataFrame:
+def top_drawings_per_year(fact: DataFrame, k: int = 10, buckets: int = 64) -> DataFrame:
     """The k best-selling drawings of each year; ties by drawing in code-point order.
 
-    The window runs over per-(year, drawing) totals, at most the number of
-    drawings per year, not over fact rows.
+    Ranking runs in two rounds over per-(year, drawing) totals: first within hash
+    buckets of the drawing, keeping each bucket's k best, then within the year
+    over at most k x ``buckets`` survivors.  No task ever ranks a whole year.
     """
     totals = fact.where(F.col("drawing").isNotNull()).groupBy(F.year("period").alias("year"), "drawing").agg(
         F.sum(F.coalesce(F.col("shipped_qty"), F.lit(0))).cast("bigint").alias("units")
     )
-    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.col("units").desc(), F.col("drawing").asc()))
-    return totals.withColumn("rank", rank).where(F.col("rank") <= k).select(
+    order = [F.col("units").desc(), F.col("drawing").asc()]
+    bucket = F.pmod(F.xxhash64("drawing"), F.lit(buckets))
+    local = totals.withColumn("_b", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("year", "_b").orderBy(*order))).where(F.col("_r") <= k)
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(*order))
+    return local.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "year", F.col("rank").cast("int").alias("rank"), "drawing", "units")
 
 

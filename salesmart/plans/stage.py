@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleanse import clean_integer, is_blank
-from salesmart.functions.periods import month_slices, plan_checkpoint, report_month
+from salesmart.functions.periods import month_slices, ntz, plan_checkpoint, report_month
 from salesmart.schemas import SOURCE_FIELDS, STAGE_COLUMNS
 
 
@@ -34,12 +34,12 @@ def stage_latest_extracts(extracts: DataFrame) -> DataFrame:
 
 def stage_as_of(extracts: DataFrame, as_of) -> DataFrame:
     """The stage a loader reaches having applied every extract up to ``as_of`` (inclusive)."""
-    return stage_latest_extracts(extracts.where(F.col("extracted_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    return stage_latest_extracts(extracts.where(F.col("extracted_at") <= ntz(as_of)))
 
 
 def stage_before(extracts: DataFrame, cutoff) -> DataFrame:
     """The stage from extracts strictly before ``cutoff`` (e.g. the end of a run day)."""
-    return stage_latest_extracts(extracts.where(F.col("extracted_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    return stage_latest_extracts(extracts.where(F.col("extracted_at") < ntz(cutoff)))
 
 
 def batch_control_totals(extracts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.partitioning import spread_small_input
+
 EXTRACTS = "kit_sales_extracts"
 RESPONSES = "kit_sales_responses"
 LEGACY = "kit_sales_legacy"
@@ -13,5 +15,10 @@ PLANS = "contracting_plans"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """One input table, stored as ``<tables_dir>/<name>.parquet``.
+
+    A table that arrives as fewer splits than cores (a small file of one row
+    group) is spread over the cores, so per-row parsing does not run in one task;
+    large tables already have many splits and are read as they are.
+    """
+    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
