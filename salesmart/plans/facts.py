@@ -20,6 +20,7 @@ from salesmart.functions.cleanse import (
     strip_prefix,
 )
 from salesmart.functions.periods import completion_pct
+from salesmart.operators.projections import remap_values
 from salesmart.plans.dimensions import counterparty_members
 from salesmart.schemas import COMBINED_COLUMNS, FACT_COLUMNS, LEGACY_FACT_COLUMNS
 
@@ -103,16 +104,20 @@ def unparsed_row_flag(stage: DataFrame) -> F.Column:
     return out
 
 
+def legacy_revenue(cabins, loose, cost) -> F.Column:
+    """Cab sales plus loose-parts sales minus the amount at purchase prices; any NULL gives NULL."""
+    return F.col(cabins) + F.col(loose) - F.col(cost)
+
+
 def backfill_legacy_fact(legacy: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
     """Legacy workbook rows in the fact layout; rows without a kit description are left out."""
     renames = rules.LEGACY_COUNTERPARTY_RENAMES if renames is None else renames
-    rename_map = F.create_map(*[F.lit(x) for kv in renames.items() for x in kv])
-    cp = F.coalesce(F.try_element_at(rename_map, F.col("counterparty")), F.col("counterparty"))
+    cp = remap_values("counterparty", renames)
     month = clean_month("shipment_month")
     code = fold_leading_homoglyphs(extract_drawing_code("kit_drawing_number"))
     money = "decimal(11,3)"
-    revenue = F.col("amount_of_realtion_pf_cabins") + F.col("amount_of_realtion_placer") - F.col(
-        "the_amount_of_realtion_in_purchase_prices")
+    revenue = legacy_revenue("amount_of_realtion_pf_cabins", "amount_of_realtion_placer",
+                             "the_amount_of_realtion_in_purchase_prices")
     return legacy.where(F.col("kit_drawing_number").isNotNull()).select(
         month.alias("period"),
         cp.alias("counterparty"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import rules
+from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
 from salesmart.schemas import CONTRACTING_COLUMNS, LIVE_MEASURES
 from salesmart.sinks import warehouse as wh
@@ -42,8 +43,7 @@ def stage_run(spark: SparkSession, extracts: DataFrame, ns: str, run_date: date)
 
 def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime) -> None:
     """Append new members seen in the run's stage months to the three dimensions."""
-    lo, hi = window_months(run_date)
-    st = spark.table(f"{ns}.stage_sales").where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
+    st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date)
     for name, loader in (("dim_counterparty", dimensions.load_dim_counterparty),
                          ("dim_division", dimensions.load_dim_division),
                          ("dim_country", dimensions.load_dim_country)):
@@ -55,7 +55,7 @@ def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime)
 def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
     """Rebuild the fact's window months from the stored stage and dimensions."""
     lo, hi = window_months(run_date)
-    st = spark.table(f"{ns}.stage_sales").where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
+    st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date)
     fact = facts.build_sales_fact(
         st, spark.table(f"{ns}.dim_counterparty"), with_keys=True,
         divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
