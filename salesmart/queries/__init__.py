@@ -502,3 +502,22 @@ def fetch_api_months(spark, tables_dir):
     pages = read_http_months(spark, requested_months(responses), transport="recorded",
                              recorded_path=f"{tables_dir.rstrip('/')}/{RESPONSES}.parquet")
     return api.parse_pages(pages)
+
+
+def publish_mart_views(spark, tables_dir):
+    """The combined fact stored in fresh layer tables, with the two described mart views published over it.
+
+    Returns the classified view, which reads the sales view.
+    """
+    import uuid
+
+    from salesmart.plans import pipeline
+    from salesmart.session import new_work_dir
+    from salesmart.sinks import warehouse as wh
+    i = Inputs(spark, tables_dir)
+    ns = "salesmart_" + uuid.uuid4().hex[:8]
+    root = new_work_dir(spark, "warehouse")
+    wh.create_layer_tables(spark, ns, root)
+    wh.replace_month(i.combined, f"{ns}.fact_sales", sort=["ship_month"])
+    pipeline.publish_marts(spark, ns, root, i.table(CATALOGUE), i.table(CLASSIFIER))
+    return spark.table(f"{ns}.mart_classified")

@@ -694,4 +694,5 @@ ORACLES: dict[str, str] = {
     "stream_new_counterparties": STREAM_NEW_COUNTERPARTIES_SQL,
     "counterparty_entity_resolution": COUNTERPARTY_ENTITY_RESOLUTION_SQL,
     "fetch_api_months": FETCH_API_MONTHS_SQL,
+    "publish_mart_views": CLASSIFIED_MART_SQL,
 }
