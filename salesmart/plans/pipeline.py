@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import rules
+from salesmart.functions.periods import ntz
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
 from salesmart.schemas import CONTRACTING_COLUMNS, LIVE_MEASURES
@@ -109,9 +110,14 @@ def write_contracting(spark: SparkSession, ns: str, plans: DataFrame, run_date:
 
 
 def audit(spark: SparkSession, ns: str, extracts: DataFrame, run_date: date, now: datetime) -> DataFrame:
-    """Append the source-total and fixed-total checks of both marts to the audit log."""
+    """Append the source-total and fixed-total checks of both marts to the audit log.
+
+    The source totals are those of the extracts the run could fetch (taken before
+    the end of the run day), the same data the marts were built from.
+    """
     m = {"sales_mart": spark.table(f"{ns}.mart_sales"), "classified_mart": spark.table(f"{ns}.mart_classified")}
-    rows = checks.check_source_total(m, stage.stage_control_totals(extracts), run_date).unionByName(
+    fetched = extracts.where(F.col("extracted_at") < ntz(run_date + timedelta(days=1)))
+    rows = checks.check_source_total(m, stage.stage_control_totals(fetched), run_date).unionByName(
         checks.check_fixed_total(m, now))
     wh.append_rows(rows, f"{ns}.audit_checks")
     return rows

@@ -14,11 +14,16 @@ CLASSIFIER = "product_classifier"
 PLANS = "contracting_plans"
 
 
+# Tables whose rows go through per-row text parsing.
+PARSED_TABLES = {EXTRACTS, RESPONSES, LEGACY}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, stored as ``<tables_dir>/<name>.parquet``.
 
-    A table that arrives as fewer splits than cores (a small file of one row
-    group) is spread over the cores, so per-row parsing does not run in one task;
-    large tables already have many splits and are read as they are.
+    A parsed table that arrives as fewer splits than cores (a small file of one
+    row group) is spread over the cores, so per-row parsing does not run in one
+    task; large tables already have many splits and are read as they are.
     """
-    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if name in PARSED_TABLES else df
