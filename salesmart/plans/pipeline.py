@@ -133,3 +133,55 @@ def daily_run(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root:
     publish_marts(spark, ns, root, tables["catalogue"], tables["classifier"])
     write_contracting(spark, ns, tables["plans"], run_date)
     return audit(spark, ns, tables["extracts"], run_date, now)
+
+
+def land_responses(spark: SparkSession, responses: DataFrame, ns: str) -> None:
+    """Land a batch of raw API responses: records replace their months, rejected requests are kept.
+
+    A requested month whose batch holds no records keeps its stored stage rows.
+    """
+    from salesmart.sources import api
+    records = api.parse_pages(responses).drop("request_id")
+    wh.replace_month(records, f"{ns}.stage_sales", sort=["ship_month"])
+    wh.append_rows(api.rejected_requests(responses), f"{ns}.rejected_requests")
+
+
+def load_stage_up_to(extracts: DataFrame, root: str, as_of: datetime):
+    """Apply every extract up to ``as_of`` to a stored stage, resuming where the last load stopped.
+
+    The stored stage remembers the extract applied to each load month, so a load
+    that stopped part-way and is started again neither skips nor reapplies an
+    extract.  Returns the store; ``store.stage(spark)`` reads the stage.
+    """
+    from salesmart.streaming.extracts import StageUpsert
+    store = StageUpsert(root)
+    version = int((as_of - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+    store.apply(extracts.where(F.col("extracted_at") <= ntz(as_of)), version)
+    return store
+
+
+def catch_up(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root: str, start: date, end: date,
+             now: datetime) -> date | None:
+    """Run the daily load for every day from ``start`` to ``end``, persisting progress after each day.
+
+    The last completed day is stored with the warehouse, so a stopped catch-up
+    resumes from the next day; rerunning a completed day changes nothing.  This is
+    the operational path; ``plans.history.catch_up_fact`` computes the same fact
+    months in one set-based job.  Returns the last completed day.
+    """
+    wh.create_layer_tables(spark, ns, root)
+    progress = f"{root}/_catch_up_progress"
+    done = None
+    try:
+        done = spark.read.parquet(progress).agg(F.max("day")).first()[0]
+    except Exception:
+        done = None
+    day = start if done is None else max(start, done + timedelta(days=1))
+    while day <= end:
+        stage_run(spark, tables["extracts"], ns, day)
+        load_dimensions(spark, ns, day, now)
+        restate_fact(spark, ns, day)
+        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress)
+        done = day
+        day += timedelta(days=1)
+    return done
