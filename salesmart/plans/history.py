@@ -86,9 +86,10 @@ def catch_up_fact(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONT
     usable = F.col("counterparty_id").isNotNull() & (F.trim(F.col("counterparty_id")) != "")
     batch_names = extracts.where(usable & F.col("counterparty").isNotNull()).groupBy(
         "load_date", "extracted_at", "counterparty_id").agg(F.min("counterparty").alias("name"))
-    names = batch_names.join(visible, ["load_date", "extracted_at"]).groupBy("cutoff", "counterparty_id").agg(
-        F.max_by("name", "load_date").alias("_name"))
-    rows = extracts.join(month_batch, ["load_date", "extracted_at"])
+    # visible and month_batch are bounded by extract batches x replay days, never by row volume
+    names = batch_names.join(F.broadcast(visible), ["load_date", "extracted_at"]).groupBy(
+        "cutoff", "counterparty_id").agg(F.max_by("name", "load_date").alias("_name"))
+    rows = extracts.join(F.broadcast(month_batch), ["load_date", "extracted_at"])
     typed = clean_stage(rows).drop("counterparty")
     run_names = names.select("cutoff", F.col("counterparty_id").alias("counterparty_source_id"),
                              F.col("_name").alias("counterparty"))
