@@ -425,13 +425,13 @@ BACKFILL_LEGACY_FACT_SQL = _w(LEGACY_CTE) + "\nSELECT * FROM legacy_fact"
 COMBINED_FACT_SQL = _w(COMBINED_CTE) + "\nSELECT * FROM combined"
 SALES_DIRECTIONS_SQL = _w(FACT_CTE) + "\nSELECT DISTINCT counterparty, country, country_code, direction FROM fact"
 
-_checks = ([(c, f"{int_expr(c)} IS NULL") for c in ("ordered_qty", "shipped_qty")]
+_cell_rules = ([(c, f"{int_expr(c)} IS NULL") for c in ("ordered_qty", "shipped_qty")]
            + [(c, f"{dec_expr(c, p, 3)} IS NULL") for c, p in (("price", 11), ("discount_pct", 6), ("net_price", 11),
                                                                ("completion_pct", 11), ("cost_amount", 11), ("revenue", 11))]
            + [(c, f"{date_expr(c)} IS NULL") for c in ("contract_month", "ship_month", "invoice_date")])
 FACT_QUARANTINE_SQL = _w(STAGE_CTE) + "\n" + "\nUNION ALL\n".join(
     f"SELECT load_date, extracted_at, annex_id, '{c}' AS \"column\", {c} AS value FROM stage "
-    f"WHERE {c} IS NOT NULL AND NOT {blank_expr(c)} AND {bad}" for c, bad in _checks)
+    f"WHERE {c} IS NOT NULL AND NOT {blank_expr(c)} AND {bad}" for c, bad in _cell_rules)
 
 RESTATE_FACT_WINDOW_SQL = f"""
 WITH latest AS (SELECT load_date, max(extracted_at) AS extracted_at FROM kit_sales_extracts
@@ -474,7 +474,7 @@ t AS (SELECT 'sales_mart' AS table_name, CAST(sum(units) AS BIGINT) AS s FROM sa
 SELECT table_name, 'comparison_with_target: {rules.FIXED_CHECK_TARGET}=' || CAST(s AS VARCHAR) AS check_name,
   TIMESTAMP '2025-01-01 00:00:00' AS ts, s = {rules.FIXED_CHECK_TARGET} AS check_result FROM t"""
 
-_unparsed = " OR ".join(f"({c} IS NOT NULL AND NOT {blank_expr(c)} AND {bad})" for c, bad in _checks)
+_unparsed = " OR ".join(f"({c} IS NOT NULL AND NOT {blank_expr(c)} AND {bad})" for c, bad in _cell_rules)
 CHECK_CONSTRAINTS_SQL = _w(FACT_CTE) + f"""
 SELECT 'counterparty_id_missing' AS "check", CAST(count(*) FILTER (WHERE counterparty_id IS NULL OR trim(counterparty_id, ' ') = '') AS BIGINT) AS violations FROM stage
 UNION ALL SELECT 'division_missing', count(*) FILTER (WHERE division IS NULL OR division = '') FROM stage
