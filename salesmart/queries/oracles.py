@@ -637,6 +637,32 @@ FETCH_API_MONTHS_SQL = LAND_API_RESPONSES_SQL.replace(
     "FROM kit_sales_responses WHERE status = 200 QUALIFY row_number() OVER "
     "(PARTITION BY period_start, page ORDER BY requested_at DESC, request_id DESC) = 1", 1)
 
+# For every load month M: the last run whose window holds M is min(end, last day of M + 5 months);
+# that run sees extracts taken before the next midnight; names come from that run's whole stage.
+CATCH_UP_FACT_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT load_date,
+    CAST(least(DATE '2024-06-30', last_day(load_date + INTERVAL 5 MONTH)) + INTERVAL 1 DAY AS TIMESTAMP) AS cutoff
+  FROM kit_sales_extracts
+  WHERE load_date <= DATE '2024-06-30' AND last_day(load_date + INTERVAL 5 MONTH) >= DATE '2022-01-01'),
+month_batch AS (SELECT m.load_date, m.cutoff, max(e.extracted_at) AS ea FROM months m
+  JOIN kit_sales_extracts e ON e.load_date = m.load_date AND e.extracted_at < m.cutoff GROUP BY m.load_date, m.cutoff),
+cutoffs AS (SELECT DISTINCT cutoff FROM month_batch),
+seen AS (SELECT c.cutoff, e.load_date, max(e.extracted_at) AS ea FROM cutoffs c
+  JOIN kit_sales_extracts e ON e.extracted_at < c.cutoff GROUP BY c.cutoff, e.load_date),
+per_month AS (SELECT a.cutoff, e.counterparty_id, e.load_date, min(e.counterparty) AS name FROM seen a
+  JOIN kit_sales_extracts e ON e.load_date = a.load_date AND e.extracted_at = a.ea
+  WHERE e.counterparty_id IS NOT NULL AND trim(e.counterparty_id, ' ') <> '' AND e.counterparty IS NOT NULL
+  GROUP BY a.cutoff, e.counterparty_id, e.load_date),
+names AS (SELECT cutoff, counterparty_id, arg_max(name, load_date) AS name FROM per_month GROUP BY cutoff, counterparty_id)
+SELECT s.load_date AS period, s.counterparty_id AS counterparty_source_id, n.name AS counterparty,
+  {fold_expr("s.drawing")} AS drawing, s.variant, CASE WHEN s.division = '' THEN NULL ELSE s.division END AS division,
+  {direction_expr("n.name", "s.country", "s.country_code")} AS direction,
+  {date_expr("s.contract_month")} AS contract_month, {date_expr("s.ship_month")} AS ship_month,
+  {int_expr("s.shipped_qty")} AS shipped_qty, {dec_expr("s.revenue")} AS revenue
+FROM month_batch mb JOIN kit_sales_extracts s ON s.load_date = mb.load_date AND s.extracted_at = mb.ea
+LEFT JOIN names n ON n.cutoff = mb.cutoff AND n.counterparty_id = s.counterparty_id"""
+
 ORACLES: dict[str, str] = {
     "stage_latest_extracts": STAGE_LATEST_EXTRACTS_SQL,
     "stage_as_of": STAGE_AS_OF_SQL,
@@ -695,4 +721,5 @@ ORACLES: dict[str, str] = {
     "counterparty_entity_resolution": COUNTERPARTY_ENTITY_RESOLUTION_SQL,
     "fetch_api_months": FETCH_API_MONTHS_SQL,
     "publish_mart_views": CLASSIFIED_MART_SQL,
+    "catch_up_fact": CATCH_UP_FACT_SQL,
 }
