@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives as fewer splits than cores.
+def parallelism_gap(scan: DataFrame) -> int | None:
+    """Partition count to spread to when a plain scan yields fewer splits than cores, else None.
 
-    A small table stored as one Parquet row group is read by one task, which would
-    then run all per-row parsing alone.  Large inputs already have many splits, so
-    for them this adds nothing to the plan.  Apply it to a plain scan: counting the
-    splits of a scan plans it without running anything.
+    Counting the splits of a scan plans it without running anything.  Callers pass
+    the result to the step that does the per-row work, so only the rows that are
+    actually parsed are spread, not every branch that reads the table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return cores if scan.rdd.getNumPartitions() < cores else None

@@ -33,8 +33,14 @@ DECIMAL_COLUMNS = {
 DATE_COLUMNS = ["contract_month", "ship_month", "invoice_date"]
 
 
-def clean_stage(stage: DataFrame) -> DataFrame:
-    """Typed stage rows: locale numbers and dates parsed, drawing folded, blank division NULL."""
+def clean_stage(stage: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Typed stage rows: locale numbers and dates parsed, drawing folded, blank division NULL.
+
+    ``min_partitions`` spreads the rows before parsing when the input arrived as
+    too few splits (see ``operators.partitioning.parallelism_gap``).
+    """
+    if min_partitions:
+        stage = stage.repartition(min_partitions)
     typed = {
         **{c: clean_integer(c) for c in INTEGER_COLUMNS},
         **{c: clean_decimal(c, p, s) for c, (p, s) in DECIMAL_COLUMNS.items()},
@@ -47,7 +53,8 @@ def clean_stage(stage: DataFrame) -> DataFrame:
 
 
 def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None, with_keys: bool = False,
-                     divisions: DataFrame | None = None, countries: DataFrame | None = None) -> DataFrame:
+                     divisions: DataFrame | None = None, countries: DataFrame | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """The typed sales fact of a stage; every stage row gives one fact row.
 
     ``counterparties`` is the counterparty dimension (id, source_id, name); when it
@@ -57,7 +64,7 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
     """
     if counterparties is None:
         counterparties = counterparty_members(stage)
-    typed = clean_stage(stage).drop("counterparty")
+    typed = clean_stage(stage, min_partitions).drop("counterparty")
     names = counterparties.select(
         F.col("source_id").alias("counterparty_source_id"),
         F.col("name").alias("counterparty"),
@@ -80,8 +87,10 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
     return keyed.select(*FACT_COLUMNS, *extra)
 
 
-def quarantine_cells(stage: DataFrame) -> DataFrame:
+def quarantine_cells(stage: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Stage cells that are present and not blank but fail cleaning, one row per cell."""
+    if min_partitions:
+        stage = stage.repartition(min_partitions)
     checks = (
         [(c, integer_is_bad(c)) for c in INTEGER_COLUMNS]
         + [(c, decimal_is_bad(c, p, s)) for c, (p, s) in DECIMAL_COLUMNS.items()]

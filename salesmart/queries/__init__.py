@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.partitioning import parallelism_gap
 from salesmart.plans import checks, contracting, dimensions, facts, history, marts, reports, stage
 from salesmart.sources import api
 from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, RESPONSES, read_table
@@ -43,6 +44,11 @@ class Inputs:
     def extracts(self) -> DataFrame:
         return self.table(EXTRACTS)
 
+    @cached_property
+    def spread(self) -> int | None:
+        """Partitions to spread parsed rows over when the extract log arrives as too few splits."""
+        return parallelism_gap(self.extracts)
+
     @cached_property
     def stage(self) -> DataFrame:
         return stage.stage_latest_extracts(self.extracts)
@@ -67,7 +73,7 @@ class Inputs:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.build_sales_fact(self.stage, self.members)
+        return facts.build_sales_fact(self.stage, self.members, min_partitions=self.spread)
 
     @cached_property
     def legacy_fact(self) -> DataFrame:
@@ -179,7 +185,8 @@ def build_sales_fact(spark, tables_dir):
 
 def fact_quarantine(spark, tables_dir):
     """Stage cells that fail cleaning."""
-    return facts.quarantine_cells(Inputs(spark, tables_dir).stage)
+    i = Inputs(spark, tables_dir)
+    return facts.quarantine_cells(i.stage, i.spread)
 
 
 def restate_fact_window(spark, tables_dir):
