@@ -62,6 +62,8 @@ def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
         divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
     ).withColumn("source", F.lit("current"))
     wh.replace_month_range(fact, f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
+    # cells that cleaned to NULL are kept for review instead of silently disappearing
+    wh.replace_month_range(facts.quarantine_cells(st), f"{ns}.fact_quarantine", lo, hi)
 
 
 def backfill_history(spark: SparkSession, legacy: DataFrame, ns: str) -> None:
@@ -109,6 +111,17 @@ def write_contracting(spark: SparkSession, ns: str, plans: DataFrame, run_date:
     return contracting.null_direction_rows(fact, months).select("period", *LIVE_MEASURES)
 
 
+def write_contracting_history(spark: SparkSession, ns: str, plans: DataFrame, first: str, last: str) -> None:
+    """Rebuild the contracting mart for every month of a range (each run as on its 20th), one partition each."""
+    fact = history_fact(spark, ns)
+    months = contracting.report_months_range(first, last)
+    report = contracting.contracting_report(fact, plans, months)
+    bad = report.where(F.col("direction").isNull() | F.col("manufacturer").isNull() | F.col("product_kind").isNull())
+    if bad.limit(1).count():
+        raise NotNullViolation("contracting rows with NULL key columns; stored months kept")
+    wh.replace_month_range(report.select(*CONTRACTING_COLUMNS), f"{ns}.mart_contracting", min(months), max(months))
+
+
 def audit(spark: SparkSession, ns: str, extracts: DataFrame, run_date: date, now: datetime) -> DataFrame:
     """Append the source-total and fixed-total checks of both marts to the audit log.
 

@@ -69,3 +69,18 @@ def test_contracting_refuses_null_keys_and_keeps_the_month(spark, tables, tmp_pa
     with pytest.raises(pipeline.NotNullViolation):
         pipeline.write_contracting(spark, ns, tables["plans"].unionByName(bad), day)
     assert snapshot(spark, f"{ns}.mart_contracting") == stored
+
+
+def test_contracting_history_fills_its_months(spark, tables, tmp_path):
+    ns = "wh_" + uuid.uuid4().hex[:8]
+    root = str(tmp_path / "wh")
+    pipeline.daily_run(spark, tables, ns, root, dt.date(2024, 6, 15), dt.datetime(2025, 1, 1))
+    pipeline.write_contracting_history(spark, ns, tables["plans"], "2024-01", "2024-06")
+    months = {r.period for r in spark.table(f"{ns}.mart_contracting").select("period").distinct().collect()}
+    assert months and months <= {dt.date(2024, m, 1) for m in range(1, 7)}
+    from salesmart.plans.facts import quarantine_cells
+    lo, hi = pipeline.window_months(dt.date(2024, 6, 15))
+    window = spark.table(f"{ns}.stage_sales").where(F.col("load_date").between(F.lit(lo), F.lit(hi)))
+    stored = spark.table(f"{ns}.fact_quarantine").select("load_date", "extracted_at", "annex_id", "column", "value")
+    assert normalise([tuple(r) for r in stored.collect()]) == normalise(
+        [tuple(r) for r in quarantine_cells(window).collect()])
