@@ -50,6 +50,11 @@ def month_expr(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '{re_}') THEN try_cast({iso} AS DATE) END)"
 
 
+def _ratio_half_up(a: str, b: str) -> str:
+    """a / b rounded half away from zero, in exact integer arithmetic."""
+    return f"(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // (2 * abs({b}))))"
+
+
 def blank_expr(c: str) -> str:
     return f"({_strip(c)} = '')"
 
@@ -151,7 +156,7 @@ legacy_fact AS (
     try_cast(kit_price AS DECIMAL(11,3)) AS price, try_cast(discount AS DECIMAL(6,3)) AS discount_pct,
     try_cast(discounted_package_price AS DECIMAL(11,3)) AS net_price, pf_cabins_quantity AS shipped_qty,
     CASE WHEN quantity IS NOT NULL AND quantity <> 0
-         THEN try_cast(round(CAST(pf_cabins_quantity AS DECIMAL(38,6)) * 100 / CAST(quantity AS DECIMAL(38,6)), 0) AS DECIMAL(11,3)) END
+         THEN try_cast({_ratio_half_up("CAST(pf_cabins_quantity AS HUGEINT) * 100000", "CAST(quantity * 1000 AS HUGEINT)")} AS DECIMAL(11,3)) END
       AS completion_pct,
     try_cast(the_amount_of_realtion_in_purchase_prices AS DECIMAL(11,3)) AS cost_amount,
     try_cast(amount_of_realtion_pf_cabins + amount_of_realtion_placer - the_amount_of_realtion_in_purchase_prices
@@ -534,7 +539,7 @@ SELECT a.year, a.direction, a.units, b.units AS units_prev,
 FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.direction IS NOT DISTINCT FROM a.direction"""
 
 NET_PRICE_CONSISTENCY_SQL = _w(FACT_CTE) + """,
-e AS (SELECT *, try_cast(round(price * (1 - discount_pct / 100), 3) AS DECIMAL(11,3)) AS expected FROM fact
+e AS (SELECT *, try_cast(round(price * (1 - discount_pct * 0.01), 3) AS DECIMAL(11,3)) AS expected FROM fact
       WHERE price IS NOT NULL AND discount_pct IS NOT NULL AND net_price IS NOT NULL)
 SELECT period, annex_id, drawing, price, discount_pct, net_price, expected,
   CAST(net_price - expected AS DECIMAL(12,3)) AS difference
@@ -566,11 +571,11 @@ c AS (SELECT period AS month, CAST(sum(shipped_qty) AS BIGINT) AS u FROM fact
 SELECT coalesce(l.month, c.month) AS month, l.u AS legacy_units, c.u AS current_units, c.u - l.u AS difference
 FROM l FULL JOIN c ON l.month = c.month"""
 
-ANNEX_COMPLETION_SQL = _w(FACT_CTE) + """,
+ANNEX_COMPLETION_SQL = _w(FACT_CTE) + f""",
 a AS (SELECT annex_id, max(ordered_qty) AS ordered, CAST(sum(shipped_qty) AS BIGINT) AS shipped,
         count(DISTINCT date_trunc('month', ship_month)) AS months FROM fact WHERE annex_id IS NOT NULL GROUP BY annex_id)
 SELECT annex_id, ordered, shipped, months,
-  CASE WHEN ordered <> 0 THEN CAST(round(CAST(shipped AS DECIMAL(38,6)) * 100 / CAST(ordered AS DECIMAL(38,6)), 0) AS BIGINT) END AS completion_pct
+  CASE WHEN ordered <> 0 THEN CAST({_ratio_half_up("CAST(shipped AS HUGEINT) * 100", "CAST(ordered AS HUGEINT)")} AS BIGINT) END AS completion_pct
 FROM a"""
 
 _white = "[\\t\\n\\x{0B}\\f\\r\\x{85}\\p{Z}]"
