@@ -89,7 +89,9 @@ class Inputs:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return marts.catalogue_matches(facts.combined_drawings(self.fact, self.legacy_fact), self.table(CATALOGUE))
+        # drawings do not depend on counterparty names, so the cleaned stage suffices
+        drawings = facts.combined_drawings(facts.clean_stage(self.stage), self.legacy_fact)
+        return marts.catalogue_matches(drawings, self.table(CATALOGUE))
 
     @cached_property
     def classes(self) -> DataFrame:
