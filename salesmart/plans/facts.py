@@ -166,7 +166,7 @@ def stage_country_pairs(stage: DataFrame) -> DataFrame:
 
 def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, pairs: DataFrame,
                    countries: DataFrame) -> DataFrame:
-    """Give legacy rows counterparty, country and code the way the original backfill did.
+    """Give legacy rows counterparty, country and code by name lookups, keeping every match.
 
     Each step is a left join that keeps every match, so an ambiguous name multiplies
     rows: counterparty members with that exact name, then the distinct

@@ -26,7 +26,7 @@ def sales_mart(fact: DataFrame, prior_year: str = "shifted") -> DataFrame:
     also keeps rows that only have last year's units.  Instead of a dense
     months x keys grid it unions the monthly sums with a copy shifted by 12 months
     and regroups, so it handles at most twice the monthly sums.
-    ``prior_year="as_written"`` reproduces the original report, whose prior-year
+    ``prior_year="as_written"`` reproduces the earlier published report, whose prior-year
     join never matched: only rows with units, both prior-year columns NULL.
     Year-to-date sums run over the key without variant, so variants of one
     drawing share them.

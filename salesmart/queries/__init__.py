@@ -224,7 +224,7 @@ def sales_mart(spark, tables_dir):
 
 
 def sales_mart_as_written(spark, tables_dir):
-    """Sales mart as the original report computed it."""
+    """Sales mart as the earlier published report computed it."""
     return marts.sales_mart(Inputs(spark, tables_dir).combined, prior_year="as_written")
 
 
