@@ -47,3 +47,33 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run's tables."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by Python workers (once per application).
+
+    Jobs that run Python on executors (the workbook reader, the API data source)
+    need the package there; it is zipped into the shared folder and added with
+    ``addPyFile``.  A cluster that installs the package on every node needs none of
+    this, and shipping it again is harmless.
+    """
+    import os
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    parent = os.path.dirname(package_dir)
+    target = f"{new_work_dir(spark, 'python')}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from salesmart.session import ship_package
+
 SCHEMA = ("request_id bigint, requested_at timestamp_ntz, period_start date, period_end date, page int, "
           "status int, body string")
 
@@ -110,6 +112,7 @@ def read_http_months(spark: SparkSession, months: list[str], url: str | None = N
                      password: str | None = None, params: dict | None = None, headers: dict | None = None,
                      transport: str = "http", recorded_path: str | None = None) -> DataFrame:
     """Response pages of the given months (``yyyy-MM``), one request per month, in parallel."""
+    ship_package(spark)
     spark.dataSource.register(ErpApiDataSource)
     reader = spark.read.format("erp_kit_sales").option("months", ",".join(months)).option("transport", transport)
     for key, value in (("url", url), ("user", user), ("password", password), ("path", recorded_path)):

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.session import ship_package
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -80,6 +82,7 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, names: list[str]
     """
     names = LEGACY_COLUMNS if names is None else names
     schema = ", ".join(["source_file string"] + [f"{n} string" for n in names])
+    ship_package(spark)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
