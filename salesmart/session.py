@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import io
+import os
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,31 +52,47 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write a frame under the shared work folder and read it back.
+
+    Cuts the lineage, survives a lost executor, and gives Spark the real size, so a
+    later join broadcasts the table only when it is small enough.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a package importable by Python workers (once per application).
 
-    Jobs that run Python on executors (the workbook reader, the API data source)
-    need the package there; it is zipped into the shared folder and added with
+    Jobs that run Python on executors need the package there; it is zipped into the
+    shared folder, through the cluster's own file access, and added with
     ``addPyFile``.  A cluster that installs the package on every node needs none of
     this, and shipping it again is harmless.
     """
-    import os
-    import zipfile
-
     package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
     key = (spark.sparkContext.applicationId, package_dir)
     if key in _SHIPPED:
         return
     parent = os.path.dirname(package_dir)
-    target = f"{new_work_dir(spark, 'python')}.zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(root, name)
                     z.write(path, os.path.relpath(path, parent))
+    target = f"{new_work_dir(spark, 'python')}.zip"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path)
+    try:
+        out.write(packed.getvalue())
+    finally:
+        out.close()
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
