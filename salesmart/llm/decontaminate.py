@@ -37,16 +37,16 @@ def walk_keys(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Keys of the walks from ``starts``, and the last byte each key depends on; both (SAMPLES, starts)."""
     data = np.append(data, np.zeros(STEPS, np.uint8))
     keys, reach = np.zeros((SAMPLES, len(starts)), np.uint64), np.zeros((SAMPLES, len(starts)), np.int64)
-    at = starts.astype(np.int64)
+    at, note, move = starts.astype(np.int64), np.empty(len(starts), np.uint8), np.empty(len(starts), np.int64)
     for j in range(STEPS):
-        note = data[at]
+        np.take(data, at, out=note, mode="clip")
         for k in USES[j]:
             keys[k] *= np.uint64(0x9E3779B97F4A7C15)
             keys[k] += note
             keys[k] ^= keys[k] >> np.uint64(29)
             if j == NOTED[k][-1]:
                 reach[k] = at
-        at += MOVES[j][note]
+        at += np.take(MOVES[j], note, out=move, mode="clip")
     return keys * np.uint64(0xD6E8FEB86659FD93) + np.arange(SAMPLES, dtype=np.uint64)[:, None], reach
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmart.session import store
 
 BLOCK_DOCS = 8
-ROUND = 200  # blocks of a round, about; a weight is met to the nearest 1 / ROUND
+ROUND = 1000  # blocks of a round, about; a weight is met to the nearest 1 / ROUND
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:

@@ -24,7 +24,7 @@ FORMS = (
 )
 NEAR_WORDS = 6  # on either side of an entity, in which a word can give it away
 MIN_CONTEXTS = 3  # different surroundings in which entity and word have to meet
-GENERALISE, REMOVE = 0.75, 0.9  # shares of an entity's information that a word may not reach
+GENERALISE, REMOVE = 0.9, 0.98  # shares of an entity's information that a word may not reach
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 

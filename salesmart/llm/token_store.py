@@ -14,6 +14,7 @@ import json
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -30,10 +31,11 @@ BLOCK = 1024
 SEGMENT = 1 << 18  # ids after which a segment ends with its document
 FITS = 0.9  # share of a block's ids that its bit width fits
 HEADER = struct.Struct("<IHHB")  # smallest id, ids, exceptions, bit width
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 SEGMENT_COLUMNS = "part int, segment int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, block_starts array<int>, blocks binary"
 #: A space with white space on both sides, or before it at the end: there, words are not encoded alone.
 WIDE_GAP = re.compile(r" (?<=\s )(?=\s|\Z)")
+MARKED = re.compile(r"(\w+)([.,;:!?$%&*#]+)")
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -61,33 +63,65 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     return ids + np.uint32(low)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else one from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+class _Words(dict):
+    """Ids of words that follow ``before`` (a space or nothing), encoded when first met.
+
+    A byte-level tokenizer encodes a run of letters with the space before it, a run of
+    marks, and a newline between words each by itself.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str):
+        self.tokenizer, self.tokenize, self.before = tokenizer, tokenizer.model.tokenize, before
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            letters = (self.before + word).encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        elif (parts := MARKED.fullmatch(word)) and parts[1].isalpha():
+            ids = self[parts[1]] + self.marks[parts[2]]
+        elif (parts := word.partition("\n"))[2] and parts[0] and not parts[0][-1].isspace() and not parts[2][0].isspace():
+            ids = self[parts[0]] + self.marks["\n"] + self.after_newline[parts[2]]
+        else:
+            ids = self.encode(self.before + word)
+        self[word] = ids
+        return ids
+
+
 @cache
 def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """Encodes a text to its ids as little-endian 32-bit integers.
 
     Byte-level tokenizers split a text before each space and encode the parts alone, so
-    the ids of a word after a space are kept and used again.  Other tokenizers, and texts
-    with wide gaps, are encoded whole.
+    the ids of a word are kept and used again.  Other tokenizers, and texts with wide
+    gaps, are encoded whole.
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     split = json.loads(tokenizer_json).get("pre_tokenizer") or {}
     alone = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and tokenizer.normalizer is None
-    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    class Spaced(dict):
-        def __missing__(self, word: str) -> bytes:
-            self[word] = ids = whole(" " + word)
-            return ids
-
-    spaced = Spaced()
+    spaced, bare = _Words(tokenizer, " "), _Words(tokenizer, "")
+    spaced.marks = spaced.after_newline = bare.marks = bare.after_newline = bare
 
     def encode(text: str) -> bytes:
         if not alone or WIDE_GAP.search(text):
-            return whole(text)
-        if len(spaced) > CACHED_WORDS:
-            spaced.clear()
-        first, *words = text.split(" ")
-        return whole(first) + b"".join(map(spaced.__getitem__, words))
+            return bare.encode(text)
+        for words in (spaced, bare):
+            if len(words) > CACHED_WORDS:
+                words.clear()
+        first, *rest = text.split(" ")
+        return bare[first] + b"".join(map(spaced.__getitem__, rest))
 
     return encode
 
