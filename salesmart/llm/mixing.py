@@ -61,9 +61,9 @@ def round_orders(sizes: DataFrame, round_blocks: int = ROUND) -> DataFrame:
     with the number of sources, not of documents.  A source without a positive weight gets
     the smallest quota.
     """
-    total = sizes.select(F.sum(F.greatest("weight", F.lit(0.0))).alias("total"))
-    quota = F.greatest(F.lit(1), F.coalesce(F.round(F.col("weight") / F.col("total") * round_blocks), F.lit(1)).cast("long")).cast("long")
-    sources = sizes.join(F.broadcast(total)).select("source", quota.alias("quota"), F.col("blocks").cast("long").alias("blocks"))
+    total = sizes.select(F.sum(F.greatest("weight", F.lit(0.0)))).scalar()
+    quota = F.greatest(F.lit(1), F.coalesce(F.round(F.try_divide("weight", total) * round_blocks), F.lit(1)).cast("long")).cast("long")
+    sources = sizes.select("source", quota.alias("quota"), F.col("blocks").cast("long").alias("blocks"))
     every = sources.agg(F.sort_array(F.collect_list(F.struct("source", "quota", "blocks"))).alias("all"))
     turns = F.flatten(F.transform("all", lambda s: F.array(F.floor(s["blocks"] / s["quota"]), F.ceil(s["blocks"] / s["quota"]))))
     turns = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), turns)))

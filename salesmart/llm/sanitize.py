@@ -94,10 +94,10 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     candidates = store(pairs.select("term").distinct(), "candidate-terms")
     words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     occurs = words.join(candidates, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.agg(F.count(F.lit(1)).alias("n_docs"))
-    information = F.log2(F.col("n_docs") / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * F.col("n_docs") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    scored = pairs.join(occurs, "term").join(F.broadcast(total)).where(information > 0)
+    total = docs.select(F.count(F.lit(1))).scalar()
+    information = F.log2(total / F.col("n_entity"))
+    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    scored = pairs.join(occurs, "term").where(information > 0)
     return scored.groupBy("term").agg(F.max(F.least(F.lit(1.0), mutual / information)).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
