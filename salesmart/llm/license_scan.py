@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts without any of these words hold no known sentence.
-HINT = "(?i)licen[sc]|copyright|redistribut|warrant|permission|public domain|spdx"
+HINT = "(?i)licen[sc]|copyright|redistribut|permission|public domain|as is|ed under|rights reserved|endorse"
 
 #: Known sentences in normal spelling, and their identifiers; $1 and $2 are parts of the sentence.
 #: An identifier that starts with "is-" names its licence by itself.
 SENTENCES = (
-    (r"spdx license identifier: ([a-z0-9.+-]+)", "is-$1"),
+    (r"spdx-license-identifier: ([a-z0-9.+-]*[a-z0-9+])", "is-$1"),
     (r"licensed under (?:the )?apache license,? version ([0-9.]*[0-9])", "is-apache-$1"),
     (r"licensed under (?:the )?(?:terms of the )?gnu (?:general public license|gpl),? (?:version|v) ?([0-9.]*[0-9])", "is-gpl-$1"),
     (r"licensed under (?:the )?(?:terms of the )?gnu lesser general public license,? (?:version|v) ?([0-9.]*[0-9])", "is-lgpl-$1"),
@@ -55,9 +55,10 @@ RULES = (
 
 def sentences(text: Column) -> Column:
     """Sentences in one spelling: lower case, plain quotes, single spaces, no comment marks, license with an s."""
-    plain = F.lower(F.regexp_replace(text, r"[\s*#/]+", " "))
+    tagged = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "$1.")  # a tag's line is a sentence
+    plain = F.lower(F.regexp_replace(tagged, r"[\s*#/]+", " "))
     plain = F.replace(F.translate(plain, "“”‘’", "\"\"''"), F.lit("licence"), F.lit("license"))
-    return F.split(F.replace(plain, F.lit("license-identifier"), F.lit("license identifier")), r"(?<=[.;!?]) ")
+    return F.split(plain, r"(?<=[.;!?]) ")
 
 
 def sentence_id(sentence: Column) -> Column:

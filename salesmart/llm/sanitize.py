@@ -79,26 +79,33 @@ def _terms(text: Column) -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Words that give protected entities away: (term, disclosure), disclosure from GENERALISE to 1.
 
-    ``found`` has the text and ``spans`` of each document with personal data.  An entity
+    ``found`` has doc_id, text and ``spans`` of each document with personal data.  An entity
     and a word have to meet in MIN_CONTEXTS different surroundings, so copies of one
     passage prove nothing.  How often a word occurs elsewhere is counted over all documents.
     """
-    mention = found.select("text", F.explode("spans").alias("s"))
+    mention = found.select("doc_id", "text", F.explode("spans").alias("s"))
     before = F.slice(F.reverse(_terms(F.substring(F.col("text"), F.greatest(F.col("s.start") - 120, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(120))))), 1, NEAR_WORDS)
     after = F.slice(_terms(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(120))), 1, NEAR_WORDS)
-    near = mention.select(F.col("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("terms"))
-    near = near.withColumn("context", F.xxhash64("terms")).distinct()
-    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
-    pairs = near.join(entities, "entity").select("entity", "n_entity", F.explode("terms").alias("term"))
-    pairs = store(pairs.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS), "near-terms")
+    near = mention.select("doc_id", F.col("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("terms"))
+    total = docs.select(F.count(F.lit(1))).scalar()
+
+    def disclosure(documents: str) -> Column:
+        """Mutual information over information content, for a word in so many documents."""
+        share = F.log2(F.greatest(documents, "n_both") / F.col("n_both")) / F.log2(total / F.col("n_entity"))
+        return F.when(F.col("n_entity") < total, F.lit(1.0) - share)
+
+    contexts = near.select("entity", "terms").distinct()
+    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
+    pairs = contexts.join(entities, "entity").select("entity", "n_entity", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS)
+    # a word near entities in many documents is in at least as many, which already rules out common words
+    around = near.select("doc_id", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    pairs = store(pairs.join(around, "term").where(disclosure("n_near") >= GENERALISE), "near-terms")
     candidates = store(pairs.select("term").distinct(), "candidate-terms")
     words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     occurs = words.join(candidates, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = docs.select(F.count(F.lit(1))).scalar()
-    information = F.log2(total / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    scored = pairs.join(occurs, "term").where(information > 0)
-    return scored.groupBy("term").agg(F.max(F.least(F.lit(1.0), mutual / information)).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    scored = pairs.join(occurs, "term").groupBy("term").agg(F.max(disclosure("n_term")).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= GENERALISE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -111,7 +118,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kinds = [kind for kind, _, _ in FORMS]
     found = docs.select("doc_id", "text", *[personal_spans(F.col("text"), kind).alias(kind) for kind in kinds])
-    held = store(found.select("text", F.concat(*kinds).alias("spans")).where(F.size("spans") > 0), "entities")
+    held = store(found.select("doc_id", "text", F.concat(*kinds).alias("spans")).where(F.size("spans") > 0), "entities")
     terms = store(revealing_terms(held, docs), "revealing-terms")
     words = docs.select("doc_id", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     hits = store(words.join(terms, "term").groupBy("doc_id").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits")).withColumnRenamed("doc_id", "_id"), "term-hits")
