@@ -164,6 +164,11 @@ def stage_country_pairs(stage: DataFrame) -> DataFrame:
     return stage.where(F.col("country").isNotNull()).select("counterparty", "country").distinct()
 
 
+def _id_as(dimension: DataFrame, key: str) -> list[F.Column]:
+    """The surrogate id of a stored dimension; members derived on the fly have none."""
+    return [F.col("id").alias(key)] if "id" in dimension.columns else []
+
+
 def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, pairs: DataFrame,
                    countries: DataFrame) -> DataFrame:
     """Give legacy rows counterparty, country and code by name lookups, keeping every match.
@@ -174,12 +179,12 @@ def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, pairs: Dat
     then country members with that name.  All three right sides are small (dimension-sized) and are
     broadcast by adaptive execution from their measured size.
     """
-    members = counterparties.select(F.col("name").alias("_member_name")).where(F.col("_member_name").isNotNull())
+    members = counterparties.select(F.col("name").alias("_member_name"), *_id_as(counterparties, "counterparty_key")).where(F.col("_member_name").isNotNull())
     step1 = legacy_fact.join(members, legacy_fact["counterparty"] == members["_member_name"], "left")
     pairs = pairs.where(F.col("country").isNotNull()).select(F.col("counterparty").alias("_stage_cp"), "country")
     step2 = step1.join(pairs, step1["counterparty"] == pairs["_stage_cp"], "left")
     codes = countries.where(F.col("name").isNotNull()).select(F.col("name").alias("_country_name"),
-                                                              F.col("code").alias("country_code"))
+                                                              F.col("code").alias("country_code"), *_id_as(countries, "country_key"))
     step3 = step2.join(codes, step2["country"] == codes["_country_name"], "left")
     return step3.withColumn("counterparty", F.col("_member_name")).withColumn(
         "direction", sales_direction("counterparty", "country", "country_code")

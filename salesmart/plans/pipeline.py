@@ -17,7 +17,7 @@ from salesmart import rules
 from salesmart.functions.periods import ntz
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
-from salesmart.schemas import CONTRACTING_COLUMNS, LIVE_MEASURES
+from salesmart.schemas import CONTRACTING_COLUMNS
 from salesmart.sinks import warehouse as wh
 
 
@@ -54,9 +54,17 @@ def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime)
 
 
 def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
-    """Rebuild the fact's window months from the stored stage and dimensions."""
+    """Rebuild the fact's window months from the stored stage and dimensions.
+
+    Months of the legacy history keep their rows: the marts read those, not current ones.
+    """
     lo, hi = window_months(run_date)
-    st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date)
+    legacy_end = last_legacy_month(spark, ns)
+    if legacy_end and legacy_end >= lo:
+        lo = (legacy_end.replace(day=28) + timedelta(days=4)).replace(day=1)
+    if lo > hi:
+        return
+    st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date).where(F.col("load_date") >= F.lit(lo))
     fact = facts.build_sales_fact(
         st, spark.table(f"{ns}.dim_counterparty"), with_keys=True,
         divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
@@ -66,14 +74,24 @@ def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
     wh.replace_month_range(facts.quarantine_cells(st), f"{ns}.fact_quarantine", lo, hi)
 
 
-def backfill_history(spark: SparkSession, legacy: DataFrame, ns: str) -> None:
-    """Replace 2015-01..2022-07 of the fact with resolved legacy rows (a manual, one-off job)."""
+def backfill_history(spark: SparkSession, legacy: DataFrame, ns: str) -> DataFrame:
+    """Replace 2015-01..2022-07 of the fact with resolved legacy rows (once, before or between daily runs).
+
+    Rows of other months, or without a month, are rejected: they are returned, not stored.
+    """
     lo, hi = date.fromisoformat(rules.LEGACY_FIRST_MONTH), date.fromisoformat(rules.LEGACY_LAST_MONTH)
     st = spark.table(f"{ns}.stage_sales")
-    legacy_fact = facts.backfill_legacy_fact(legacy).where(F.col("period").between(F.lit(lo), F.lit(hi)))
-    resolved = facts.resolve_legacy(legacy_fact, spark.table(f"{ns}.dim_counterparty"), facts.stage_country_pairs(st),
+    legacy_fact = facts.backfill_legacy_fact(legacy)
+    known = F.coalesce(F.col("period").between(F.lit(lo), F.lit(hi)), F.lit(False))
+    resolved = facts.resolve_legacy(legacy_fact.where(known), spark.table(f"{ns}.dim_counterparty"), facts.stage_country_pairs(st),
                                     spark.table(f"{ns}.dim_country")).withColumn("source", F.lit("legacy"))
     wh.replace_month_range(resolved, f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
+    return legacy_fact.where(~known)
+
+
+def last_legacy_month(spark: SparkSession, ns: str) -> date | None:
+    """Newest stored month that belongs to the legacy history."""
+    return spark.table(f"{ns}.fact_sales").where("source = 'legacy'").agg(F.max("period")).first()[0]
 
 
 def history_fact(spark: SparkSession, ns: str) -> DataFrame:
@@ -99,16 +117,16 @@ def publish_marts(spark: SparkSession, ns: str, root: str, catalogue: DataFrame,
 
 
 def write_contracting(spark: SparkSession, ns: str, plans: DataFrame, run_date: date, close_month: bool = False) -> DataFrame:
-    """Write partition M of the contracting mart; rows with a NULL direction are returned, not written."""
+    """Write partition M of the contracting mart; what a NULL direction would carry is returned, not written."""
     fact = history_fact(spark, ns)
     months = contracting.report_months_for_run(run_date, close_month)
     report = contracting.contracting_report(fact, plans, months)
-    bad = report.where(F.col("direction").isNull() | F.col("manufacturer").isNull() | F.col("product_kind").isNull())
+    bad = report.where(F.col("manufacturer").isNull() | F.col("product_kind").isNull())
     if bad.limit(1).count():
         raise NotNullViolation("contracting rows with NULL key columns; stored month kept")
     month = contracting.report_month_date(run_date, close_month)
     wh.replace_month_range(report.select(*CONTRACTING_COLUMNS), f"{ns}.mart_contracting", month, month)
-    return contracting.null_direction_rows(fact, months).select("period", *LIVE_MEASURES)
+    return contracting.null_directions(fact, plans, months)
 
 
 def write_contracting_history(spark: SparkSession, ns: str, plans: DataFrame, first: str, last: str) -> None:
@@ -116,7 +134,7 @@ def write_contracting_history(spark: SparkSession, ns: str, plans: DataFrame, fi
     fact = history_fact(spark, ns)
     months = contracting.report_months_range(first, last)
     report = contracting.contracting_report(fact, plans, months)
-    bad = report.where(F.col("direction").isNull() | F.col("manufacturer").isNull() | F.col("product_kind").isNull())
+    bad = report.where(F.col("manufacturer").isNull() | F.col("product_kind").isNull())
     if bad.limit(1).count():
         raise NotNullViolation("contracting rows with NULL key columns; stored months kept")
     wh.replace_month_range(report.select(*CONTRACTING_COLUMNS), f"{ns}.mart_contracting", min(months), max(months))
@@ -138,10 +156,15 @@ def audit(spark: SparkSession, ns: str, extracts: DataFrame, run_date: date, now
 
 def daily_run(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root: str, run_date: date,
               now: datetime) -> DataFrame:
-    """Run one scheduled day; returns the audit rows it logged."""
+    """Run one scheduled day; returns the audit rows it logged.
+
+    ``tables`` may hold the legacy workbook rows; a warehouse without history is then filled with them first.
+    """
     wh.create_layer_tables(spark, ns, root)
     stage_run(spark, tables["extracts"], ns, run_date)
     load_dimensions(spark, ns, run_date, now)
+    if "legacy" in tables and last_legacy_month(spark, ns) is None:
+        backfill_history(spark, tables["legacy"], ns)
     restate_fact(spark, ns, run_date)
     publish_marts(spark, ns, root, tables["catalogue"], tables["classifier"])
     write_contracting(spark, ns, tables["plans"], run_date)
@@ -166,10 +189,12 @@ def load_stage_up_to(extracts: DataFrame, root: str, as_of: datetime):
     that stopped part-way and is started again neither skips nor reapplies an
     extract.  Returns the store; ``store.stage(spark)`` reads the stage.
     """
-    from salesmart.streaming.extracts import StageUpsert
+    from salesmart.streaming.extracts import StageUpsert, with_piece
     store = StageUpsert(root)
     version = int((as_of - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
-    store.apply(extracts.where(F.col("extracted_at") <= ntz(as_of)), version)
+    applied = store.pieces(extracts.sparkSession).where(F.col("epoch") != version).groupBy("load_date").agg(F.max("extracted_at").alias("_applied"))
+    newer = with_piece(extracts.where(F.col("extracted_at") <= ntz(as_of))).join(applied, "load_date", "left").where("_applied is null or extracted_at > _applied")
+    store.apply(newer.drop("_applied"), version)
     return store
 
 

@@ -99,8 +99,8 @@ def fx_rates_by_month(fact: DataFrame) -> DataFrame:
     f = fact.where(F.col("ship_month").isNotNull()).withColumn("_rate", rate).where(F.col("_rate").isNotNull())
     return f.groupBy(month_start("ship_month").alias("month"), "currency").agg(
         F.count_distinct("_rate").alias("rates"),
-        F.min("_rate").cast("decimal(12,4)").alias("min_rate"),
-        F.max("_rate").cast("decimal(12,4)").alias("max_rate"),
+        F.min("_rate").try_cast("decimal(12,4)").alias("min_rate"),
+        F.max("_rate").try_cast("decimal(12,4)").alias("max_rate"),
         F.count(F.lit(1)).alias("rows"),
     )
 

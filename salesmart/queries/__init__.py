@@ -273,6 +273,12 @@ def contracting_history(spark, tables_dir):
     return contracting.contracting_history(i.combined, i.table(PLANS), HISTORY_FIRST, HISTORY_LAST)
 
 
+def contracting_null_directions(spark, tables_dir):
+    """What the contracting history leaves out because its direction is NULL, per month."""
+    i = Inputs(spark, tables_dir)
+    return contracting.null_directions(i.combined, i.table(PLANS), contracting.report_months_range(HISTORY_FIRST, HISTORY_LAST))
+
+
 def plan_vs_actual_by_direction(spark, tables_dir):
     """Issued units against the frozen plan."""
     return contracting.plan_vs_actual(contracting_history(spark, tables_dir))
@@ -479,7 +485,7 @@ def daily_run(spark, tables_dir):
     i = Inputs(spark, tables_dir)
     ns = "salesmart_" + uuid.uuid4().hex[:8]
     tables = {"extracts": i.extracts, "catalogue": i.table(CATALOGUE), "classifier": i.table(CLASSIFIER),
-              "plans": i.table(PLANS)}
+              "plans": i.table(PLANS), "legacy": i.table(LEGACY)}
     return pipeline.daily_run(spark, tables, ns, new_work_dir(spark, "warehouse"), CONTRACTING_AS_OF, NOW)
 
 

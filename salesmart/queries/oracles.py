@@ -285,7 +285,7 @@ merged AS (SELECT {", ".join(f"coalesce(l.{k}, f.{k}) AS {k}" for k in keys)},
     FROM live l FULL JOIN frozen f ON {nsafe('l', 'f', keys)})
 SELECT CAST(period AS DATE) AS period, direction, CAST(NULL AS VARCHAR) AS dealer, manufacturer, CAST(NULL AS VARCHAR) AS city,
   payment_kind, product_kind, {", ".join(measures)}, frozen_on
-FROM merged WHERE NOT ({" AND ".join(x + " IS NULL" for x in measures)})""")
+FROM merged WHERE direction IS NOT NULL AND NOT ({" AND ".join(x + " IS NULL" for x in measures)})""")
 
 
 def _single_month(report_month: str, plan_date: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans import pipeline
-from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, PLANS, read_table
+from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, read_table
 from tests.compare import normalise
 
 
@@ -56,21 +56,44 @@ def test_fact_units_reconcile_with_stage_totals(spark, tables, tmp_path):
     assert source["sales_mart"].check_result is True
 
 
-def test_contracting_refuses_null_keys_and_keeps_the_month(spark, tables, tmp_path):
+def test_contracting_reports_null_directions_and_refuses_other_null_keys(spark, tables, tmp_path):
     ns = "wh_" + uuid.uuid4().hex[:8]
     root = str(tmp_path / "wh")
     day = dt.date(2024, 6, 15)
     pipeline.daily_run(spark, tables, ns, root, day, dt.datetime(2025, 1, 1))
-    stored = snapshot(spark, f"{ns}.mart_contracting")
-    # a made-up plan row with no direction for the frozen plan date
-    bad = tables["plans"].limit(1).withColumns({"plan_date": F.lit(dt.date(2024, 6, 10)), "direction": F.lit(None).cast("string"),
-                                                "ts": F.lit("2024-06-09 00:00:00").cast("timestamp_ntz"),
+    # made-up plan rows for the frozen plan date, written with its first minute
+    first = tables["plans"].where("plan_date = date'2024-06-10'").agg(F.min("ts")).first()[0]
+    row = tables["plans"].limit(1).withColumns({"plan_date": F.lit(dt.date(2024, 6, 10)), "ts": F.lit(first).cast("timestamp_ntz"), "plan": F.lit(77).cast("long"),
                                                 "product_kind": F.lit("Комплекты")})
+    loose = row.withColumn("direction", F.lit(None).cast("string"))
+    left_out = pipeline.write_contracting(spark, ns, tables["plans"].unionByName(loose), day).collect()
+    assert [r.frozen_plan for r in left_out] == [77]
+    stored = snapshot(spark, f"{ns}.mart_contracting")
+    assert stored and spark.table(f"{ns}.mart_contracting").where("direction is null").count() == 0
+    bad = row.withColumn("manufacturer", F.lit(None).cast("string"))
     with pytest.raises(pipeline.NotNullViolation):
         pipeline.write_contracting(spark, ns, tables["plans"].unionByName(bad), day)
     assert snapshot(spark, f"{ns}.mart_contracting") == stored
 
 
+def test_history_survives_a_later_run_of_its_months(spark, tables, data_root, tmp_path):
+    ns = "wh_" + uuid.uuid4().hex[:8]
+    legacy = read_table(spark, os.path.join(data_root, "sf0.001"), LEGACY)
+    now = dt.datetime(2025, 1, 1)
+    audit = pipeline.daily_run(spark, {**tables, "legacy": legacy}, ns, str(tmp_path / "wh"), dt.date(2024, 6, 15), now).collect()
+    fixed = [r for r in audit if "; " not in r.check_name]  # the fixed year's total
+    assert fixed and all(r.check_result is not None for r in fixed)
+    old = spark.table(f"{ns}.fact_sales").where("source = 'legacy'")
+    months = {r[0] for r in old.select("period").distinct().collect()}
+    named = old.where("counterparty is not null")
+    assert named.count() == named.where("counterparty_key is not null").count()
+    pipeline.stage_run(spark, tables["extracts"], ns, dt.date(2022, 9, 15))
+    pipeline.restate_fact(spark, ns, dt.date(2022, 9, 15))
+    assert {r[0] for r in pipeline.history_fact(spark, ns).where("source = 'legacy'").select("period").distinct().collect()} == months
+    stray = legacy.limit(2).withColumns({"shipment_month": F.lit("09.2022"), "kit_drawing_number": F.lit("AB-1 kit")})
+    assert pipeline.backfill_history(spark, legacy.unionByName(stray), ns).count() == 2
+
+
 def test_contracting_history_fills_its_months(spark, tables, tmp_path):
     ns = "wh_" + uuid.uuid4().hex[:8]
     root = str(tmp_path / "wh")

@@ -56,3 +56,12 @@ def test_jdbc_month_predicates():
     preds = jdbc.month_predicates([dt.date(2023, 1, 1), dt.date(2023, 2, 1)], "ship_date")
     assert preds == ["ship_date >= '2023-01-01' AND ship_date <= '2023-01-31'",
                      "ship_date >= '2023-02-01' AND ship_date <= '2023-02-28'"]
+
+
+def test_json_numbers_keep_their_digits(spark):
+    # a made-up page with numbers where the source usually sends text
+    body = '{"result": [{"ApplicationID": 12345678.25, "Counterparty": "1.0E7", "CounterpartyID": 12345678901}], "count": 1}'
+    page = spark.createDataFrame([(1, 200, body)], "request_id long, status int, body string").selectExpr(
+        "*", "timestamp_ntz'2025-01-02 00:00:00' requested_at", "date'2025-01-01' period_start")
+    row = api.parse_pages(page).first()
+    assert (row.annex_id, row.counterparty, row.counterparty_id) == ("12345678.25", "1.0E7", "12345678901")
