@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import rules
-from salesmart.functions.periods import ntz
+from salesmart.functions.periods import next_month, ntz
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
 from salesmart.schemas import CONTRACTING_COLUMNS
@@ -61,7 +61,7 @@ def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
     lo, hi = window_months(run_date)
     legacy_end = last_legacy_month(spark, ns)
     if legacy_end and legacy_end >= lo:
-        lo = (legacy_end.replace(day=28) + timedelta(days=4)).replace(day=1)
+        lo = next_month(legacy_end)
     if lo > hi:
         return
     st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date).where(F.col("load_date") >= F.lit(lo))

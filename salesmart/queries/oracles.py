@@ -190,27 +190,29 @@ combined AS (
   WHERE l.period BETWEEN DATE '{rules.LEGACY_FIRST_MONTH}' AND DATE '{rules.LEGACY_LAST_MONTH}')"""
 
 
-def _sales_mart_cte(shifted: bool) -> str:
-    join_py = (f"LEFT JOIN monthly py ON py.month = CAST(g.month - INTERVAL 12 MONTH AS DATE) AND {nsafe('py', 'g', KEY)}"
-               if shifted else "")
-    py = "py.units" if shifted else "CAST(NULL AS BIGINT)"
-    where = "cur.units IS NOT NULL OR py.units IS NOT NULL" if shifted else "cur.units IS NOT NULL"
-    ytd_key = "year(month), division, counterparty, drawing, direction"
+MONTHLY_CTE = f""",
+monthly AS (SELECT period AS month, {KEY_SQL}, CAST(sum(shipped_qty) AS BIGINT) AS units FROM combined GROUP BY ALL)"""
+
+#: Each month beside the same key a year earlier, for months that have any sales rows.
+YEAR_EARLIER_SQL = f"""
+SELECT coalesce(m.month, e.month) AS month, {", ".join(f"CASE WHEN m.month IS NULL THEN e.{k} ELSE m.{k} END AS {k}" for k in KEY)},
+  m.units, e.units AS units_py
+FROM monthly m FULL JOIN (SELECT * REPLACE (CAST(month + INTERVAL 1 YEAR AS DATE) AS month) FROM monthly) e
+  ON m.month = e.month AND {nsafe("m", "e", KEY)}
+WHERE coalesce(m.month, e.month) IN (SELECT month FROM monthly) AND coalesce(m.units, e.units) IS NOT NULL"""
+
+
+def _with_year_totals(rows: str) -> str:
+    """Rows of units and units_py with their running totals of the calendar year."""
     return f""",
-monthly AS (SELECT period AS month, {KEY_SQL}, CAST(sum(shipped_qty) AS BIGINT) AS units FROM combined GROUP BY ALL),
-grid AS (SELECT m.month, k.* FROM (SELECT DISTINCT month FROM monthly) m,
-         (SELECT DISTINCT {KEY_SQL} FROM monthly) k),
-cells AS (SELECT g.*, cur.units AS units, {py} AS units_py FROM grid g
-          LEFT JOIN monthly cur ON cur.month = g.month AND {nsafe('cur', 'g', KEY)}
-          {join_py}
-          WHERE {where}),
 sales AS (SELECT month, {KEY_SQL}, units, units_py,
-   CAST(sum(units) OVER (PARTITION BY {ytd_key} ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS units_ytd,
-   {"CAST(sum(units_py) OVER (PARTITION BY " + ytd_key + " ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)" if shifted else "CAST(NULL AS BIGINT)"} AS units_pytd
-  FROM cells)"""
+    CAST(sum(units) OVER so_far AS BIGINT) AS units_ytd, CAST(sum(units_py) OVER so_far AS BIGINT) AS units_pytd
+  FROM ({rows})
+  WINDOW so_far AS (PARTITION BY year(month), division, counterparty, drawing, direction ORDER BY month
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
 
 
-SALES_CTE = COMBINED_CTE + _sales_mart_cte(True)
+SALES_CTE = COMBINED_CTE + MONTHLY_CTE + _with_year_totals(YEAR_EARLIER_SQL)
 
 CATALOGUE_CTE = f""",
 cat AS (SELECT product_id, model, code65, manufacturer, product, division FROM product_catalogue
@@ -450,7 +452,8 @@ SELECT * FROM fact WHERE period BETWEEN DATE '2023-01-01' AND DATE '2023-06-01'"
 # -- marts --------------------------------------------------------------------------------
 
 SALES_MART_SQL = _w(SALES_CTE) + "\nSELECT * FROM sales"
-SALES_MART_AS_WRITTEN_SQL = _w(COMBINED_CTE + _sales_mart_cte(False)) + "\nSELECT * FROM sales"
+SALES_MART_AS_WRITTEN_SQL = _w(COMBINED_CTE + MONTHLY_CTE + _with_year_totals(
+    "SELECT *, CAST(NULL AS BIGINT) AS units_py FROM monthly WHERE units IS NOT NULL")) + "\nSELECT * FROM sales"
 SALES_GRID_SQL = _w(COMBINED_CTE) + f""",
 monthly AS (SELECT period AS month, {KEY_SQL}, CAST(sum(shipped_qty) AS BIGINT) AS units FROM combined GROUP BY ALL),
 grid AS (SELECT m.month, k.* FROM (SELECT DISTINCT period AS month FROM combined) m,

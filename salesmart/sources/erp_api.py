@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from salesmart.functions.periods import next_month
 from salesmart.session import ship_package
 
 SCHEMA = ("request_id bigint, requested_at timestamp_ntz, period_start date, period_end date, page int, "
@@ -31,9 +32,8 @@ SCHEMA = ("request_id bigint, requested_at timestamp_ntz, period_start date, per
 
 
 def month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
-    first = month.replace(day=1)
-    nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return first, nxt - dt.timedelta(days=1)
+    """First and last day of a month."""
+    return month.replace(day=1), next_month(month) - dt.timedelta(days=1)
 
 
 def build_request(options: dict, first: dt.date, last: dt.date) -> urllib.request.Request:
@@ -95,11 +95,11 @@ class ErpApiReader(DataSourceReader):
 
 
 class ErpApiDataSource(DataSource):
-    """``spark.read.format("erp_kit_sales").option("months", "2025-01,2025-02")...``"""
+    """``spark.read.format("erp_months").option("months", "2025-01,2025-02")...``"""
 
     @classmethod
     def name(cls):
-        return "erp_kit_sales"
+        return "erp_months"
 
     def schema(self):
         return SCHEMA
@@ -114,7 +114,7 @@ def read_http_months(spark: SparkSession, months: list[str], url: str | None = N
     """Response pages of the given months (``yyyy-MM``), one request per month, in parallel."""
     ship_package(spark)
     spark.dataSource.register(ErpApiDataSource)
-    reader = spark.read.format("erp_kit_sales").option("months", ",".join(months)).option("transport", transport)
+    reader = spark.read.format("erp_months").option("months", ",".join(months)).option("transport", transport)
     for key, value in (("url", url), ("user", user), ("password", password), ("path", recorded_path)):
         if value is not None:
             reader = reader.option(key, value)
