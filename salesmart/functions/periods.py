@@ -22,10 +22,6 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def shift_months(c, n: int) -> Column:
-    return F.add_months(_col(c), n)
-
-
 def month_index(c) -> Column:
     """Months since year 0, so differences are calendar-month distances."""
     c = _col(c)

@@ -1,67 +1,13 @@
-"""Row-level operators: renaming, stamping, conforming and filtering."""
+"""Row-level operators: value renames and month windows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.functions.periods import month_start
 
 
-def rename_positional(df: DataFrame, names: list[str]) -> DataFrame:
-    """Replace all column names by position; the count must match."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(df.columns)} columns cannot take {len(names)} names")
-    return df.toDF(*names)
-
-
-def stamp_load_month(df: DataFrame, month, col: str = "load_date") -> DataFrame:
-    """Add the first day of the requested month; it becomes the fact's period."""
-    value = month if isinstance(month, Column) else F.lit(month).cast("date")
-    return df.withColumn(col, month_start(value))
-
-
-def conform_to_schema(df: DataFrame, schema: StructType, mapping: dict[str, Column | str] | None = None) -> DataFrame:
-    """Select, alias and cast into a target layout; columns not mapped or present are NULL."""
-    mapping = mapping or {}
-    cols = []
-    for field in schema.fields:
-        src = mapping.get(field.name, field.name if field.name in df.columns else None)
-        expr = F.lit(None) if src is None else (F.col(src) if isinstance(src, str) else src)
-        cols.append(expr.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def add_constants(df: DataFrame, values: dict[str, object], types: dict[str, str] | None = None) -> DataFrame:
-    """Add literal attributes; a None value becomes a NULL of the given type."""
-    types = types or {}
-    return df.withColumns({k: (F.lit(v).cast(types[k]) if k in types else F.lit(v)) for k, v in values.items()})
-
-
-def filter_present(df: DataFrame, col: str, drop_empty: bool = False) -> DataFrame:
-    """Drop NULL keys and, optionally, the empty string; white space passes."""
-    cond = F.col(col).isNotNull()
-    if drop_empty:
-        cond = cond & (F.col(col) != "")
-    return df.where(cond)
-
-
-def filter_lookback(df: DataFrame, col: str, month, n: int = 8) -> DataFrame:
-    """Rows whose date is strictly after the month start minus ``n`` months; no upper bound."""
-    m = month if isinstance(month, Column) else F.lit(month).cast("date")
-    return df.where(F.col(col) > F.add_months(month_start(m), -n))
-
-
-def filter_period(df: DataFrame, col: str, month=None, year: int | None = None) -> DataFrame:
-    """Rows of one month or one calendar year, as a half-open date range (prunes partitions)."""
-    if month is not None:
-        lo = month_start(F.lit(month).cast("date"))
-        return df.where((F.col(col) >= lo) & (F.col(col) < F.add_months(lo, 1)))
-    lo = F.make_date(F.lit(year), F.lit(1), F.lit(1))
-    return df.where((F.col(col) >= lo) & (F.col(col) < F.add_months(lo, 12)))
-
-
 def remap_values(c, mapping: dict[str, str]) -> Column:
     """Rewrite listed values; others pass through unchanged."""
     c = F.col(c) if isinstance(c, str) else c
@@ -69,16 +15,6 @@ def remap_values(c, mapping: dict[str, str]) -> Column:
     return F.coalesce(F.try_element_at(m, c), c)
 
 
-def row_key(*cols) -> Column:
-    """One 64-bit hash for a tuple of nullable columns (NULLs and positions distinguished).
-
-    Meant for bucketing and sampling; joins compare the real columns, so a hash
-    collision can never merge keys.
-    """
-    return F.xxhash64(F.to_json(F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"c{i}")
-                                           for i, c in enumerate(cols)])))
-
-
 def scan_month_window(df: DataFrame, col: str, as_of, back: int = 5) -> DataFrame:
     """The run month and the ``back`` months before it, both ends inclusive, on a month column."""
     hi = month_start(F.lit(as_of).cast("date"))

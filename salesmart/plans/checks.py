@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart import rules
 from salesmart.functions.periods import month_start, ntz
 from salesmart.plans.facts import unparsed_row_flag
+from salesmart.session import store
 
 
 def _mart_month_total(mart: DataFrame, month) -> DataFrame:
@@ -61,27 +62,25 @@ def check_constraints(stage: DataFrame, fact: DataFrame, catalogue: DataFrame) -
         F.count(F.when(F.col("country").isNull() & F.col("country_code").isNull(), 1)).alias("country_missing"),
         F.count(F.when(unparsed_row_flag(stage), 1)).alias("value_unparsed"),
     )
-    many_names = stage.where(~blank_id & F.col("counterparty").isNotNull()).groupBy("counterparty_id").agg(
+    parties = store(stage.select("counterparty_id", "counterparty", "country", "country_code").distinct(), "parties")
+    many_names = parties.where(~blank_id & F.col("counterparty").isNotNull()).groupBy("counterparty_id").agg(
         F.count_distinct("counterparty").alias("n")).agg(F.count(F.when(F.col("n") > 1, 1)).alias("v"))
-    many_codes = stage.where(F.col("country").isNotNull()).groupBy("country").agg(
+    many_codes = parties.where(F.col("country").isNotNull()).groupBy("country").agg(
         (F.count_distinct("country_code") + F.max(F.col("country_code").isNull().cast("int"))).alias("n")
     ).agg(F.count(F.when(F.col("n") > 1, 1)).alias("v"))
     no_direction = fact.agg(F.count(F.when(F.col("direction").isNull(), 1)).alias("v"))
     repeated = catalogue.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).agg(
         F.count(F.when(F.col("n") > 1, 1)).alias("v"))
 
-    def one(df, col, name):
-        return df.select(F.lit(name).alias("check"), F.col(col).cast("bigint").alias("violations"))
+    def one(df, name):
+        return df.select(F.lit(name).alias("check"), F.col("v").cast("bigint").alias("violations"))
 
     parts = [
-        one(stage_counts, "counterparty_id_missing", "counterparty_id_missing"),
-        one(stage_counts, "division_missing", "division_missing"),
-        one(stage_counts, "country_missing", "country_missing"),
-        one(many_names, "v", "counterparty_id_many_names"),
-        one(many_codes, "v", "country_many_codes"),
-        one(no_direction, "v", "direction_missing"),
-        one(stage_counts, "value_unparsed", "value_unparsed"),
-        one(repeated, "v", "catalogue_id_repeated"),
+        stage_counts.unpivot([], stage_counts.columns, "check", "violations"),  # all of them from one pass
+        one(many_names, "counterparty_id_many_names"),
+        one(many_codes, "country_many_codes"),
+        one(no_direction, "direction_missing"),
+        one(repeated, "catalogue_id_repeated"),
     ]
     return reduce(DataFrame.unionByName, parts)
 

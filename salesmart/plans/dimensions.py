@@ -21,23 +21,6 @@ def _usable_id(c="counterparty_id"):
     return F.col(c).isNotNull() & (F.trim(F.col(c)) != "")
 
 
-def counterparty_names(stage: DataFrame) -> DataFrame:
-    """Per source counterparty id, the name it carries in its latest load month.
-
-    NULL names are ignored and ties go to the smallest name in code-point order.
-    Both steps are partial aggregates, so a firm with a third of all rows still
-    arrives at the shuffle as a handful of pre-aggregated rows.
-    """
-    per_month = (
-        stage.where(_usable_id() & F.col("counterparty").isNotNull())
-        .groupBy("counterparty_id", "load_date")
-        .agg(F.min("counterparty").alias("name"))
-    )
-    return per_month.groupBy(F.col("counterparty_id").alias("source_id")).agg(
-        F.max_by("name", "load_date").alias("name")
-    )
-
-
 def counterparty_members(stage: DataFrame) -> DataFrame:
     """Distinct usable source ids of a stage with their naming-rule name, in one pass.
 
@@ -80,8 +63,3 @@ def load_dim_country(stage: DataFrame, dim: DataFrame | None, now: datetime) ->
     new = anti_join_new_keys(members, dim, ["name", "code"], null_safe=True)
     keyed = assign_surrogate_keys(new, ["name", "code"], start_after=max_id(dim))
     return keyed.select("id", "name", "code", ntz(now).alias("ts"))
-
-
-def with_appended(dim: DataFrame | None, new: DataFrame) -> DataFrame:
-    """The dimension after appending ``new``."""
-    return new if dim is None else dim.unionByName(new)

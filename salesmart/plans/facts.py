@@ -33,14 +33,8 @@ DECIMAL_COLUMNS = {
 DATE_COLUMNS = ["contract_month", "ship_month", "invoice_date"]
 
 
-def clean_stage(stage: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Typed stage rows: locale numbers and dates parsed, drawing folded, blank division NULL.
-
-    ``min_partitions`` spreads the rows before parsing when the input arrived as
-    too few splits (see ``operators.partitioning.parallelism_gap``).
-    """
-    if min_partitions:
-        stage = stage.repartition(min_partitions)
+def clean_stage(stage: DataFrame) -> DataFrame:
+    """Typed stage rows: locale numbers and dates parsed, drawing folded, blank division NULL."""
     typed = {
         **{c: clean_integer(c) for c in INTEGER_COLUMNS},
         **{c: clean_decimal(c, p, s) for c, (p, s) in DECIMAL_COLUMNS.items()},
@@ -53,18 +47,19 @@ def clean_stage(stage: DataFrame, min_partitions: int | None = None) -> DataFram
 
 
 def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None, with_keys: bool = False,
-                     divisions: DataFrame | None = None, countries: DataFrame | None = None,
-                     min_partitions: int | None = None) -> DataFrame:
+                     divisions: DataFrame | None = None, countries: DataFrame | None = None) -> DataFrame:
     """The typed sales fact of a stage; every stage row gives one fact row.
 
     ``counterparties`` is the counterparty dimension (id, source_id, name); when it
-    is not given, the members the stage itself defines are used.  The name comes
+    is not given, the members the stage itself defines are used.  Pass a stored
+    dimension for a large stage: its size is then known when the join is planned, so
+    a small one is broadcast and the wide stage rows never shuffle.  The name comes
     from the dimension, and the direction is derived from name and country.  With
     ``with_keys`` the three surrogate ids are added for storage.
     """
     if counterparties is None:
         counterparties = counterparty_members(stage)
-    typed = clean_stage(stage, min_partitions).drop("counterparty")
+    typed = clean_stage(stage).drop("counterparty")
     names = counterparties.select(
         F.col("source_id").alias("counterparty_source_id"),
         F.col("name").alias("counterparty"),
@@ -87,10 +82,8 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
     return keyed.select(*FACT_COLUMNS, *extra)
 
 
-def quarantine_cells(stage: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def quarantine_cells(stage: DataFrame) -> DataFrame:
     """Stage cells that are present and not blank but fail cleaning, one row per cell."""
-    if min_partitions:
-        stage = stage.repartition(min_partitions)
     checks = (
         [(c, integer_is_bad(c)) for c in INTEGER_COLUMNS]
         + [(c, decimal_is_bad(c, p, s)) for c, (p, s) in DECIMAL_COLUMNS.items()]

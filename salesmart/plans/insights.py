@@ -72,10 +72,10 @@ def product_tokens(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("product_id", F.explode(F.array_distinct(toks)).alias("token"))
 
 
-def suggest_product_class(catalogue: DataFrame, classes: DataFrame, smoothing: float = 1.0) -> DataFrame:
+def suggest_product_class(catalogue: DataFrame, classes: DataFrame) -> DataFrame:
     """Suggest a detailed class for catalogue products without one.
 
-    A multinomial naive Bayes over product tokens, learned from the products that
+    A multinomial naive Bayes (add-one smoothing) over product tokens, learned from the products that
     have a class.  Candidates are only the classes that share a token with the
     product (a sparse join, never all product-class pairs); a product sharing no
     token with any labelled product gets the most frequent class.
@@ -92,11 +92,11 @@ def suggest_product_class(catalogue: DataFrame, classes: DataFrame, smoothing: f
     token_class = train.groupBy("token", "product_class").agg(F.count(F.lit(1)).alias("n"))
     cand = product_tokens(unlabelled).join(token_class, "token")
     scored = cand.groupBy("product_id", "product_class").agg(
-        F.sum(F.log(F.col("n") + smoothing)).alias("hits"), F.count(F.lit(1)).alias("matched_tokens"))
+        F.sum(F.log(F.col("n") + 1)).alias("hits"), F.count(F.lit(1)).alias("matched_tokens"))
     n_tokens = product_tokens(unlabelled).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_tokens"))
     scored = scored.join(priors, "product_class").join(class_tokens, "product_class").join(n_tokens, "product_id")
     score = (F.log(F.col("n_products") / F.lit(float(total))) + F.col("hits")
-             - F.col("n_tokens") * F.log(F.col("n_class_tokens") + F.lit(smoothing * vocab)))
+             - F.col("n_tokens") * F.log(F.col("n_class_tokens") + F.lit(vocab)))
     best = scored.withColumn("score", score).groupBy("product_id").agg(
         F.max_by(F.struct("product_class", "score", "matched_tokens"), F.struct("score", "product_class")).alias("b"))
     fallback = priors.orderBy(F.col("n_products").desc(), F.col("product_class")).limit(1).select(

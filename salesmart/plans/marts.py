@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart import rules
 from salesmart.functions.classify import market_group, plant
-from salesmart.functions.cleanse import code_key, fold_leading_homoglyphs
+from salesmart.functions.cleanse import code_key, fold_leading_homoglyphs, normalize_name
 from salesmart.operators.measures import monthly_sum, running_year_sum
 from salesmart.schemas import CLASSIFIED_MART_COLUMNS, SALES_KEY, SALES_MART_COLUMNS
 
@@ -83,8 +83,7 @@ def sales_grid(fact: DataFrame) -> DataFrame:
 def eligible_catalogue(catalogue: DataFrame, manufacturer: str = rules.CATALOGUE_MANUFACTURER,
                        excluded_product: str = rules.CATALOGUE_EXCLUDED_PRODUCT) -> DataFrame:
     """Catalogue rows of the kit maker, kit products only; NULL maker or product never qualifies."""
-    maker = F.upper(F.replace(F.col("manufacturer"), F.lit(" "), F.lit("")))
-    return catalogue.where((maker == F.lit(manufacturer)) & (F.col("product") != F.lit(excluded_product)))
+    return catalogue.where((normalize_name("manufacturer") == F.lit(manufacturer)) & (F.col("product") != F.lit(excluded_product)))
 
 
 CATALOGUE_COLUMNS = ["product_id", "model", "code65", "manufacturer", "product", "division"]
@@ -120,13 +119,16 @@ def classifier_lookup(catalogue: DataFrame, classifier: DataFrame,
 def classified_mart(sales: DataFrame, matches: DataFrame, classes: DataFrame) -> DataFrame:
     """Sales rows with catalogue product, class, market group and plant; no regrouping.
 
-    Fan-out is kept on purpose: a drawing with two products gives two rows.
+    Fan-out is kept on purpose: a drawing with two products gives two rows.  Products
+    and classes, both small, are joined first, so the sales rows are joined once.
     """
     m = matches.select("drawing", "product_id", "code65", "manufacturer", "product",
                        F.col("division").alias("_cat_division"))
     c = classes.select(F.col("product_id").alias("_pid"), "product_class")
-    joined = sales.join(m, "drawing", "left")
-    joined = joined.join(c, joined["product_id"] == c["_pid"], "left")
+    products = m.join(c, m["product_id"] == c["_pid"], "left").withColumnRenamed("drawing", "_drawing")
+    # rows without a drawing match nothing; keys of their own keep them from meeting in one task
+    no_drawing = F.concat(F.lit("\0"), F.xxhash64("month", "counterparty", "variant").cast("string"))
+    joined = sales.join(products, F.coalesce(sales["drawing"], no_drawing) == products["_drawing"], "left")
     money = F.lit(None).cast("decimal(12,2)")
     out = joined.select(
         "month", "direction",

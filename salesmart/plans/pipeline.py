@@ -18,7 +18,9 @@ from salesmart.functions.periods import next_month, ntz
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
 from salesmart.schemas import CONTRACTING_COLUMNS
+from salesmart.session import path_exists, store
 from salesmart.sinks import warehouse as wh
+from salesmart.sources import api
 
 
 class NotNullViolation(RuntimeError):
@@ -176,12 +178,43 @@ def land_responses(spark: SparkSession, responses: DataFrame, ns: str) -> None:
 
     A requested month whose batch holds no records keeps its stored stage rows.
     """
-    from salesmart.sources import api
     records = api.parse_pages(responses).drop("request_id")
     wh.replace_month(records, f"{ns}.stage_sales", sort=["ship_month"])
     wh.append_rows(api.rejected_requests(responses), f"{ns}.rejected_requests")
 
 
+def publish_fetched_months(spark: SparkSession, responses: DataFrame, legacy: DataFrame, ns: str, now: datetime) -> DataFrame:
+    """Carry fetched months from raw pages through the stored stage and fact; returns their sales mart rows.
+
+    A month is published when all its pages have a usable response and it has records;
+    they replace the stored month.  Other months stay as stored and are logged with the
+    pages they lack.  A new month can bring a firm's new name, which counts for all its
+    months, so the whole fact is restated.  Each published month's units are logged
+    against those of its records.
+    """
+    pages = store(api.newest_pages(responses), "pages")
+    months = store(api.fetched_months(pages), "fetched-months")
+    complete = months.where("complete").select("period_start")
+    wh.append_rows(months.where("not complete").withColumn("ts", ntz(now)), f"{ns}.held_months")
+    records = api.parse_pages(pages.join(complete, "period_start", "left_semi"))
+    wh.replace_month(records, f"{ns}.stage_sales", sort=["ship_month"])
+
+    st = spark.table(f"{ns}.stage_sales")
+    members = store(dimensions.counterparty_members(st), "members")
+    countries = st.where("country is not null").select(F.col("country").alias("name"), F.col("country_code").alias("code")).distinct()
+    fact = facts.combined_fact(facts.build_sales_fact(st, members), facts.backfill_legacy_fact(legacy), members,
+                               facts.stage_country_pairs(st), countries)
+    wh.replace_month(fact, f"{ns}.fact_sales", sort=["ship_month"])
+    mart = store(marts.sales_mart(spark.table(f"{ns}.fact_sales")).join(
+        complete.withColumnRenamed("period_start", "month"), "month", "left_semi"), "published")
+    source = facts.clean_stage(st).groupBy(F.col("period").alias("month")).agg(F.coalesce(F.sum("shipped_qty"), F.lit(0)).alias("source"))
+    units = mart.groupBy("month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")).join(source, "month")
+    wh.append_rows(units.select(
+        F.lit("sales_mart").alias("table_name"), F.concat_ws("; ", "month", "units", "source").alias("check_name"), ntz(now).alias("ts"),
+        (F.col("units") == F.col("source")).alias("check_result")), f"{ns}.audit_checks")
+    return mart
+
+
 def load_stage_up_to(extracts: DataFrame, root: str, as_of: datetime):
     """Apply every extract up to ``as_of`` to a stored stage, resuming where the last load stopped.
 
@@ -190,12 +223,12 @@ def load_stage_up_to(extracts: DataFrame, root: str, as_of: datetime):
     extract.  Returns the store; ``store.stage(spark)`` reads the stage.
     """
     from salesmart.streaming.extracts import StageUpsert, with_piece
-    store = StageUpsert(root)
+    kept = StageUpsert(root)
     version = int((as_of - datetime(1970, 1, 1)).total_seconds() * 1_000_000)
-    applied = store.pieces(extracts.sparkSession).where(F.col("epoch") != version).groupBy("load_date").agg(F.max("extracted_at").alias("_applied"))
+    applied = kept.pieces(extracts.sparkSession).where(F.col("epoch") != version).groupBy("load_date").agg(F.max("extracted_at").alias("_applied"))
     newer = with_piece(extracts.where(F.col("extracted_at") <= ntz(as_of))).join(applied, "load_date", "left").where("_applied is null or extracted_at > _applied")
-    store.apply(newer.drop("_applied"), version)
-    return store
+    kept.apply(newer.drop("_applied"), version)
+    return kept
 
 
 def catch_up(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root: str, start: date, end: date,
@@ -209,11 +242,7 @@ def catch_up(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root: s
     """
     wh.create_layer_tables(spark, ns, root)
     progress = f"{root}/_catch_up_progress"
-    done = None
-    try:
-        done = spark.read.parquet(progress).agg(F.max("day")).first()[0]
-    except Exception:
-        done = None
+    done = spark.read.parquet(progress).agg(F.max("day")).first()[0] if path_exists(spark, progress) else None
     day = start if done is None else max(start, done + timedelta(days=1))
     while day <= end:
         stage_run(spark, tables["extracts"], ns, day)

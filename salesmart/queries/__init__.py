@@ -14,8 +14,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.partitioning import parallelism_gap
+from salesmart.operators.measures import monthly_sum
 from salesmart.plans import checks, contracting, dimensions, facts, history, marts, reports, stage
+from salesmart.schemas import SALES_KEY
+from salesmart.session import store
 from salesmart.sources import api
 from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, RESPONSES, read_table
 
@@ -44,23 +46,19 @@ class Inputs:
     def extracts(self) -> DataFrame:
         return self.table(EXTRACTS)
 
-    @cached_property
-    def spread(self) -> int | None:
-        """Partitions to spread parsed rows over when the extract log arrives as too few splits."""
-        return parallelism_gap(self.extracts)
-
     @cached_property
     def stage(self) -> DataFrame:
         return stage.stage_latest_extracts(self.extracts)
 
     @cached_property
     def members(self) -> DataFrame:
-        return dimensions.counterparty_members(self.stage)
+        """Counterparty members, stored so that Spark knows their size when it plans the fact's join."""
+        return store(dimensions.counterparty_members(self.stage), "members")
 
     @cached_property
     def stage_triples(self) -> DataFrame:
-        """Distinct (counterparty, country, code) of the stage; one aggregate shared by its users."""
-        return self.stage.select("counterparty", "country", "country_code").distinct()
+        """Distinct (counterparty, country, code) of the stage; stored for its several users."""
+        return store(self.stage.select("counterparty", "country", "country_code").distinct(), "stage-triples")
 
     @cached_property
     def countries(self) -> DataFrame:
@@ -73,7 +71,7 @@ class Inputs:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.build_sales_fact(self.stage, self.members, min_partitions=self.spread)
+        return facts.build_sales_fact(self.stage, self.members)
 
     @cached_property
     def legacy_fact(self) -> DataFrame:
@@ -83,9 +81,15 @@ class Inputs:
     def combined(self) -> DataFrame:
         return facts.combined_fact(self.fact, self.legacy_fact, self.members, self.pairs, self.countries)
 
+    @cached_property
+    def monthly(self) -> DataFrame:
+        """The combined fact summed per month and sales key, stored once: all that the sales marts need of it."""
+        units = monthly_sum(self.combined, "period", SALES_KEY, "shipped_qty", out="shipped_qty")
+        return store(units.withColumnRenamed("month", "period"), "monthly-units")
+
     @cached_property
     def sales(self) -> DataFrame:
-        return marts.sales_mart(self.combined)
+        return marts.sales_mart(self.monthly)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -99,7 +103,7 @@ class Inputs:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return marts.classified_mart(self.sales, self.matches, self.classes)
+        return marts.classified_mart(self.sales, marts.catalogue_matches(self.monthly, self.table(CATALOGUE)), self.classes)
 
     @cached_property
     def control_totals(self) -> DataFrame:
@@ -188,7 +192,7 @@ def build_sales_fact(spark, tables_dir):
 def fact_quarantine(spark, tables_dir):
     """Stage cells that fail cleaning."""
     i = Inputs(spark, tables_dir)
-    return facts.quarantine_cells(i.stage, i.spread)
+    return facts.quarantine_cells(i.stage)
 
 
 def restate_fact_window(spark, tables_dir):
@@ -225,12 +229,12 @@ def sales_mart(spark, tables_dir):
 
 def sales_mart_as_written(spark, tables_dir):
     """Sales mart as the earlier published report computed it."""
-    return marts.sales_mart(Inputs(spark, tables_dir).combined, prior_year="as_written")
+    return marts.sales_mart(Inputs(spark, tables_dir).monthly, prior_year="as_written")
 
 
 def sales_grid(spark, tables_dir):
     """Dense months x keys grid."""
-    return marts.sales_grid(Inputs(spark, tables_dir).combined)
+    return marts.sales_grid(Inputs(spark, tables_dir).monthly)
 
 
 def catalogue_matches(spark, tables_dir):
@@ -318,7 +322,7 @@ def check_constraints(spark, tables_dir):
 def mart_reconciliation(spark, tables_dir):
     """Units per month from stage through fact to both marts."""
     i = Inputs(spark, tables_dir)
-    return checks.mart_reconciliation(i.control_totals, i.combined, i.sales, i.classified)
+    return checks.mart_reconciliation(i.control_totals, i.monthly, i.sales, i.classified)
 
 
 def legacy_counterparty_matches(spark, tables_dir):
@@ -511,12 +515,21 @@ def suggest_product_class(spark, tables_dir):
 
 
 def fetch_api_months(spark, tables_dir):
-    """Records fetched month by month through the API source, replaying the recorded responses."""
-    from salesmart.sources.erp_api import read_http_months, requested_months
-    responses = Inputs(spark, tables_dir).table(RESPONSES)
-    pages = read_http_months(spark, requested_months(responses), transport="recorded",
-                             recorded_path=f"{tables_dir.rstrip('/')}/{RESPONSES}.parquet")
-    return api.parse_pages(pages)
+    """Stage records of fetched months: the newest usable response of each page, parsed."""
+    return api.parse_pages(api.newest_pages(Inputs(spark, tables_dir).table(RESPONSES)))
+
+
+def publish_fetched_months(spark, tables_dir):
+    """Sales mart rows of the newly fetched months, with last year beside them, after a load into stored tables."""
+    import uuid
+
+    from salesmart.plans import pipeline
+    from salesmart.session import new_work_dir
+    from salesmart.sinks import warehouse as wh
+    i, ns = Inputs(spark, tables_dir), "salesmart_" + uuid.uuid4().hex[:8]
+    wh.create_layer_tables(spark, ns, new_work_dir(spark, "warehouse"))
+    wh.replace_month(i.stage, f"{ns}.stage_sales", sort=["ship_month"])
+    return pipeline.publish_fetched_months(spark, i.table(RESPONSES), i.table(LEGACY), ns, NOW)
 
 
 def publish_mart_views(spark, tables_dir):

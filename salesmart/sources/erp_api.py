@@ -1,15 +1,12 @@
-"""ERP HTTP endpoint as a Spark data source: one partition, one request per month.
+"""ERP HTTP endpoint as a Spark data source: one partition per month.
 
 The requests run on executors, in parallel across months.  Each request asks for
 one month (``stdate``/``enddate`` as yyyyMMdd and ``csttp=fact`` unless the
 caller passes its own parameters) with HTTP basic authentication; an HTTP error
-fails the task, so Spark's task retry is the request retry.  The result is one
+fails the task, so Spark's task retry is the request retry.  An endpoint that answers
+in pages is asked for one page after another until a page is empty.  The result is one
 row per response page (month, status, body); ``salesmart.sources.api.parse_pages``
 turns bodies into stage records.
-
-``transport="recorded"`` answers requests from a table of recorded responses
-(``path`` option) instead of the network: per month and page the newest
-successful response, which is what a retrying client ends up with.
 """
 
 from __future__ import annotations
@@ -19,9 +16,10 @@ import datetime as dt
 import json
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from salesmart.functions.periods import next_month
@@ -36,11 +34,13 @@ def month_bounds(month: dt.date) -> tuple[dt.date, dt.date]:
     return month.replace(day=1), next_month(month) - dt.timedelta(days=1)
 
 
-def build_request(options: dict, first: dt.date, last: dt.date) -> urllib.request.Request:
-    """The GET request for one month: default or caller parameters, basic auth, extra headers."""
+def build_request(options: dict, first: dt.date, last: dt.date, page: int = 1) -> urllib.request.Request:
+    """The GET request for one page of a month: default or caller parameters, basic auth, extra headers."""
     params = options.get("params")
     query = json.loads(params) if params else {
         "stdate": first.strftime("%Y%m%d"), "enddate": last.strftime("%Y%m%d"), "csttp": "fact"}
+    if options.get("page_param"):
+        query[options["page_param"]] = page
     request = urllib.request.Request(options["url"] + "?" + urllib.parse.urlencode(query))
     user, password = options.get("user"), options.get("password")
     if user is not None:
@@ -51,6 +51,12 @@ def build_request(options: dict, first: dt.date, last: dt.date) -> urllib.reques
     return request
 
 
+def send(request: urllib.request.Request, timeout: float) -> tuple[int, str]:
+    """Status and body of the response; an HTTP error is raised."""
+    with urllib.request.urlopen(request, timeout=timeout) as response:
+        return response.status, response.read().decode("utf-8")
+
+
 class MonthPartition(InputPartition):
     def __init__(self, month: str):
         super().__init__(month)
@@ -58,8 +64,8 @@ class MonthPartition(InputPartition):
 
 
 class ErpApiReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
+    def __init__(self, options: dict, transport: Callable[[urllib.request.Request, float], tuple[int, str]] = send):
+        self.options, self.transport = options, transport
 
     def partitions(self):
         months = [m.strip() for m in self.options.get("months", "").split(",") if m.strip()]
@@ -67,31 +73,14 @@ class ErpApiReader(DataSourceReader):
 
     def read(self, partition: MonthPartition):
         first, last = month_bounds(dt.date.fromisoformat(partition.month + "-01"))
-        if self.options.get("transport", "http") == "recorded":
-            yield from self._recorded(first)
-            return
-        yield from self._http(first, last)
-
-    def _http(self, first: dt.date, last: dt.date):
-        request = build_request(self.options, first, last)
-        timeout = float(self.options.get("timeout", "300"))
-        with urllib.request.urlopen(request, timeout=timeout) as response:  # raises on HTTP errors
-            body = response.read().decode("utf-8")
-            yield (None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), first, last, 1, response.status, body)
-
-    def _recorded(self, first: dt.date):
-        import pyarrow.dataset as ds
-        table = ds.dataset(self.options["path"]).to_table(filter=ds.field("period_start") == first)
-        newest: dict[int, dict] = {}
-        for row in table.to_pylist():
-            if row["status"] != 200:
-                continue
-            kept = newest.get(row["page"])
-            if kept is None or (row["requested_at"], row["request_id"]) > (kept["requested_at"], kept["request_id"]):
-                newest[row["page"]] = row
-        for page in sorted(newest):
-            r = newest[page]
-            yield (r["request_id"], r["requested_at"], r["period_start"], r["period_end"], r["page"], r["status"], r["body"])
+        paged, timeout = bool(self.options.get("page_param")), float(self.options.get("timeout", "300"))
+        for page in count(1):
+            status, body = self.transport(build_request(self.options, first, last, page), timeout)
+            if paged and not json.loads(body.removeprefix("\ufeff")).get("result"):
+                return
+            yield (None, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), first, last, page, status, body)
+            if not paged:
+                return
 
 
 class ErpApiDataSource(DataSource):
@@ -108,14 +97,18 @@ class ErpApiDataSource(DataSource):
         return ErpApiReader(self.options)
 
 
-def read_http_months(spark: SparkSession, months: list[str], url: str | None = None, user: str | None = None,
+def read_http_months(spark: SparkSession, months: list[str], url: str, user: str | None = None,
                      password: str | None = None, params: dict | None = None, headers: dict | None = None,
-                     transport: str = "http", recorded_path: str | None = None) -> DataFrame:
-    """Response pages of the given months (``yyyy-MM``), one request per month, in parallel."""
+                     page_param: str | None = None) -> DataFrame:
+    """Response pages of the given months (``yyyy-MM``), fetched in parallel across months.
+
+    ``page_param`` names the request parameter that takes the page number, for an
+    endpoint that answers in pages; without it, one response is the whole month.
+    """
     ship_package(spark)
     spark.dataSource.register(ErpApiDataSource)
-    reader = spark.read.format("erp_months").option("months", ",".join(months)).option("transport", transport)
-    for key, value in (("url", url), ("user", user), ("password", password), ("path", recorded_path)):
+    reader = spark.read.format("erp_months").option("months", ",".join(months)).option("url", url)
+    for key, value in (("user", user), ("password", password), ("page_param", page_param)):
         if value is not None:
             reader = reader.option(key, value)
     if params is not None:
@@ -123,8 +116,3 @@ def read_http_months(spark: SparkSession, months: list[str], url: str | None = N
     if headers is not None:
         reader = reader.option("headers", json.dumps(headers))
     return reader.load()
-
-
-def requested_months(responses: DataFrame) -> list[str]:
-    """The months a response log covers (one value per calendar month)."""
-    return sorted(r[0] for r in responses.select(F.date_format("period_start", "yyyy-MM")).distinct().collect())

@@ -74,15 +74,15 @@ def sheet_rows(data: bytes, sheet: str) -> list[list[str | None]]:
     return rows
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str, names: list[str] | None = None) -> DataFrame:
-    """Every ``.xlsx`` file under ``path``: the named sheet's rows as text below its header.
+def parse_workbooks(files: DataFrame, sheet: str, names: list[str] | None = None) -> DataFrame:
+    """Workbooks held as rows (path, content): the named sheet's rows as text below its header.
 
     Columns are bound to ``names`` by position (default: the legacy layout); the
     source file is kept in ``source_file``.
     """
     names = LEGACY_COLUMNS if names is None else names
     schema = ", ".join(["source_file string"] + [f"{n} string" for n in names])
-    ship_package(spark)
+    ship_package(files.sparkSession)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,10 +93,15 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, names: list[str]
                 out.insert(0, "source_file", file_path)
                 yield out
 
+    return files.select("path", "content").mapInPandas(parse, schema)
+
+
+def read_workbooks(spark: SparkSession, path: str, sheet: str, names: list[str] | None = None) -> DataFrame:
+    """Every ``.xlsx`` file under ``path``, read as ``parse_workbooks`` does."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
     # one file per task: workbooks are parsed in parallel
     n = max(1, files.select("path").count())
-    return files.repartition(n, "path").select("path", "content").mapInPandas(parse, schema)
+    return parse_workbooks(files.repartition(n, "path"), sheet, names)
 
 
 def typed_legacy(rows: DataFrame) -> DataFrame:

@@ -44,3 +44,19 @@ def test_sales_mart_window_shares_the_regrouping_exchange(spark, folder, capsys)
     exchanges = [line for line in text.splitlines() if "Exchange" in line and "hashpartitioning(_yr" in line]
     # the regrouping and the year-to-date window run on one exchange
     assert len(exchanges) == 1
+
+
+@pytest.mark.parametrize("name, scans", [("sales_mart", 0), ("classified_mart", 0), ("mart_reconciliation", 2)])
+def test_marts_read_stored_units_not_the_extract_log(spark, folder, capsys, name, scans):
+    text = plan_text(getattr(q, name)(spark, folder), capsys, "simple")
+    assert sum("FileScan" in line and "kit_sales_extracts" in line for line in text.splitlines()) <= scans
+
+
+def test_fact_rows_do_not_shuffle_to_find_names(spark, folder, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")  # the extract log is larger, the stored members are smaller
+    try:
+        text = plan_text(q.build_sales_fact(spark, folder), capsys, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in text and "hashpartitioning(counterparty" not in text

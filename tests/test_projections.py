@@ -2,49 +2,20 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-
 from salesmart.operators import projections as P
 from salesmart.sources.api import read_json_records
 
 D = dt.date
 
 
-def test_rename_positional(spark):
-    df = spark.createDataFrame([(1, "a")], "x long, y string")
-    assert P.rename_positional(df, ["a", "b"]).columns == ["a", "b"]
-    with pytest.raises(ValueError):
-        P.rename_positional(df, ["a"])
-
-
-def test_conform_and_constants(spark):
-    df = spark.createDataFrame([("5", "x")], "q string, name string")
-    schema = StructType([StructField("qty", LongType()), StructField("name", StringType()), StructField("d", DateType())])
-    out = P.add_constants(P.conform_to_schema(df, schema, {"qty": "q"}), {"kind": "Комплекты", "dealer": None},
-                          {"dealer": "string"})
-    assert out.collect()[0].asDict() == {"qty": 5, "name": "x", "d": None, "kind": "Комплекты", "dealer": None}
-
+def test_month_window(spark):
+    months = spark.createDataFrame([(D(2023, m, 1),) for m in range(1, 8)], "m date")
+    assert [r.m for r in P.scan_month_window(months, "m", D(2023, 6, 15)).collect()] == [D(2023, m, 1) for m in range(1, 7)]
 
-def test_filters(spark):
-    df = spark.createDataFrame([(D(2022, 10, 1),), (D(2022, 10, 2),), (D(2023, 6, 30),), (None,)], "d date")
-    assert [r.d for r in P.filter_lookback(df, "d", D(2023, 6, 15)).collect()] == [D(2022, 10, 2), D(2023, 6, 30)]
-    assert [r.d for r in P.filter_period(df, "d", month=D(2023, 6, 1)).collect()] == [D(2023, 6, 30)]
-    assert len(P.filter_period(df, "d", year=2022).collect()) == 2
-    window = P.scan_month_window(spark.createDataFrame([(D(2023, m, 1),) for m in range(1, 8)], "m date"), "m",
-                                 D(2023, 6, 15))
-    assert [r.m for r in window.collect()] == [D(2023, m, 1) for m in range(1, 7)]
-    s = spark.createDataFrame([(None,), ("",), (" ",), ("x",)], "v string")
-    assert [r.v for r in P.filter_present(s, "v", drop_empty=True).collect()] == [" ", "x"]
 
-
-def test_remap_and_row_key(spark):
-    df = spark.createDataFrame([("old", None), ("other", "a"), (None, "a")], "v string, w string")
+def test_remap_values(spark):
+    df = spark.createDataFrame([("old",), ("other",), (None,)], "v string")
     assert [r[0] for r in df.select(P.remap_values("v", {"old": "new"})).collect()] == ["new", "other", None]
-    keys = [r[0] for r in df.select(P.row_key("v", "w")).collect()]
-    assert len(set(keys)) == 3
-    swapped = spark.createDataFrame([("a", None)], "v string, w string").select(P.row_key("v", "w")).first()[0]
-    assert swapped != keys[2]  # (NULL, 'a') and ('a', NULL) differ
 
 
 def test_read_json_records(spark, tmp_path):
@@ -53,8 +24,3 @@ def test_read_json_records(spark, tmp_path):
     (tmp_path / "b.json").write_text('{"result": [{"ApplicationID": "2"}, {"ApplicationID": "3"}]}', encoding="utf-8")
     rows = sorted((r.annex_id, r.counterparty) for r in read_json_records(spark, str(tmp_path)).collect())
     assert rows == [("1", "X"), ("2", None), ("3", None)]
-
-
-def test_stamp_load_month(spark):
-    df = P.stamp_load_month(spark.createDataFrame([(1,)], "x long"), D(2023, 6, 15))
-    assert df.first().load_date == D(2023, 6, 1)

@@ -25,14 +25,37 @@ def test_month_bounds():
     assert erp_api.month_bounds(dt.date(2023, 12, 31)) == (dt.date(2023, 12, 1), dt.date(2023, 12, 31))
 
 
-def test_recorded_replay_gives_one_partition_per_month(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    responses = spark.read.parquet(f"{folder}/kit_sales_responses.parquet")
-    months = erp_api.requested_months(responses)
-    pages = erp_api.read_http_months(spark, months, transport="recorded",
-                                     recorded_path=f"{folder}/kit_sales_responses.parquet")
-    assert pages.rdd.getNumPartitions() == len(months)
-    assert pages.where("status <> 200").count() == 0
+def test_one_request_for_a_month_or_one_for_each_page():
+    # a made-up endpoint with three pages, the last of them empty
+    bodies, asked = ['{"result": [{"ApplicationID": "a"}]}', '\ufeff{"result": [{"ApplicationID": "b"}]}', '{"result": []}'], []
+
+    def answer(request, timeout):
+        asked.append(request.full_url)
+        return 200, bodies[len(asked) - 1]
+
+    options = {"url": "https://erp.example/api", "months": "2025-01", "page_param": "page"}
+    reader = erp_api.ErpApiReader(options, answer)
+    assert [(r[4], r[6]) for r in reader.read(reader.partitions()[0])] == [(1, bodies[0]), (2, bodies[1])]
+    assert [u.rsplit("=", 1)[1] for u in asked] == ["1", "2", "3"]
+    asked.clear()
+    del options["page_param"]
+    assert [r[6] for r in reader.read(reader.partitions()[0])] == bodies[:1] and "page" not in asked[0]
+
+
+def response_log(spark, rows):
+    """Responses (request id, day of February, month, page, status, body)."""
+    return spark.createDataFrame([(i, dt.datetime(2025, 2, d), dt.date(2025, m, 1), dt.date(2025, m, 28), p, st, b) for i, d, m, p, st, b in rows],
+                                 erp_api.SCHEMA)
+
+
+def test_newest_pages_and_complete_months(spark):
+    one, two = '{"result": [{"ApplicationID": "a"}]}', '{"result": [{"ApplicationID": "b"}, {"ApplicationID": "c"}]}'
+    log = response_log(spark, [(1, 1, 1, 1, 200, one), (2, 2, 1, 1, 200, two), (3, 3, 1, 1, 500, "error"), (4, 1, 1, 2, 200, one),
+                               (5, 1, 2, 1, 200, one), (6, 1, 2, 2, 200, "<html>"), (7, 1, 3, 1, 200, '{"result": []}')])
+    pages = api.newest_pages(log)
+    assert sorted((r.period_start.month, r.page, r.request_id) for r in pages.collect()) == [(1, 1, 2), (1, 2, 4), (2, 1, 5), (2, 2, None), (3, 1, 7)]
+    assert sorted((r.period_start.month, r.records, r.missing_pages, r.complete) for r in api.fetched_months(pages).collect()) == [
+        (1, 3, [], True), (2, 1, [2], False), (3, 0, [], False)]
 
 
 def test_page_parsing_edge_cases(spark):
