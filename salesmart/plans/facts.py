@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from salesmart.functions.cleanse import (
     extract_drawing_code,
     fold_leading_homoglyphs,
     integer_is_bad,
+    is_blank,
     strip_prefix,
 )
 from salesmart.functions.periods import completion_pct
@@ -82,14 +85,26 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
     return keyed.select(*FACT_COLUMNS, *extra)
 
 
+def bad_cells() -> dict[str, F.Column]:
+    """Per cleaned stage column, whether its text is present and not blank but fails cleaning."""
+    return {
+        **{c: integer_is_bad(c) for c in INTEGER_COLUMNS},
+        **{c: decimal_is_bad(c, p, s) for c, (p, s) in DECIMAL_COLUMNS.items()},
+        **{c: date_is_bad(c) for c in DATE_COLUMNS},
+    }
+
+
+def quarantine_summary(stage: DataFrame) -> DataFrame:
+    """Filled and unparseable cells per load month and cleaned column, columns without bad cells included."""
+    counts = F.array(*[F.struct(F.lit(c).alias("column"), F.count(F.when(~is_blank(c), 1)).alias("filled"),
+                                F.count(F.when(bad, 1)).alias("unparsed")) for c, bad in bad_cells().items()])
+    cells = stage.groupBy("load_date").agg(counts.alias("cells")).select("load_date", F.inline("cells"))
+    return cells.withColumn("unparsed_share", F.try_divide("unparsed", "filled"))
+
+
 def quarantine_cells(stage: DataFrame) -> DataFrame:
     """Stage cells that are present and not blank but fail cleaning, one row per cell."""
-    checks = (
-        [(c, integer_is_bad(c)) for c in INTEGER_COLUMNS]
-        + [(c, decimal_is_bad(c, p, s)) for c, (p, s) in DECIMAL_COLUMNS.items()]
-        + [(c, date_is_bad(c)) for c in DATE_COLUMNS]
-    )
-    cells = F.array(*[F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, bad in checks])
+    cells = F.array(*[F.when(bad, F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))) for c, bad in bad_cells().items()])
     return stage.select(
         "load_date", "extracted_at", "annex_id", F.explode(F.filter(cells, lambda x: x.isNotNull())).alias("cell")
     ).select("load_date", "extracted_at", "annex_id", "cell.column", "cell.value")
@@ -97,13 +112,7 @@ def quarantine_cells(stage: DataFrame) -> DataFrame:
 
 def unparsed_row_flag(stage: DataFrame) -> F.Column:
     """True for a stage row with at least one cell that fails cleaning."""
-    bad = ([integer_is_bad(c) for c in INTEGER_COLUMNS]
-           + [decimal_is_bad(c, p, s) for c, (p, s) in DECIMAL_COLUMNS.items()]
-           + [date_is_bad(c) for c in DATE_COLUMNS])
-    out = bad[0]
-    for b in bad[1:]:
-        out = out | b
-    return out
+    return reduce(lambda a, b: a | b, bad_cells().values())
 
 
 def legacy_revenue(cabins, loose, cost) -> F.Column:
@@ -148,6 +157,22 @@ def backfill_legacy_fact(legacy: DataFrame, renames: dict[str, str] | None = Non
     ).select(*LEGACY_FACT_COLUMNS)
 
 
+def legacy_double_uploads(legacy: DataFrame) -> DataFrame:
+    """Legacy months uploaded more than once, and the units they overstate.
+
+    A month was uploaded ``uploads`` times when each of its distinct rows occurs a
+    multiple of that many times; 1 when only some of its rows repeat.
+    """
+    distinct = legacy.groupBy(*legacy.columns).agg(F.count(F.lit(1)).alias("n"))
+    months = distinct.groupBy(clean_month("shipment_month").alias("month")).agg(
+        F.sum("n").alias("rows"), F.collect_set("n").alias("times"),  # distinct counts only: few, however many rows
+        F.sum(F.col("pf_cabins_quantity") * F.col("n")).alias("units"))
+    common = F.filter(F.sequence(F.lit(1).cast("bigint"), F.array_min("times")), lambda k: F.forall("times", lambda n: n % k == 0))
+    months = months.withColumn("uploads", F.array_max(common))
+    surplus = F.col("units") - (F.col("units") / F.col("uploads")).cast("bigint")
+    return months.select("month", "rows", "uploads", "units", surplus.alias("surplus_units"))
+
+
 def in_month_range(col: str, lo: str, hi: str) -> F.Column:
     return F.col(col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 

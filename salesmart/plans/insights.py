@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.graph import bipartite_components
@@ -32,16 +34,44 @@ def counterparty_entity_resolution(stage: DataFrame) -> DataFrame:
         "counterparty_id", F.col("label").alias("cluster_id"), "ids_in_cluster", "names_in_cluster")
 
 
-def forecast_kit_demand(fact: DataFrame, horizon: int = 6, season_weight: float = 0.5) -> DataFrame:
+def forecast_backtest(fact: DataFrame, horizon: int = 6) -> DataFrame:
+    """How far the demand forecast was off in the last ``horizon`` months, per direction, beside two naive ones.
+
+    The forecasts see earlier months only.  An error is the sum of absolute misses over
+    the units sold; the naive forecasts repeat the same month of last year, and the last
+    month before the ones held out.
+    """
+    series = ["direction", "drawing"]
+    last = F.add_months(fact.agg(F.max("period")).scalar(), -horizon)
+    units = fact.groupBy(*series, F.col("period").alias("month")).agg(F.coalesce(F.sum("shipped_qty"), F.lit(0)).cast("double").alias("units"))
+    held_out = F.explode(F.array(*[F.add_months(last, h) for h in range(1, horizon + 1)]))
+    model = forecast_kit_demand(fact.where(F.col("period") <= last), horizon, last=last)
+    figures = {
+        "actual": units.where(F.col("month") > last),
+        "model": model.select(*series, "month", F.col("forecast_units").alias("units")),
+        "same_month": units.withColumn("month", F.add_months("month", 12)).where(F.col("month").between(F.add_months(last, 1), F.add_months(last, horizon))),
+        "last_month": units.where(F.col("month") == last).select(*series, held_out.alias("month"), "units"),
+        "none": units.select("direction").distinct(),  # directions without sales in any of these months
+    }
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [df.withColumn("figure", F.lit(name)) for name, df in figures.items()])
+    of = lambda name: F.sum(F.when(F.col("figure") == name, F.col("units")).otherwise(0.0)).alias(name)
+    months = rows.groupBy(*series, "month").agg(*[of(name) for name in figures if name != "none"])
+    wape = lambda name: F.try_divide(F.sum(F.abs(F.col(name) - F.col("actual"))), F.sum(F.abs("actual")))
+    return months.groupBy("direction").agg(F.sum("actual").cast("bigint").alias("actual_units"), wape("model").alias("model_wape"),
+                                           wape("same_month").alias("same_month_wape"), wape("last_month").alias("last_month_wape"))
+
+
+def forecast_kit_demand(fact: DataFrame, horizon: int = 6, season_weight: float = 0.5, last: Column | None = None) -> DataFrame:
     """Monthly units per direction and drawing for the ``horizon`` months after the history.
 
     The forecast blends the same month of the previous year with the mean of the
     last twelve months (gaps count as zero):
     ``season_weight * units(m - 12) + (1 - season_weight) * mean12``.  Only series
     with sales in the last twelve months are forecast; every figure is an
-    aggregate or an equi-join, so the work grows linearly with the fact.
+    aggregate or an equi-join, so the work grows linearly with the fact.  The history
+    ends with the month ``last``, by default the newest in the fact.
     """
-    last = fact.agg(F.max("period")).scalar()
+    last = fact.agg(F.max("period")).scalar() if last is None else last
     recent = fact.where(F.col("period") > F.add_months(last, -12)).groupBy("direction", "drawing", "period").agg(
         F.coalesce(F.sum("shipped_qty"), F.lit(0)).alias("units"))
     level = recent.groupBy("direction", "drawing").agg((F.sum("units") / F.lit(12.0)).alias("mean12"))

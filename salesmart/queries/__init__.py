@@ -195,6 +195,16 @@ def fact_quarantine(spark, tables_dir):
     return facts.quarantine_cells(i.stage)
 
 
+def fact_quarantine_summary(spark, tables_dir):
+    """Filled and unparseable cells per load month and column."""
+    return facts.quarantine_summary(Inputs(spark, tables_dir).stage)
+
+
+def legacy_double_uploads(spark, tables_dir):
+    """Legacy months uploaded more than once, with the units they overstate."""
+    return facts.legacy_double_uploads(Inputs(spark, tables_dir).table(LEGACY))
+
+
 def restate_fact_window(spark, tables_dir):
     """One daily run's restated fact months."""
     return history.restate_fact_window(Inputs(spark, tables_dir).extracts, RUN_DATE)
@@ -514,6 +524,12 @@ def suggest_product_class(spark, tables_dir):
     return suggest(i.table(CATALOGUE), i.classes)
 
 
+def forecast_backtest(spark, tables_dir):
+    """Error of the demand forecast in the last six months, beside two naive forecasts."""
+    from salesmart.plans.insights import forecast_backtest as backtest
+    return backtest(Inputs(spark, tables_dir).monthly)
+
+
 def fetch_api_months(spark, tables_dir):
     """Stage records of fetched months: the newest usable response of each page, parsed."""
     return api.parse_pages(api.newest_pages(Inputs(spark, tables_dir).table(RESPONSES)))

@@ -440,6 +440,19 @@ FACT_QUARANTINE_SQL = _w(STAGE_CTE) + "\n" + "\nUNION ALL\n".join(
     f"SELECT load_date, extracted_at, annex_id, '{c}' AS \"column\", {c} AS value FROM stage "
     f"WHERE {c} IS NOT NULL AND NOT {blank_expr(c)} AND {bad}" for c, bad in _cell_rules)
 
+FACT_QUARANTINE_SUMMARY_SQL = _w(STAGE_CTE) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT load_date, '{c}' AS "column", count(*) FILTER (NOT {blank_expr(c)}) AS filled,
+    count(*) FILTER (NOT {blank_expr(c)} AND {bad}) AS unparsed,
+    count(*) FILTER (NOT {blank_expr(c)} AND {bad}) / nullif(count(*) FILTER (NOT {blank_expr(c)}), 0) AS unparsed_share
+    FROM stage GROUP BY load_date""" for c, bad in _cell_rules)
+
+LEGACY_DOUBLE_UPLOADS_SQL = f"""
+WITH copies AS (SELECT *, count(*) AS n FROM kit_sales_legacy GROUP BY ALL),
+months AS (SELECT {month_expr('shipment_month')} AS month, sum(n)::BIGINT AS rows,
+                  list_reduce(list(n), lambda a, b: gcd(a, b)) AS uploads, sum(pf_cabins_quantity * n)::BIGINT AS units
+           FROM copies GROUP BY 1)
+SELECT month, rows, uploads, units, units - units // uploads AS surplus_units FROM months"""
+
 RESTATE_FACT_WINDOW_SQL = f"""
 WITH latest AS (SELECT load_date, max(extracted_at) AS extracted_at FROM kit_sales_extracts
                 WHERE extracted_at < TIMESTAMP '2023-06-16 00:00:00' GROUP BY load_date),
@@ -685,6 +698,8 @@ ORACLES: dict[str, str] = {
     "build_sales_fact": BUILD_SALES_FACT_SQL,
     "fact_quarantine": FACT_QUARANTINE_SQL,
     "restate_fact_window": RESTATE_FACT_WINDOW_SQL,
+    "fact_quarantine_summary": FACT_QUARANTINE_SUMMARY_SQL,
+    "legacy_double_uploads": LEGACY_DOUBLE_UPLOADS_SQL,
     "backfill_legacy_fact": BACKFILL_LEGACY_FACT_SQL,
     "combined_fact": COMBINED_FACT_SQL,
     "sales_directions": SALES_DIRECTIONS_SQL,

@@ -74,3 +74,32 @@ def test_class_suggestions_beat_the_majority_class_on_held_out_products(spark, d
     accuracy = sum(r.suggested_class == r.product_class for r in scored) / len(scored)
     majority = held.groupBy("product_class").count().orderBy(F.desc("count")).first()["count"] / held.count()
     assert accuracy > majority
+
+
+def test_forecast_backtest_against_plain_sums(spark):
+    import random
+
+    from salesmart.plans.insights import forecast_backtest
+    # made-up sales of 2023-01 to 2024-12 (month number, direction, drawing, units); "late" only sells in held-out months
+    draw = random.Random(3)
+    sales = [(m, d, k, draw.randrange(9)) for m in range(24) for d in ("a", None) for k in ("x", "y", None) if draw.random() < 0.7]
+    sales += [(20, "late", "z", 4), (23, "a", "x", None), (2, "early", "z", 5)]
+    rows = [(dt.date(2023 + m // 12, m % 12 + 1, 1), d, k, n) for m, d, k, n in sales]
+    got = {r.direction: r for r in forecast_backtest(spark.createDataFrame(rows, "period date, direction string, drawing string, shipped_qty long")).collect()}
+
+    def units(d, k, months):
+        return sum(n or 0 for m, e, j, n in sales if (e, j) == (d, k) and m in months)
+
+    assert set(got) == {"a", None, "late", "early"}
+    for d, row in got.items():
+        miss, total = [0.0, 0.0, 0.0], 0
+        for k in {k for _, e, k, _ in sales if e == d}:
+            for m in range(18, 24):
+                actual, year_ago = units(d, k, [m]), units(d, k, [m - 12])
+                mean = units(d, k, range(6, 18)) / 12
+                for i, forecast in enumerate((0.5 * year_ago + 0.5 * mean, year_ago, units(d, k, [17]))):
+                    miss[i] += abs(forecast - actual)
+                total += actual
+        assert row.actual_units == total
+        for value, m in zip((row.model_wape, row.same_month_wape, row.last_month_wape), miss):
+            assert value is None if total == 0 else abs(value - m / total) < 0.01

@@ -107,3 +107,38 @@ def test_contracting_history_fills_its_months(spark, tables, tmp_path):
     stored = spark.table(f"{ns}.fact_quarantine").select("load_date", "extracted_at", "annex_id", "column", "value")
     assert normalise([tuple(r) for r in stored.collect()]) == normalise(
         [tuple(r) for r in quarantine_cells(window).collect()])
+
+
+def test_published_months_match_a_replaced_stage(spark, data_root, tmp_path):
+    from salesmart.plans import facts, marts
+    from salesmart.plans.dimensions import counterparty_members
+    from salesmart.plans.stage import stage_latest_extracts
+    from salesmart.sinks import warehouse as wh
+    from salesmart.sources import api
+    from salesmart.sources.tables import RESPONSES
+    folder = os.path.join(data_root, "sf0.001")
+    extracts, legacy, responses = (read_table(spark, folder, t) for t in (EXTRACTS, LEGACY, RESPONSES))
+    # made up: a page of 2025-02 that is never answered, so that month is held back
+    lost = responses.where("period_start = '2025-02-01'").limit(1).selectExpr(
+        "request_id + 1000000 request_id", "requested_at", "period_start", "period_end", "999 page", "500 status", "'error' body")
+    ns = "wh_" + uuid.uuid4().hex[:8]
+    wh.create_layer_tables(spark, ns, str(tmp_path / "wh"))
+    stage = stage_latest_extracts(extracts)
+    wh.replace_month(stage, f"{ns}.stage_sales")
+    now = dt.datetime(2025, 3, 1)
+    got = pipeline.publish_fetched_months(spark, responses.unionByName(lost), legacy, ns, now)
+    held = spark.table(f"{ns}.held_months").collect()
+    assert [(r.period_start, r.missing_pages) for r in held] == [(dt.date(2025, 2, 1), [999])]
+    assert [r.check_result for r in spark.table(f"{ns}.audit_checks").collect()] == [True]
+
+    fetched = api.parse_pages(api.newest_pages(responses.where("period_start = '2025-01-01'"))).drop("request_id")
+    whole = stage.unionByName(fetched)
+    countries = whole.where("country is not null").selectExpr("country name", "country_code code").distinct()
+    members = counterparty_members(whole)
+    want = marts.sales_mart(facts.combined_fact(facts.build_sales_fact(whole, members), facts.backfill_legacy_fact(legacy), members,
+                                                facts.stage_country_pairs(whole), countries)).where("month = '2025-01-01'")
+    rows = lambda df: normalise([tuple(r) for r in df.collect()])
+    first = rows(got)
+    assert first == rows(want) and len(first) > 0
+    again = pipeline.publish_fetched_months(spark, responses.unionByName(responses).unionByName(lost), legacy, ns, now)
+    assert rows(again) == first
