@@ -79,14 +79,16 @@ def _terms(text: Column) -> Column:
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Words that give protected entities away: (term, disclosure), disclosure from GENERALISE to 1.
 
-    ``found`` has doc_id, text and ``spans`` of each document with personal data.  An entity
+    ``found`` has text and ``spans`` of each document with personal data.  An entity
     and a word have to meet in MIN_CONTEXTS different surroundings, so copies of one
-    passage prove nothing.  How often a word occurs elsewhere is counted over all documents.
+    passage prove nothing.  How much a word then reveals is counted in documents throughout,
+    copies included.
     """
-    mention = found.select("doc_id", "text", F.explode("spans").alias("s"))
+    numbered = found.select(F.monotonically_increasing_id().alias("row"), "text", "spans")
+    mention = numbered.select("row", "text", F.explode("spans").alias("s"))
     before = F.slice(F.reverse(_terms(F.substring(F.col("text"), F.greatest(F.col("s.start") - 120, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(120))))), 1, NEAR_WORDS)
     after = F.slice(_terms(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(120))), 1, NEAR_WORDS)
-    near = mention.select("doc_id", F.col("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("terms"))
+    near = store(mention.select("row", F.col("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("terms")), "surroundings")
     total = docs.select(F.count(F.lit(1))).scalar()
 
     def disclosure(documents: str) -> Column:
@@ -94,12 +96,13 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
         share = F.log2(F.greatest(documents, "n_both") / F.col("n_both")) / F.log2(total / F.col("n_entity"))
         return F.when(F.col("n_entity") < total, F.lit(1.0) - share)
 
-    contexts = near.select("entity", "terms").distinct()
-    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
-    pairs = contexts.join(entities, "entity").select("entity", "n_entity", F.explode("terms").alias("term"))
-    pairs = pairs.groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= MIN_CONTEXTS)
+    met = near.select("entity", "terms").distinct().select("entity", F.explode("terms").alias("term"))
+    met = met.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
+    both = near.select("row", "entity", F.explode("terms").alias("term")).distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
+    entities = near.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    pairs = met.join(both, ["entity", "term"]).join(entities, "entity").select("entity", "n_entity", "term", "n_both")
     # a word near entities in many documents is in at least as many, which already rules out common words
-    around = near.select("doc_id", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
+    around = near.select("row", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_near"))
     pairs = store(pairs.join(around, "term").where(disclosure("n_near") >= GENERALISE), "near-terms")
     candidates = store(pairs.select("term").distinct(), "candidate-terms")
     words = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))

@@ -203,6 +203,19 @@ def test_personal_data_and_what_gives_it_away(spark, odd_docs, no_docs):
     assert sanitize.span_digests(odd_docs).where("spans != ''").count() == 0 == sanitize.span_digests(no_docs).count()
 
 
+def test_copied_documents_still_give_names_away(spark):
+    # made-up address and name; one of the three surroundings is copied many times
+    rng = random.Random(16)
+    texts = [f"{prose(rng, 20)} Quillfeather writes from jo@mail.example.com {prose(rng, 20)}" for _ in range(3)]
+    texts += texts[:1] * 100 + [prose(rng, 30) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sanitize.find_personal_data(docs).where("size(email) > 0").collect()
+    assert len(found) == 103
+    for r in found:
+        name = [s for s in r.term if r.text[s.start:s.end] == "Quillfeather"]
+        assert len(name) == 1 and float(name[0].value) == 1
+
+
 def test_licences(spark, odd_docs, no_docs):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software. The above copyright notice and this "
            "permission notice shall be\n# included in all copies. THE SOFTWARE IS PROVIDED \"AS IS\".")
