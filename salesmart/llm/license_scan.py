@@ -1,7 +1,7 @@
-"""Licences named or quoted in documents, recognised sentence by sentence.
+"""Licences named or quoted in documents, recognised by the sentences that state them.
 
-A text is cut into sentences, each brought to one spelling and matched against known
-licence sentences.  The identifiers of those found, in order, are then matched against
+A text is brought to one spelling and searched for known licence sentences, however many
+stand side by side.  The identifiers of those found, in order, are then matched against
 ordered rules: the first rule whose sequence occurs names a licence and takes its
 sentences, and what no rule takes is reported as unknown.
 """
@@ -17,7 +17,6 @@ HINT = "(?i)licen[sc]|copyright|redistribut|permission|public domain|as is|ed un
 #: Known sentences in normal spelling, and their identifiers; $1 and $2 are parts of the sentence.
 #: An identifier that starts with "is-" names its licence by itself.
 SENTENCES = (
-    (r"spdx-license-identifier: ([a-z0-9.+-]*[a-z0-9+])", "is-$1"),
     (r"licensed under (?:the )?apache license,? version ([0-9.]*[0-9])", "is-apache-$1"),
     (r"licensed under (?:the )?(?:terms of the )?gnu (?:general public license|gpl),? (?:version|v) ?([0-9.]*[0-9])", "is-gpl-$1"),
     (r"licensed under (?:the )?(?:terms of the )?gnu lesser general public license,? (?:version|v) ?([0-9.]*[0-9])", "is-lgpl-$1"),
@@ -34,11 +33,15 @@ SENTENCES = (
     (r"redistribution and use in source and binary forms, with or without modification, are permitted", "bsd-grant"),
     (r"redistributions of source code must retain the above copyright notice", "bsd-source"),
     (r"redistributions in binary form must reproduce the above copyright notice", "bsd-binary"),
-    (r"neither the name of .* may be used to endorse or promote products", "bsd-endorse"),
-    (r"this software is provided by the .* \"as is\"", "bsd-as-is"),
+    (r"neither the name of .{1,200}? may be used to endorse or promote products", "bsd-endorse"),
+    (r"this software is provided by the .{1,200}? \"as is\"", "bsd-as-is"),
     (r"all rights reserved", "all-rights-reserved"),
 )
 
+#: A tag with one licence or an expression of several, and the names in it.
+SPDX_NAME = r"[a-z0-9.+-]*[a-z0-9+]"
+SPDX = rf"spdx-license-identifier: ?[( ]*{SPDX_NAME}(?:[) ]* (?:or|and|with) [( ]*{SPDX_NAME})*"
+
 #: Ordered rules: a longer sequence stands before the shorter ones it contains.
 RULES = (
     ("bsd-3-clause", "bsd-grant bsd-source bsd-binary bsd-endorse bsd-as-is"),
@@ -53,20 +56,25 @@ RULES = (
 )
 
 
-def sentences(text: Column) -> Column:
-    """Sentences in one spelling: lower case, plain quotes, single spaces, no comment marks, license with an s."""
-    tagged = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "$1.")  # a tag's line is a sentence
+def one_spelling(text: Column) -> Column:
+    """A text in lower case, with plain quotes, single spaces, no comment marks, and license with an s."""
+    tagged = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "$1.")  # a tag ends with its line
     plain = F.lower(F.regexp_replace(tagged, r"[\s*#/]+", " "))
-    plain = F.replace(F.translate(plain, "“”‘’", "\"\"''"), F.lit("licence"), F.lit("license"))
-    return F.split(plain, r"(?<=[.;!?]) ")
+    return F.replace(F.translate(plain, "“”‘’", "\"\"''"), F.lit("licence"), F.lit("license"))
+
 
+def sentence_ids(plain: Column) -> Column:
+    """Identifiers of all known sentences in a text of one spelling, in order."""
+    def ids(found: Column) -> Column:
+        names = F.regexp_extract_all(F.substring_index(found, ":", -1), F.lit(SPDX_NAME), F.lit(0))
+        tag = F.transform(F.filter(names, lambda n: ~n.isin("or", "and", "with")), lambda n: F.concat(F.lit("is-"), n))
+        known = F.when(found.startswith("spdx-"), tag)
+        for pattern, name in SENTENCES:
+            known = known.when(found.rlike(f"^(?:{pattern})$"), F.array(F.regexp_replace(found, f"^(?:{pattern})$", name)))
+        return known
 
-def sentence_id(sentence: Column) -> Column:
-    """Identifier of the known sentence in a sentence, or NULL."""
-    found = F.lit(None).cast("string")
-    for pattern, name in reversed(SENTENCES):
-        found = F.when(sentence.rlike(pattern), F.regexp_replace(sentence, f"^.*?(?:{pattern}).*$", name)).otherwise(found)
-    return found
+    any_known = "|".join(f"(?:{pattern})" for pattern in (SPDX, *(pattern for pattern, _ in SENTENCES)))
+    return F.flatten(F.transform(F.regexp_extract_all(plain, F.lit(any_known), F.lit(0)), ids))
 
 
 def _apply_rules(ids: Column) -> Column:
@@ -84,10 +92,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text; other columns are ignored.  licenses is sorted and
     without repeats, sentence_ids lists the known sentences in order, and unknown those
-    that no rule took.  All three are empty for a text without a licence, and for NULL.
+    that no rule took.  An exception that a tag adds to a licence is listed like one.  All three are empty for a text without a licence, and for NULL.
     """
-    hinted = F.when(F.col("text").rlike(HINT), sentences(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    known = F.filter(F.transform(F.filter(hinted, lambda s: s.rlike(HINT)), sentence_id), lambda i: i.isNotNull())
+    known = F.when(F.col("text").rlike(HINT), sentence_ids(one_spelling(F.col("text")))).otherwise(F.array().cast("array<string>"))
     found = docs.select("doc_id", known.alias("sentence_ids"))
     ruled = found.withColumn("r", F.when(F.size("sentence_ids") > 0, _apply_rules(F.col("sentence_ids"))))
     empty = F.array().cast("array<string>")

@@ -226,6 +226,19 @@ def test_licences(spark, odd_docs, no_docs):
     assert license_scan.scan_licenses(odd_docs).where("size(licenses) > 0").count() == 0 == license_scan.scan_licenses(no_docs).count()
 
 
+def licences_of(spark, texts):
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    return [r.licenses for r in rows]
+
+
+def test_every_licence_of_a_document_counts(spark):
+    texts = {"Released under the MIT License\nLicensed under the Apache License, Version 2.0": ["apache-2.0", "mit"],
+             "SPDX-License-Identifier: MIT OR Apache-2.0\nOr so": ["apache-2.0", "mit"],
+             "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */": ["apache-2.0", "mit"],
+             "# SPDX-License-Identifier: ISC AND (MIT OR GPL-2.0+ WITH Classpath-exception-2.0)": ["classpath-exception-2.0", "gpl-2.0+", "isc", "mit"]}
+    assert licences_of(spark, texts) == list(texts.values())
+
+
 def test_digests_tell_copies_edits_and_strangers(spark, odd_docs):
     rng = random.Random(9)
     a, b = prose(rng, 900), prose(rng, 900)
