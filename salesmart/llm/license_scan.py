@@ -14,27 +14,34 @@ from pyspark.sql import functions as F
 #: Texts without any of these words hold no known sentence.
 HINT = "(?i)licen[sc]|copyright|redistribut|permission|public domain|as is|ed under|rights reserved|endorse"
 
+VERSION = r"([0-9.]*[0-9])"
+UNDER = r"(?:licensed|released|distributed) under (?:the )?(?:terms of (?:the )?)?"
+GNU = (("gpl", "(?:general public license|gpl)"), ("lgpl", "(?:(?:lesser|library) general public license|lgpl)"), ("agpl", "(?:affero general public license|agpl)"))
+GNU_VERSION = rf"(?: \([a-z ]+\))?,?(?: as published by the free software foundation)?[,;:]?(?: either)? ?(?:version|v\.?) ?{VERSION}"
+CREATIVE_COMMONS = (("by-nc-sa", "-non-?commercial-share ?alike"), ("by-nc-nd", "-non-?commercial-no ?deriv(?:ative)?s"), ("by-nc", "-non-?commercial"),
+                    ("by-sa", "-share ?alike"), ("by-nd", "-no ?deriv(?:ative)?s"), ("by", ""))
+
 #: Known sentences in normal spelling, and their identifiers; $1 and $2 are parts of the sentence.
 #: An identifier that starts with "is-" names its licence by itself.
 SENTENCES = (
-    (r"licensed under (?:the )?apache license,? version ([0-9.]*[0-9])", "is-apache-$1"),
-    (r"licensed under (?:the )?(?:terms of the )?gnu (?:general public license|gpl),? (?:version|v) ?([0-9.]*[0-9])", "is-gpl-$1"),
-    (r"licensed under (?:the )?(?:terms of the )?gnu lesser general public license,? (?:version|v) ?([0-9.]*[0-9])", "is-lgpl-$1"),
-    (r"licensed under (?:the )?(?:terms of the )?gnu affero general public license,? (?:version|v) ?([0-9.]*[0-9])", "is-agpl-$1"),
-    (r"(?:licensed|released|distributed) under (?:the )?mit license", "is-mit"),
-    (r"(?:licensed|released|distributed) under (?:the )?(?:bsd ([23])-clause|([23])-clause bsd) license", "is-bsd-$1$2-clause"),
-    (r"(?:licensed|released) under (?:a |the )?cc[ -](by(?:-nc)?(?:-sa|-nd)?)[ -]([0-9.]*[0-9])", "is-cc-$1-$2"),
-    (r"mozilla public license,? (?:version|v\.?) ?([0-9.]*[0-9])", "is-mpl-$1"),
-    (r"released into the public domain|dedicated to the public domain", "is-public-domain"),
+    (rf"licensed under (?:the )?(?:terms of the )?apache license,? version {VERSION}", "is-apache-$1"),
+    *((rf"under (?:the )?(?:terms of (?:the )?)?gnu {words}{GNU_VERSION}", f"is-{name}-$1") for name, words in GNU),
+    *((rf"under (?:the )?terms of version {VERSION} of the gnu {words}", f"is-{name}-$1") for name, words in GNU),
+    (rf"{UNDER}mit license", "is-mit"),
+    (rf"{UNDER}(?:bsd[ -]([23])-clause|([23])-clause bsd) license", "is-bsd-$1$2-clause"),
+    (rf"(?:licensed|released) under (?:a |the )?cc[ -](by(?:-nc)?(?:-sa|-nd)?)[ -]{VERSION}", "is-cc-$1-$2"),
+    *((rf"under (?:a |the )?creative commons attribution{words} {VERSION}", f"is-cc-{name}-$1") for name, words in CREATIVE_COMMONS),
+    (rf"mozilla public license,? (?:version|v\.?) ?{VERSION}", "is-mpl-$1"),
+    (r"released into the public domain|dedicated (?:the work )?to the public domain", "is-public-domain"),
     (r"permission is hereby granted, free of charge, to any person obtaining a copy", "mit-grant"),
     (r"the above copyright notice and this permission notice shall be included in all copies", "mit-notice"),
-    (r"permission to use, copy, modify, and/?(?:or)? distribute this software for any purpose", "isc-grant"),
+    (r"permission to use, copy, modify, and(?: or)? distribute this software for any purpose", "isc-grant"),
     (r"the software is provided \"as is\"", "as-is"),
     (r"redistribution and use in source and binary forms, with or without modification, are permitted", "bsd-grant"),
     (r"redistributions of source code must retain the above copyright notice", "bsd-source"),
     (r"redistributions in binary form must reproduce the above copyright notice", "bsd-binary"),
     (r"neither the name of .{1,200}? may be used to endorse or promote products", "bsd-endorse"),
-    (r"this software is provided by the .{1,200}? \"as is\"", "bsd-as-is"),
+    (r"this software is provided by .{1,200}? \"as is\"", "bsd-as-is"),
     (r"all rights reserved", "all-rights-reserved"),
 )
 
@@ -60,7 +67,8 @@ def one_spelling(text: Column) -> Column:
     """A text in lower case, with plain quotes, single spaces, no comment marks, and license with an s."""
     tagged = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "$1.")  # a tag ends with its line
     plain = F.lower(F.regexp_replace(tagged, r"[\s*#/]+", " "))
-    return F.replace(F.translate(plain, "“”‘’", "\"\"''"), F.lit("licence"), F.lit("license"))
+    plain = F.regexp_replace(F.translate(plain, "“”‘’", "\"\"''"), "``|''", "\"")
+    return F.replace(plain, F.lit("licence"), F.lit("license"))
 
 
 def sentence_ids(plain: Column) -> Column:

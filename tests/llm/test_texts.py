@@ -239,6 +239,28 @@ def test_every_licence_of_a_document_counts(spark):
     assert licences_of(spark, texts) == list(texts.values())
 
 
+def test_standard_notices_name_their_licence(spark):
+    gnu = ("# This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+           "# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+           " * Redistributions of source code must retain the above copyright\n *    notice, this list of conditions and the following disclaimer.\n"
+           " * Redistributions in binary form must reproduce the above copyright\n *    notice, this list of conditions.\n{}"
+           "THIS SOFTWARE IS PROVIDED BY {} AND CONTRIBUTORS ``AS IS'' AND ANY EXPRESS")
+    texts = {gnu.format(";", "General Public License", ";", "2"): ["gpl-2"], gnu.format(":", "General Public License", ",", "3"): ["gpl-3"],
+             gnu.format(";", "Lesser General Public\n# License", ";", "2.1"): ["lgpl-2.1"], gnu.format(":", "Affero General Public License", ",", "3"): ["agpl-3"],
+             "modify it under the terms of version 2 of the\n * GNU General Public License as published by the Free Software Foundation.": ["gpl-2"],
+             "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+             "copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS": ["isc"],
+             "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file": ["apache-2.0"],
+             "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["mpl-2.0"],
+             "This work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 4.0 International License.": ["cc-by-nc-sa-4.0"],
+             "This is free and unencumbered software released into the public domain.": ["public-domain"],
+             "This project is licensed under the terms of the MIT license.": ["mit"],
+             bsd.format("", "THE REGENTS"): ["bsd-2-clause"],
+             bsd.format("Neither the name of Example Inc. nor the names of its\ncontributors may be used to endorse or promote products derived\n", "THE COPYRIGHT HOLDERS"): ["bsd-3-clause"]}
+    assert licences_of(spark, texts) == list(texts.values())
+
+
 def test_digests_tell_copies_edits_and_strangers(spark, odd_docs):
     rng = random.Random(9)
     a, b = prose(rng, 900), prose(rng, 900)
