@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GAP = r"[\s*#/]+"  # white space and comment marks, which count as one space
+
 #: Texts without any of these words hold no known sentence.
-HINT = "(?i)licen[sc]|copyright|redistribut|permission|public domain|as is|ed under|rights reserved|endorse"
+HINT = "(?i)licen[sc]|copyright|redistribut|permission|public domain|as is|ed under|rights reserved|endorse".replace(" ", GAP)
 
 VERSION = r"([0-9.]*[0-9])"
 UNDER = r"(?:licensed|released|distributed) under (?:the )?(?:terms of (?:the )?)?"
@@ -66,7 +68,7 @@ RULES = (
 def one_spelling(text: Column) -> Column:
     """A text in lower case, with plain quotes, single spaces, no comment marks, and license with an s."""
     tagged = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "$1.")  # a tag ends with its line
-    plain = F.lower(F.regexp_replace(tagged, r"[\s*#/]+", " "))
+    plain = F.lower(F.regexp_replace(tagged, GAP, " "))
     plain = F.regexp_replace(F.translate(plain, "“”‘’", "\"\"''"), "``|''", "\"")
     return F.replace(plain, F.lit("licence"), F.lit("license"))
 

@@ -261,6 +261,11 @@ def test_standard_notices_name_their_licence(spark):
     assert licences_of(spark, texts) == list(texts.values())
 
 
+def test_wrapped_licence_sentences_are_not_passed_over(spark):
+    texts = {"released into the public\ndomain": ["public-domain"], "# All rights\n# reserved": ["proprietary"]}
+    assert licences_of(spark, texts) == list(texts.values())
+
+
 def test_digests_tell_copies_edits_and_strangers(spark, odd_docs):
     rng = random.Random(9)
     a, b = prose(rng, 900), prose(rng, 900)
