@@ -176,6 +176,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.2
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = store(benchmark_passages(docs, benchmark, share).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with all their columns; doc_id may repeat or be NULL."""
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark, share)
+    leaks = store(found.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)

@@ -144,6 +144,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = MAX_BITS) -
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: the smallest doc_id of each group stays."""
-    copies = store(near_duplicates(docs, words, max_bits).where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without near-duplicates: one row of each group stays, of the smallest doc_id.
+
+    Rows are told apart by a key of their own, so repeated ids and NULL ones, which come last, are no exception.
+    """
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row").alias("doc_id"), "text")
+    copies = near_duplicates(keyed, words, max_bits).where("doc_id._row != component_id._row").select("doc_id._row")
+    return rows.join(store(copies, "copies"), "_row", "left_anti").select(docs.columns)

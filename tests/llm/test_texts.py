@@ -137,6 +137,17 @@ def test_benchmark_items_are_found_exact_and_edited(spark, odd_docs, no_docs):
     assert decontaminate.without_benchmark(odd_docs, benchmark.limit(0)).count() == len(ODD_TEXTS) + 1
 
 
+def test_repeated_and_missing_ids_do_not_save_copies_or_leaks(spark):
+    rng = random.Random(17)
+    a, b, c, item = (prose(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (None, c), (3, c)]
+    kept = golay.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
+    docs = spark.createDataFrame([(None, a), (None, f"{b} {item} {c}"), (4, item), (5, b)], "doc_id long, text string")
+    kept = decontaminate.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, a), (5, b)], key=str)
+
+
 def test_edit_distance_matches_the_table():
     rng = random.Random(3)
     for _ in range(200):
