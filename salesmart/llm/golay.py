@@ -101,7 +101,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     Where more share a key, comparing pairs would grow with the square of their number;
     there each fingerprint is listed under itself and its 64 one-bit neighbours instead.
     All that meet under one of these are within two bits of each other, and hang on the
-    smallest.  Both ways find every pair.
+    smallest.  Where only one bit may differ, they hang on the value they meet under, if
+    that is a fingerprint itself.  Both ways find every pair.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"three segments find fingerprints up to {MAX_BITS} bits apart, not {max_bits}")
@@ -117,10 +118,11 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     members = store(keys.join(shared, "key"), "golay-members")
     few = members.where(F.col("n") <= CROWDED).select("key", "fp")
     pairs = few.join(few.withColumnRenamed("fp", "other"), "key").where((F.col("fp") > F.col("other")) & apart(F.col("fp"), F.col("other")))
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)]) if max_bits == 2 \
+    flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)]) if max_bits \
         else F.array(F.lit(0).cast("long"))
     around = members.where(F.col("n") > CROWDED).select("fp").distinct().select("fp", F.explode(flips).alias("flip"))
-    met = around.groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("centre")).agg(F.min("fp").alias("a"), F.collect_list("fp").alias("all"))
+    hub = F.min("fp") if max_bits == 2 else F.min(F.when(F.col("flip") == 0, F.col("fp")))  # NULL where the centre is no fingerprint
+    met = around.groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("centre")).agg(hub.alias("a"), F.collect_list("fp").alias("all"))
     stars = met.where(F.size("all") > 1).select("a", F.explode("all").alias("b")).where("a != b")
     return pairs.select(F.col("other").alias("a"), F.col("fp").alias("b")).union(stars).distinct()
 

@@ -91,6 +91,13 @@ def test_crowded_and_plain_links_agree(spark, monkeypatch):
     assert parts[0] == parts[1]
 
 
+def test_crowded_links_of_one_bit_are_found(spark, monkeypatch):
+    monkeypatch.setattr(golay, "CROWDED", 1)
+    prints = [0, 1, 3, 12, 28, 1 << 40]
+    links = golay.fingerprint_links(spark.createDataFrame([(p,) for p in prints], "fp long"), 1).collect()
+    assert {tuple(sorted(r)) for r in links} == {(0, 1), (1, 3), (12, 28), (0, 1 << 40)}
+
+
 def test_tokens_round_trip(spark, odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
