@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontaminate, golay, language_crf, license_scan, mixing, quality, sanitize, token_store
+from salesmart.llm import bpe, decontaminate, golay, language_crf, license_scan, mixing, quality, sanitize, target_sampling, token_store
 from salesmart.session import new_work_dir
 from salesmart.sources.tables import read_table
 
@@ -64,3 +64,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return golay.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the rank of the twentieth drawn for it."""
+    drawn = target_sampling.draw_like(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of every document by byte-pair merges, and the text that they decode to, as digests."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, tables, "documents")
+    ids = docs.select("doc_id", bpe.encode_column(spark, docs["text"], file).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode_column(spark, F.col("ids"), file), 256).alias("decoded_sha256"))
