@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from array import array
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -24,49 +24,52 @@ from tokenizers import Tokenizer
 from salesmart.llm.token_store import BYTE_LETTERS, WIDE_GAP
 from salesmart.session import ship_package
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 CACHED_LENGTH = 200  # letters; longer words are merged anew each time
 #: A space where a text can be cut without changing how either side is split into words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level tokenizers split texts into words, for texts of the code points before LATIN_END; others are left to the tokenizer.
+LATIN_END, LETTERS, DIGITS, SPACES = "\u0250", "A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_WORDS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 LETTER_BYTES = {chr(BYTE_LETTERS.get(b, b)): bytes([b]) for b in range(256)}
 
 
-def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
     """Merge neighbours in order of rank, the leftmost first, until no pair can merge.
 
-    ``merges`` maps a pair of symbols to the rank of its merge and the merged symbol.
+    ``ranks`` maps a pair of symbols to the rank of its merge, ``merged`` a rank to the new symbol.
     """
-    n = len(symbols)
-    symbols, before, after = [*symbols, -1], list(range(-1, n)), [*range(1, n + 1), n]
-    queue = [(*merges[pair], k, *pair) for k, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+    n, rank_of = len(symbols), ranks.get
+    queue = [rank << 32 | k for k, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
     heapq.heapify(queue)
+    symbols, before, after = [*symbols, -1], list(range(-1, n)), list(range(1, n + 2))
     while queue:
-        _, merged, k, left, right = heapq.heappop(queue)
+        first = heapq.heappop(queue)
+        rank, k = first >> 32, first & 0xFFFFFFFF
         other = after[k]
-        if symbols[k] != left or symbols[other] != right:
+        if rank_of((symbols[k], symbols[other])) != rank:
             continue  # one of the two has merged since
-        symbols[k], symbols[other] = merged, -1
-        after[k] = after[other]
-        before[after[k]] = k
-        for at in (before[k], k):
-            if at >= 0 and (pair := (symbols[at], symbols[after[at]])) in merges:
-                heapq.heappush(queue, (*merges[pair], at, *pair))
+        symbols[k], symbols[other] = new, _ = merged[rank], -1
+        after[k] = right = after[other]
+        before[right] = k
+        if (rank := rank_of((new, symbols[right]))) is not None:
+            heapq.heappush(queue, rank << 32 | k)
+        if k and (rank := rank_of((symbols[left := before[k]], new))) is not None:
+            heapq.heappush(queue, rank << 32 | left)
     return [s for s in symbols if s >= 0]
 
 
-class _Words(dict):
-    """Ids of words that follow ``before`` (a space or nothing), as bytes, merged when first met."""
+class _Kept(dict):
+    """Answers of a function of a text, kept for texts that are not long."""
 
-    def __init__(self, coder: Coder, before: str):
-        self.coder, self.before = coder, before
+    def __init__(self, find: Callable[[str], bytes]):
+        self.find = find
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I")
-        for letters, _ in self.coder.split(self.before + word):
-            ids.extend(merge_symbols([self.coder.ids[c] for c in letters], self.coder.merges))
-        if len(word) <= CACHED_LENGTH:
-            self[word] = ids.tobytes()
-        return ids.tobytes()
+    def __missing__(self, text: str) -> bytes:
+        found = self.find(text)
+        if len(text) <= CACHED_LENGTH:
+            self[text] = found
+        return found
 
 
 class Coder:
@@ -81,16 +84,26 @@ class Coder:
             raise ValueError("only plain byte-level BPE tokenizers are supported")
         self.ids = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.split = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
+        pairs = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
+        self.ranks, self.merged = {p[:2]: rank for rank, p in enumerate(pairs)}, [p[2] for p in pairs]
+        self.letters = [self.ids[chr(BYTE_LETTERS.get(b, b))] for b in range(256)]
+        self.pre_tokenize = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
         self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         self.strings = {i: b"".join(map(LETTER_BYTES.__getitem__, s)) for s, i in self.ids.items()} | {t["id"]: t["content"].encode() for t in added}
-        self.first, self.spaced = _Words(self, ""), _Words(self, " ")
+        self.words = _Kept(lambda word: np.array(merge_symbols([self.letters[b] for b in word.encode()], self.ranks, self.merged), "<u4").tobytes())
+        self.first = _Kept(lambda part: b"".join(map(self.words.__getitem__, self.split(part))))
+        self.spaced = _Kept(lambda part: b"".join(map(self.words.__getitem__, self.split(" " + part))))
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, each with the space before it."""
+        if max(text) < LATIN_END:
+            return LATIN_WORDS.findall(text)
+        return [text[a:b] for _, (a, b) in self.pre_tokenize(text)]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers; the strings of added tokens become those tokens."""
-        for words in (self.first, self.spaced):
+        for words in (self.words, self.first, self.spaced):
             if len(words) > CACHED_WORDS:
                 words.clear()
         out = []

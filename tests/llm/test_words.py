@@ -48,9 +48,16 @@ def test_merged_ids_equal_the_tokenizers_and_decode_to_the_text(spark, odd_docs,
 
 
 def test_merges_go_by_rank_then_from_the_left():
-    merges = {(1, 2): (1, 9), (2, 3): (0, 8), (8, 3): (2, 7)}
-    assert bpe.merge_symbols([1, 2, 3, 3, 1, 2], merges) == [1, 7, 9]
-    assert bpe.merge_symbols([1, 1, 1], {(1, 1): (0, 5)}) == [5, 1] and bpe.merge_symbols([], merges) == []
+    ranks, merged = {(2, 3): 0, (1, 2): 1, (8, 3): 2}, [8, 9, 7]
+    assert bpe.merge_symbols([1, 2, 3, 3, 1, 2], ranks, merged) == [1, 7, 9]
+    assert bpe.merge_symbols([1, 1, 1], {(1, 1): 0}, [5]) == [5, 1] and bpe.merge_symbols([], ranks, merged) == []
+
+
+def test_latin_texts_are_split_as_the_tokenizer_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        coder = bpe.Coder(f.read())
+    texts = [f"a{c}1{c}!{c}. {c}{c} x{c}\n {c}'s '{c}" for c in map(chr, range(ord(bpe.LATIN_END)))]
+    assert [bpe.LATIN_WORDS.findall(t) for t in texts] == [[t[a:b] for _, (a, b) in coder.pre_tokenize(t)] for t in texts]
 
 
 def one_edit(a, b):
