@@ -50,7 +50,7 @@ def clean_stage(stage: DataFrame) -> DataFrame:
 
 
 def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None, with_keys: bool = False,
-                     divisions: DataFrame | None = None, countries: DataFrame | None = None) -> DataFrame:
+                     divisions: DataFrame | None = None, countries: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """The typed sales fact of a stage; every stage row gives one fact row.
 
     ``counterparties`` is the counterparty dimension (id, source_id, name); when it
@@ -58,7 +58,8 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
     dimension for a large stage: its size is then known when the join is planned, so
     a small one is broadcast and the wide stage rows never shuffle.  The name comes
     from the dimension, and the direction is derived from name and country.  With
-    ``with_keys`` the three surrogate ids are added for storage.
+    ``with_keys`` the three surrogate ids are added for storage; ``carry`` names stage
+    columns to keep beside the fact's own.
     """
     if counterparties is None:
         counterparties = counterparty_members(stage)
@@ -72,7 +73,7 @@ def build_sales_fact(stage: DataFrame, counterparties: DataFrame | None = None,
         "direction", sales_direction("counterparty", "country", "country_code")
     )
     if not with_keys:
-        return fact.select(*FACT_COLUMNS)
+        return fact.select(*FACT_COLUMNS, *carry)
     keyed = fact
     if divisions is not None:
         keyed = keyed.join(divisions.select(F.col("name").alias("division"), F.col("id").alias("division_key")),
@@ -177,9 +178,22 @@ def in_month_range(col: str, lo: str, hi: str) -> F.Column:
     return F.col(col).between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
 
 
+def denormalize_star(fact: DataFrame, counterparties: DataFrame, divisions: DataFrame, countries: DataFrame) -> DataFrame:
+    """A stored fact with the names that its dimension ids stand for, and the market direction that follows from them.
+
+    A firm or country that got another name in its dimension shows it in all its rows,
+    without any row being rewritten.  A missing id leaves its names NULL; no row is lost or
+    repeated, as an id belongs to one member.
+    """
+    named = fact.join(counterparties.select(F.col("id").alias("counterparty_key"), F.col("name").alias("counterparty")), "counterparty_key", "left")
+    named = named.join(divisions.select(F.col("id").alias("division_key"), F.col("name").alias("division")), "division_key", "left")
+    named = named.join(countries.select(F.col("id").alias("country_key"), F.col("name").alias("country"), F.col("code").alias("country_code")), "country_key", "left")
+    return named.withColumn("direction", sales_direction("counterparty", "country", "country_code"))
+
+
 def stage_country_pairs(stage: DataFrame) -> DataFrame:
-    """Distinct (counterparty, country) texts of the stage with a country."""
-    return stage.where(F.col("country").isNotNull()).select("counterparty", "country").distinct()
+    """Distinct (counterparty, country) texts of the stage; a missing country is one of its own."""
+    return stage.where(F.col("counterparty").isNotNull()).select("counterparty", "country").distinct()
 
 
 def _id_as(dimension: DataFrame, key: str) -> list[F.Column]:
@@ -193,13 +207,13 @@ def resolve_legacy(legacy_fact: DataFrame, counterparties: DataFrame, pairs: Dat
 
     Each step is a left join that keeps every match, so an ambiguous name multiplies
     rows: counterparty members with that exact name, then the distinct
-    (counterparty, country) pairs of the current stage (``stage_country_pairs``),
-    then country members with that name.  All three right sides are small (dimension-sized) and are
+    (counterparty, country) pairs of the current stage (``stage_country_pairs``, where a
+    missing country counts like any other), then country members with that name.  All three right sides are small (dimension-sized) and are
     broadcast by adaptive execution from their measured size.
     """
     members = counterparties.select(F.col("name").alias("_member_name"), *_id_as(counterparties, "counterparty_key")).where(F.col("_member_name").isNotNull())
     step1 = legacy_fact.join(members, legacy_fact["counterparty"] == members["_member_name"], "left")
-    pairs = pairs.where(F.col("country").isNotNull()).select(F.col("counterparty").alias("_stage_cp"), "country")
+    pairs = pairs.select(F.col("counterparty").alias("_stage_cp"), "country")
     step2 = step1.join(pairs, step1["counterparty"] == pairs["_stage_cp"], "left")
     codes = countries.where(F.col("name").isNotNull()).select(F.col("name").alias("_country_name"),
                                                               F.col("code").alias("country_code"), *_id_as(countries, "country_key"))

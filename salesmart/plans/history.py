@@ -22,6 +22,7 @@ from salesmart.plans.facts import build_sales_fact, clean_stage
 from salesmart.plans.stage import stage_before
 from salesmart.schemas import FACT_COLUMNS
 from salesmart.rules import RESTATE_BACK_MONTHS
+from salesmart.session import store
 
 CATCH_UP_COLUMNS = ["period", "counterparty_source_id", "counterparty", "drawing", "variant", "division",
                     "direction", "contract_month", "ship_month", "shipped_qty", "revenue"]
@@ -98,32 +99,71 @@ def catch_up_fact(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONT
     return fact.select(*CATCH_UP_COLUMNS)
 
 
-def replay_dim_counterparty(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONTHS) -> DataFrame:
-    """The counterparty dimension after insert-only daily loads from ``start`` to ``end``.
+def visible_runs(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONTHS) -> DataFrame:
+    """The days ``lo`` to ``hi`` on which runs from ``start`` to ``end`` see each extract batch: one row per batch.
 
-    Run D sees, for load months from D's month minus ``back`` to D's month, the
-    batch current at the end of D.  A member's first run is the earliest run that
-    sees its id; its name follows the naming rule over that run's visible rows and
-    is never changed afterwards.
+    Run D sees, for load months from D's month minus ``back`` to D's month, the batch
+    current at the end of D.
     """
     start_d, end_d = _date(start), _date(end)
-    iv = batch_intervals(extracts)
     lo = F.greatest(F.to_date("extracted_at"), F.col("load_date"), start_d)
     hi = F.least(
         F.coalesce(F.date_sub(F.to_date("next_extracted_at"), 1), end_d),
         F.last_day(F.add_months("load_date", back)),
         end_d,
     )
-    runs = iv.select("load_date", "extracted_at", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
-    usable = F.col("counterparty_id").isNotNull() & (F.trim(F.col("counterparty_id")) != "")
-    per_batch = extracts.where(usable).groupBy("load_date", "extracted_at", "counterparty_id").agg(
-        F.min("counterparty").alias("name"))
-    # runs has one row per extract batch
-    seen = per_batch.join(F.broadcast(runs), ["load_date", "extracted_at"])
+    return batch_intervals(extracts).select("load_date", "extracted_at", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
+
+
+def _inserted_members(per_batch: DataFrame, runs: DataFrame) -> DataFrame:
+    """Counterparties (source_id, name, first_run) inserted by the first run that saw their id, named by what that run saw."""
+    seen = per_batch.join(F.broadcast(runs), ["load_date", "extracted_at"])  # one row per extract batch
     first = seen.groupBy("counterparty_id").agg(F.min("lo").alias("first_run"))
     at_first = seen.join(first, "counterparty_id").where(
         (F.col("lo") <= F.col("first_run")) & (F.col("first_run") <= F.col("hi")) & F.col("name").isNotNull())
     named = at_first.groupBy("counterparty_id").agg(F.max_by("name", "load_date").alias("name"))
-    members = first.join(named, "counterparty_id", "left").select(
-        F.col("counterparty_id").alias("source_id"), "name", "first_run")
+    return first.join(named, "counterparty_id", "left").select(F.col("counterparty_id").alias("source_id"), "name", "first_run")
+
+
+def _usable(extracts: DataFrame) -> DataFrame:
+    return extracts.where(F.col("counterparty_id").isNotNull() & (F.trim(F.col("counterparty_id")) != ""))
+
+
+def replay_dim_counterparty(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONTHS) -> DataFrame:
+    """The counterparty dimension after insert-only daily loads from ``start`` to ``end``.
+
+    A member's first run is the earliest run that sees its id; its name follows the naming
+    rule over that run's visible rows and is never changed afterwards.
+    """
+    per_batch = _usable(extracts).groupBy("load_date", "extracted_at", "counterparty_id").agg(F.min("counterparty").alias("name"))
+    members = _inserted_members(per_batch, visible_runs(extracts, start, end, back))
     return assign_surrogate_keys(members, ["first_run", "source_id"]).select("source_id", "name", "first_run", "id")
+
+
+def dimension_history(extracts: DataFrame, start, end, back: int = RESTATE_BACK_MONTHS) -> DataFrame:
+    """Members of all three dimensions after the daily loads, with the run that inserted them and names seen later.
+
+    A later name is one that some run saw for a counterparty's id but the run that inserted
+    it did not; it has a row of its own, so that stored names that went out of date are
+    found.  Divisions and countries are known by their text alone, so another text is
+    another member.
+    """
+    runs = visible_runs(extracts, start, end, back)
+    seen = store(_usable(extracts).groupBy("load_date", "extracted_at", "counterparty_id", F.col("counterparty").alias("name")).agg(F.lit(1).alias("_")), "names-seen")
+    members = _inserted_members(seen.groupBy("load_date", "extracted_at", "counterparty_id").agg(F.min("name").alias("name")), runs)
+    days = seen.where("name is not null").join(F.broadcast(runs), ["load_date", "extracted_at"])
+    names = days.groupBy(F.col("counterparty_id").alias("source_id"), F.col("name").alias("later_name")).agg(F.min("lo").alias("later_run"))
+    # the inserting run is the first that saw the id: a name that it saw was first seen then
+    later = members.select("source_id", "first_run").join(names, "source_id").where("later_run > first_run").drop("first_run")
+    counterparties = members.join(later, "source_id", "left").select(
+        F.lit("counterparty").alias("dimension"), F.col("source_id").alias("code"), "name", "first_run", "later_name", "later_run")
+
+    def by_text(dimension: str, rows: DataFrame, code, name: str) -> DataFrame:
+        pairs = rows.groupBy("load_date", "extracted_at", code.alias("code"), F.col(name).alias("name")).agg(F.lit(1).alias("_"))
+        firsts = pairs.join(F.broadcast(runs), ["load_date", "extracted_at"]).groupBy("code", "name").agg(F.min("lo").alias("first_run"))
+        return firsts.select(F.lit(dimension).alias("dimension"), "code", "name", "first_run",
+                             F.lit(None).cast("string").alias("later_name"), F.lit(None).cast("date").alias("later_run"))
+
+    divisions = by_text("division", extracts.where("division != ''"), F.lit(None).cast("string"), "division")
+    countries = by_text("country", extracts.where("country is not null or country_code is not null"), F.col("country_code"), "country")
+    return counterparties.unionByName(divisions).unionByName(countries)

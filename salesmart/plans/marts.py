@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,3 +149,21 @@ def classified_mart(sales: DataFrame, matches: DataFrame, classes: DataFrame) ->
 def sales_directions(fact: DataFrame) -> DataFrame:
     """The direction of each distinct (counterparty, country, code) of the fact."""
     return fact.select("counterparty", "country", "country_code", "direction").distinct()
+
+
+def restated_figures(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Figures of sales mart ``before`` that ``after`` shows differently, with both values.
+
+    Only months that ``before`` shows count.  Keys compare exactly, NULL equal to NULL; a
+    mart without a key has NULL figures for it.  Both marts are regrouped together, so no
+    join on nullable keys is needed.
+    """
+    figures = ["units", "units_py", "units_ytd", "units_pytd"]
+    months = before.select("month").distinct()  # one row per calendar month
+    sides = [mart.select("month", *SALES_KEY, *[(F.col(f) if side == shown else F.lit(None).cast("bigint")).alias(f"{f}_{side}")
+                                                for f in figures for side in ("before", "after")])
+             for shown, mart in (("before", before), ("after", after.join(F.broadcast(months), "month", "left_semi")))]
+    names = [f"{f}_{side}" for f in figures for side in ("before", "after")]
+    both = sides[0].unionByName(sides[1]).groupBy("month", *SALES_KEY).agg(*[F.max(n).alias(n) for n in names])
+    differs = reduce(lambda a, b: a | b, [~F.col(f"{f}_before").eqNullSafe(F.col(f"{f}_after")) for f in figures])
+    return both.where(differs)

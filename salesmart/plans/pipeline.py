@@ -17,7 +17,7 @@ from salesmart import rules
 from salesmart.functions.periods import next_month, ntz
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
-from salesmart.schemas import CONTRACTING_COLUMNS
+from salesmart.schemas import CONTRACTING_COLUMNS, SALES_KEY
 from salesmart.session import path_exists, store
 from salesmart.sinks import warehouse as wh
 from salesmart.sources import api
@@ -35,24 +35,40 @@ def window_months(run_date: date, back: int = rules.RESTATE_BACK_MONTHS) -> tupl
     return date(y, m, 1), hi
 
 
-def stage_run(spark: SparkSession, extracts: DataFrame, ns: str, run_date: date) -> None:
-    """Land the run's six request months: each month's newest extract up to the end of the run day."""
+def stage_run(spark: SparkSession, extracts: DataFrame, ns: str, run_date: date, clear: bool = False) -> None:
+    """Land the run's six request months: each month's newest extract up to the end of the run day.
+
+    A month without an extract keeps its stored rows, unless ``clear`` is set.
+    """
     lo, hi = window_months(run_date)
     cutoff = datetime.combine(run_date + timedelta(days=1), datetime.min.time())
     fetched = stage.stage_before(extracts.where(F.col("load_date").between(F.lit(lo), F.lit(hi))), cutoff)
-    # a month without an extract keeps its stored rows
-    wh.replace_month(fetched, f"{ns}.stage_sales", sort=["ship_month"])
+    if clear:
+        wh.replace_month_range(fetched, f"{ns}.stage_sales", lo, hi, sort=["ship_month"])
+    else:
+        wh.replace_month(fetched, f"{ns}.stage_sales", sort=["ship_month"])
 
 
-def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime) -> None:
-    """Append new members seen in the run's stage months to the three dimensions."""
-    st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date)
+def add_members(spark: SparkSession, ns: str, st: DataFrame, now: datetime) -> None:
+    """Append the members that stage rows bring new to the three dimensions."""
     for name, loader in (("dim_counterparty", dimensions.load_dim_counterparty),
                          ("dim_division", dimensions.load_dim_division),
                          ("dim_country", dimensions.load_dim_country)):
         table = f"{ns}.{name}"
-        new = loader(st, spark.table(table), now)
-        wh.append_rows(new, table)
+        wh.append_rows(store(loader(st, spark.table(table), now), name), table)
+
+
+def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime) -> None:
+    """Append new members seen in the run's stage months to the three dimensions."""
+    add_members(spark, ns, scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date), now)
+
+
+def star_rows(spark: SparkSession, ns: str, st: DataFrame) -> DataFrame:
+    """Fact rows of stage rows, with the ids of their stored dimension members."""
+    return facts.build_sales_fact(
+        st, spark.table(f"{ns}.dim_counterparty"), with_keys=True,
+        divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
+    ).withColumn("source", F.lit("current"))
 
 
 def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
@@ -67,39 +83,82 @@ def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
     if lo > hi:
         return
     st = scan_month_window(spark.table(f"{ns}.stage_sales"), "load_date", run_date).where(F.col("load_date") >= F.lit(lo))
-    fact = facts.build_sales_fact(
-        st, spark.table(f"{ns}.dim_counterparty"), with_keys=True,
-        divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
-    ).withColumn("source", F.lit("current"))
-    wh.replace_month_range(fact, f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
+    wh.replace_month_range(star_rows(spark, ns, st), f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
     # cells that cleaned to NULL are kept for review instead of silently disappearing
     wh.replace_month_range(facts.quarantine_cells(st), f"{ns}.fact_quarantine", lo, hi)
 
 
+def legacy_rows(spark: SparkSession, ns: str, legacy_fact: DataFrame, counterparties: DataFrame | None = None) -> DataFrame:
+    """Fact rows of legacy sales, with the ids of the members that their names resolve to."""
+    if counterparties is None:
+        counterparties = spark.table(f"{ns}.dim_counterparty")
+    pairs = store(facts.stage_country_pairs(spark.table(f"{ns}.stage_sales")), "country-pairs")
+    return facts.resolve_legacy(legacy_fact, counterparties, pairs, spark.table(f"{ns}.dim_country")).withColumn("source", F.lit("legacy"))
+
+
 def backfill_history(spark: SparkSession, legacy: DataFrame, ns: str) -> DataFrame:
     """Replace 2015-01..2022-07 of the fact with resolved legacy rows (once, before or between daily runs).
 
     Rows of other months, or without a month, are rejected: they are returned, not stored.
     """
     lo, hi = date.fromisoformat(rules.LEGACY_FIRST_MONTH), date.fromisoformat(rules.LEGACY_LAST_MONTH)
-    st = spark.table(f"{ns}.stage_sales")
     legacy_fact = facts.backfill_legacy_fact(legacy)
     known = F.coalesce(F.col("period").between(F.lit(lo), F.lit(hi)), F.lit(False))
-    resolved = facts.resolve_legacy(legacy_fact.where(known), spark.table(f"{ns}.dim_counterparty"), facts.stage_country_pairs(st),
-                                    spark.table(f"{ns}.dim_country")).withColumn("source", F.lit("legacy"))
-    wh.replace_month_range(resolved, f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
+    wh.replace_month_range(legacy_rows(spark, ns, legacy_fact.where(known)), f"{ns}.fact_sales", lo, hi, sort=["ship_month"])
     return legacy_fact.where(~known)
 
 
+def fill_history(spark: SparkSession, extracts: DataFrame, legacy: DataFrame, ns: str, now: datetime, until: date = date.max) -> DataFrame:
+    """Store the whole history: the current stage, all its dimension members, and both feeds as fact rows with ids.
+
+    Months after ``until`` stay out of the fact.
+
+    Filling again finds no new members and writes the same rows.  After later extracts
+    brought new firms or countries, it resolves legacy rows that had no match before.
+    Returns the legacy rows it rejects.
+    """
+    wh.replace_month(stage.stage_latest_extracts(extracts), f"{ns}.stage_sales", sort=["ship_month"])
+    st = spark.table(f"{ns}.stage_sales")
+    add_members(spark, ns, st, now)
+    wh.replace_month(star_rows(spark, ns, st.where(F.col("load_date").between(F.lit(rules.CURRENT_FIRST_MONTH).cast("date"), F.lit(until)))),
+                     f"{ns}.fact_sales", sort=["ship_month"])
+    return backfill_history(spark, legacy, ns)
+
+
+def stored_history(spark: SparkSession, ns: str) -> DataFrame:
+    """Per feed and month of the stored fact: rows, units, and rows with each dimension id."""
+    return spark.table(f"{ns}.fact_sales").groupBy("source", "period").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("shipped_qty").alias("units"),
+        *[F.count(f"{d}_key").alias(f"with_{d}") for d in ("counterparty", "country", "division")])
+
+
+def load_star_history(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root: str, now: datetime) -> DataFrame:
+    """Create a warehouse with the whole sales history, publish its marts and log their fixed-year check.
+
+    Returns what is stored per feed and month.
+    """
+    wh.create_layer_tables(spark, ns, root)
+    rejected = fill_history(spark, tables["extracts"], tables["legacy"], ns, now)
+    wh.save_table(rejected, f"{ns}.rejected_legacy", f"{root}/rejected_legacy", "Legacy rows outside the months of the legacy history")
+    publish_marts(spark, ns, root, tables["catalogue"], tables["classifier"])
+    wh.append_rows(checks.check_fixed_total(published_marts(spark, ns), now), f"{ns}.audit_checks")
+    return stored_history(spark, ns)
+
+
 def last_legacy_month(spark: SparkSession, ns: str) -> date | None:
     """Newest stored month that belongs to the legacy history."""
     return spark.table(f"{ns}.fact_sales").where("source = 'legacy'").agg(F.max("period")).first()[0]
 
 
-def history_fact(spark: SparkSession, ns: str) -> DataFrame:
-    """The stored fact as the marts read it: legacy months up to the cut-over, current after."""
+def history_fact(spark: SparkSession, ns: str, counterparties: DataFrame | None = None) -> DataFrame:
+    """The stored fact as the marts read it: legacy months up to the cut-over, current after, names through ids.
+
+    ``counterparties`` (id, name) takes the place of the stored dimension's names.
+    """
     f = spark.table(f"{ns}.fact_sales")
-    return f.where((F.col("source") == "legacy") | (F.col("period") >= F.lit(rules.CURRENT_FIRST_MONTH).cast("date")))
+    f = f.where((F.col("source") == "legacy") | (F.col("period") >= F.lit(rules.CURRENT_FIRST_MONTH).cast("date")))
+    return facts.denormalize_star(f, spark.table(f"{ns}.dim_counterparty") if counterparties is None else counterparties,
+                                  spark.table(f"{ns}.dim_division"), spark.table(f"{ns}.dim_country"))
 
 
 def publish_marts(spark: SparkSession, ns: str, root: str, catalogue: DataFrame, classifier: DataFrame) -> None:
@@ -118,6 +177,10 @@ def publish_marts(spark: SparkSession, ns: str, root: str, catalogue: DataFrame,
                     "Sales mart rows enriched with product classification")
 
 
+def published_marts(spark: SparkSession, ns: str) -> dict[str, DataFrame]:
+    return {"sales_mart": spark.table(f"{ns}.mart_sales"), "classified_mart": spark.table(f"{ns}.mart_classified")}
+
+
 def write_contracting(spark: SparkSession, ns: str, plans: DataFrame, run_date: date, close_month: bool = False) -> DataFrame:
     """Write partition M of the contracting mart; what a NULL direction would carry is returned, not written."""
     fact = history_fact(spark, ns)
@@ -148,7 +211,7 @@ def audit(spark: SparkSession, ns: str, extracts: DataFrame, run_date: date, now
     The source totals are those of the extracts the run could fetch (taken before
     the end of the run day), the same data the marts were built from.
     """
-    m = {"sales_mart": spark.table(f"{ns}.mart_sales"), "classified_mart": spark.table(f"{ns}.mart_classified")}
+    m = published_marts(spark, ns)
     fetched = extracts.where(F.col("extracted_at") < ntz(run_date + timedelta(days=1)))
     rows = checks.check_source_total(m, stage.stage_control_totals(fetched), run_date).unionByName(
         checks.check_fixed_total(m, now))
@@ -160,13 +223,15 @@ def daily_run(spark: SparkSession, tables: dict[str, DataFrame], ns: str, root:
               now: datetime) -> DataFrame:
     """Run one scheduled day; returns the audit rows it logged.
 
-    ``tables`` may hold the legacy workbook rows; a warehouse without history is then filled with them first.
+    ``tables`` may hold the legacy workbook rows; a warehouse without history is then filled with
+    the whole of it first, since legacy names resolve against all firms and countries of the stage.
     """
     wh.create_layer_tables(spark, ns, root)
-    stage_run(spark, tables["extracts"], ns, run_date)
+    first = "legacy" in tables and last_legacy_month(spark, ns) is None
+    if first:
+        fill_history(spark, tables["extracts"], tables["legacy"], ns, now, until=run_date)
+    stage_run(spark, tables["extracts"], ns, run_date, clear=first)  # a run for a past day sees no later extracts
     load_dimensions(spark, ns, run_date, now)
-    if "legacy" in tables and last_legacy_month(spark, ns) is None:
-        backfill_history(spark, tables["legacy"], ns)
     restate_fact(spark, ns, run_date)
     publish_marts(spark, ns, root, tables["catalogue"], tables["classifier"])
     write_contracting(spark, ns, tables["plans"], run_date)
@@ -183,31 +248,78 @@ def land_responses(spark: SparkSession, responses: DataFrame, ns: str) -> None:
     wh.append_rows(api.rejected_requests(responses), f"{ns}.rejected_requests")
 
 
-def publish_fetched_months(spark: SparkSession, responses: DataFrame, legacy: DataFrame, ns: str, now: datetime) -> DataFrame:
-    """Carry fetched months from raw pages through the stored stage and fact; returns their sales mart rows.
+def _legacy_lookups(st: DataFrame, members: DataFrame) -> DataFrame:
+    """All that decides how legacy rows of a counterparty name resolve: its members, countries and their codes."""
+    seen = st.select("counterparty", "country", "country_code").distinct()
+    codes = seen.where("country is not null").select("country", "country_code").distinct()
+    countries = facts.stage_country_pairs(seen).join(codes, "country", "left")
+    text = lambda c: F.coalesce(c, F.lit("\0"))  # a missing value is a value of its own
+    return members.where("name is not null").select(F.col("name").alias("counterparty"), F.lit("member").alias("what"), F.col("source_id").alias("value")).unionByName(
+        countries.select("counterparty", F.lit("country").alias("what"), F.concat(text("country"), F.lit("\1"), text("country_code")).alias("value")))
+
 
-    A month is published when all its pages have a usable response and it has records;
-    they replace the stored month.  Other months stay as stored and are logged with the
-    pages they lack.  A new month can bring a firm's new name, which counts for all its
-    months, so the whole fact is restated.  Each published month's units are logged
-    against those of its records.
+def land_fetched_months(spark: SparkSession, responses: DataFrame, ns: str, now: datetime) -> list[date]:
+    """Replace the stored stage months whose pages were all fetched; returns these months.
+
+    A month is complete when all its pages have a usable response and it has records.  Each
+    record is stored with the request and page that delivered it.  Other months stay as
+    stored and are logged with the pages they lack.
     """
     pages = store(api.newest_pages(responses), "pages")
     months = store(api.fetched_months(pages), "fetched-months")
     complete = months.where("complete").select("period_start")
     wh.append_rows(months.where("not complete").withColumn("ts", ntz(now)), f"{ns}.held_months")
-    records = api.parse_pages(pages.join(complete, "period_start", "left_semi"))
+    records = api.parse_pages(pages.join(complete, "period_start", "left_semi")).join(pages.select("request_id", "page"), "request_id")
     wh.replace_month(records, f"{ns}.stage_sales", sort=["ship_month"])
+    return [r[0] for r in complete.collect()]  # at most one per calendar month
+
+
+def trace_units(spark: SparkSession, ns: str, months: list[date]) -> DataFrame:
+    """Per sales mart key of the given fetched months, the requests that delivered its records, with their units.
+
+    Every stored record of these months counts in one row; months that the legacy history covers have none.
+    """
+    st = spark.table(f"{ns}.stage_sales")
+    names = store(dimensions.counterparty_members(st), "members")
+    fetched = st.where(F.col("load_date").isin(months) & (F.col("load_date") >= F.lit(rules.CURRENT_FIRST_MONTH).cast("date")))
+    fact = facts.build_sales_fact(fetched, names, carry=("request_id", "page", "extracted_at"))
+    return fact.groupBy(F.col("period").alias("month"), *SALES_KEY, "request_id", "page", F.col("extracted_at").alias("requested_at")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("shipped_qty").alias("units"))
+
+
+def publish_fetched_months(spark: SparkSession, responses: DataFrame, legacy: DataFrame, ns: str, now: datetime) -> DataFrame:
+    """Carry fetched months from raw pages through the stored stage and fact; returns their sales mart rows.
+
+    Months are published as ``land_fetched_months`` lands them.  Only these are written to
+    the fact, and the legacy months in which a counterparty resolves differently now.  A
+    firm's new name reaches all its months through its id.  Each published month's units
+    are logged against those of its records.
+    """
+    st = spark.table(f"{ns}.stage_sales")
+    before = store(_legacy_lookups(st, dimensions.counterparty_members(st)), "lookups")
+    published = land_fetched_months(spark, responses, ns, now)
 
     st = spark.table(f"{ns}.stage_sales")
-    members = store(dimensions.counterparty_members(st), "members")
-    countries = st.where("country is not null").select(F.col("country").alias("name"), F.col("country_code").alias("code")).distinct()
-    fact = facts.combined_fact(facts.build_sales_fact(st, members), facts.backfill_legacy_fact(legacy), members,
-                               facts.stage_country_pairs(st), countries)
-    wh.replace_month(fact, f"{ns}.fact_sales", sort=["ship_month"])
-    mart = store(marts.sales_mart(spark.table(f"{ns}.fact_sales")).join(
-        complete.withColumnRenamed("period_start", "month"), "month", "left_semi"), "published")
-    source = facts.clean_stage(st).groupBy(F.col("period").alias("month")).agg(F.coalesce(F.sum("shipped_qty"), F.lit(0)).alias("source"))
+    fetched = st.where(F.col("load_date").isin(published))
+    add_members(spark, ns, fetched, now)
+    names = store(dimensions.counterparty_members(st), "members")
+    current = store(spark.table(f"{ns}.dim_counterparty").select("id", "source_id").join(names, "source_id", "left"), "current-names")
+    wh.replace_month(star_rows(spark, ns, fetched.where(F.col("load_date") >= F.lit(rules.CURRENT_FIRST_MONTH).cast("date"))),
+                     f"{ns}.fact_sales", sort=["ship_month"])
+
+    lookups = before.unionByName(_legacy_lookups(st, names))
+    changed = lookups.groupBy(*lookups.columns).count().where("count = 1").select("counterparty").distinct()
+    legacy_fact = facts.backfill_legacy_fact(legacy).where(facts.in_month_range("period", rules.LEGACY_FIRST_MONTH, rules.LEGACY_LAST_MONTH))
+    touched = [r[0] for r in legacy_fact.join(changed, "counterparty", "left_semi").select("period").distinct().collect()]
+    if touched:
+        wh.replace_month(legacy_rows(spark, ns, legacy_fact.where(F.col("period").isin(touched)), current), f"{ns}.fact_sales", sort=["ship_month"])
+
+    if not published:
+        return marts.sales_mart(history_fact(spark, ns, current).where("false"))
+    # a month's figures need its own year and the one before
+    needed = F.col("period").between(F.lit(date(min(published).year - 1, 1, 1)), F.lit(max(published)))
+    mart = store(marts.sales_mart(history_fact(spark, ns, current).where(needed)).where(F.col("month").isin(published)), "published")
+    source = facts.clean_stage(fetched).groupBy(F.col("period").alias("month")).agg(F.coalesce(F.sum("shipped_qty"), F.lit(0)).alias("source"))
     units = mart.groupBy("month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")).join(source, "month")
     wh.append_rows(units.select(
         F.lit("sales_mart").alias("table_name"), F.concat_ws("; ", "month", "units", "source").alias("check_name"), ntz(now).alias("ts"),

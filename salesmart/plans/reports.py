@@ -213,3 +213,27 @@ def catalogue_fanout(fact: DataFrame, matches: DataFrame) -> DataFrame:
     out = per.join(units, "drawing", "left").withColumn("units", F.coalesce(F.col("units"), F.lit(0)).cast("bigint"))
     return out.select("drawing", "matches", "units", (F.col("units") * (F.col("matches") - 1)).alias("extra_units"),
                       "product_ids")
+
+
+def order_book(fact: DataFrame) -> DataFrame:
+    """Open units per direction and month: opening + contracted - shipped = closing.
+
+    An annex counts with its greatest ordered quantity in the month it was contracted (or
+    first shipped, without a contract month) and has the direction of its latest rows.
+    The book can be negative, as annexes may ship before their contract month.
+    """
+    rows = fact.where(F.col("annex_id").isNotNull()).withColumn("shipped_in", F.coalesce(month_start("ship_month"), F.col("period")))
+    sales = rows.groupBy("annex_id", "period", "shipped_in").agg(
+        F.min("direction").alias("direction"), F.max("ordered_qty").alias("ordered"), F.min("contract_month").alias("contract_month"), F.sum("shipped_qty").alias("shipped"))
+    # of the latest period with a direction, the smallest one
+    latest = F.min(F.when(F.col("direction").isNotNull(), F.struct((-F.unix_date("period")).alias("age"), "direction")))
+    annexes = sales.groupBy("annex_id").agg(latest["direction"].alias("direction"), F.max("ordered").alias("ordered"),
+                                            F.coalesce(month_start(F.min("contract_month")), F.min("shipped_in")).alias("month"))
+    none = F.lit(0).cast("bigint")
+    contracted = annexes.select("direction", "month", F.coalesce("ordered", none).alias("contracted"), none.alias("shipped"))
+    shipped = sales.select("annex_id", F.col("shipped_in").alias("month"), F.coalesce("shipped", none).alias("shipped")).join(
+        annexes.select("annex_id", "direction"), "annex_id").select("direction", "month", none.alias("contracted"), "shipped")
+    months = contracted.unionByName(shipped).groupBy("month", "direction").agg(F.sum("contracted").alias("contracted"), F.sum("shipped").alias("shipped"))
+    change = F.col("contracted") - F.col("shipped")
+    closing = F.sum(change).over(Window.partitionBy("direction").orderBy("month"))  # one row per month
+    return months.withColumn("closing", closing).select("month", "direction", (F.col("closing") - change).alias("opening"), "contracted", "shipped", "closing")

@@ -8,6 +8,7 @@ the underlying job functions in ``salesmart.plans`` take them as arguments.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 from functools import cached_property
 
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.measures import monthly_sum
-from salesmart.plans import checks, contracting, dimensions, facts, history, marts, reports, stage
+from salesmart.plans import checks, contracting, dimensions, facts, history, marts, pipeline, reports, retention, stage
+from salesmart.rules import CURRENT_FIRST_MONTH
 from salesmart.schemas import SALES_KEY
-from salesmart.session import store
+from salesmart.session import new_work_dir, store
+from salesmart.sinks import warehouse as wh
 from salesmart.sources import api
 from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, RESPONSES, read_table
 
@@ -29,6 +32,7 @@ CONTRACTING_AS_OF = date(2024, 6, 15)
 CATCH_UP_START = date(2022, 1, 1)
 CATCH_UP_END = date(2024, 6, 30)
 REPLAY_END = date(2024, 12, 31)
+REPORT_DAY, LATER_REPORT_DAY = date(2024, 3, 15), date(2024, 6, 15)
 HISTORY_FIRST, HISTORY_LAST = "2022-01", "2024-12"
 
 
@@ -447,7 +451,6 @@ def _stream(spark, tables_dir, name):
 
 def stream_stage_upsert(spark, tables_dir):
     """Current stage maintained from the extract stream."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming.extracts import run_stage_upsert
     store = run_stage_upsert(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-stage"))
     return store.stage(spark)
@@ -455,7 +458,6 @@ def stream_stage_upsert(spark, tables_dir):
 
 def stream_monthly_units(spark, tables_dir):
     """Monthly units per direction kept up to date from the extract stream."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming.extracts import run_monthly_units
     store = run_monthly_units(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-units"))
     return store.figures(spark)
@@ -463,21 +465,18 @@ def stream_monthly_units(spark, tables_dir):
 
 def stream_control_totals(spark, tables_dir):
     """Control totals of each extract batch as it arrives."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming import extracts as s
     return s.stream_control_totals(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-totals"))
 
 
 def stream_new_counterparties(spark, tables_dir):
     """First sighting of each source counterparty id."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming import extracts as s
     return s.stream_new_counterparties(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-new-ids"))
 
 
 def stream_response_ingest(spark, tables_dir):
     """Stage records landed continuously from the raw API log."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming import extracts as s
     records, _ = s.stream_response_ingest(_stream(spark, tables_dir, RESPONSES), new_work_dir(spark, "stream-api"))
     return records.select(*api.LANDED_COLUMNS)
@@ -485,22 +484,16 @@ def stream_response_ingest(spark, tables_dir):
 
 def stream_late_shipments_watermark(spark, tables_dir):
     """Units per ship month, closed by an event-time watermark."""
-    from salesmart.session import new_work_dir
     from salesmart.streaming import extracts as s
     return s.stream_late_shipments(_stream(spark, tables_dir, EXTRACTS), new_work_dir(spark, "stream-late"))
 
 
 def daily_run(spark, tables_dir):
     """One scheduled day end to end into a fresh warehouse; returns the audit rows."""
-    import uuid
-
-    from salesmart.plans import pipeline
-    from salesmart.session import new_work_dir
-    i = Inputs(spark, tables_dir)
-    ns = "salesmart_" + uuid.uuid4().hex[:8]
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
     tables = {"extracts": i.extracts, "catalogue": i.table(CATALOGUE), "classifier": i.table(CLASSIFIER),
               "plans": i.table(PLANS), "legacy": i.table(LEGACY)}
-    return pipeline.daily_run(spark, tables, ns, new_work_dir(spark, "warehouse"), CONTRACTING_AS_OF, NOW)
+    return pipeline.daily_run(spark, tables, ns, root, CONTRACTING_AS_OF, NOW)
 
 
 # --- insights ------------------------------------------------------------------------------
@@ -535,33 +528,69 @@ def fetch_api_months(spark, tables_dir):
     return api.parse_pages(api.newest_pages(Inputs(spark, tables_dir).table(RESPONSES)))
 
 
+def _new_warehouse(spark):
+    """Namespace and folder of a warehouse of its own, under the session's shared folder."""
+    return "salesmart_" + uuid.uuid4().hex[:8], new_work_dir(spark, "warehouse")
+
+
 def publish_fetched_months(spark, tables_dir):
-    """Sales mart rows of the newly fetched months, with last year beside them, after a load into stored tables."""
-    import uuid
-
-    from salesmart.plans import pipeline
-    from salesmart.session import new_work_dir
-    from salesmart.sinks import warehouse as wh
-    i, ns = Inputs(spark, tables_dir), "salesmart_" + uuid.uuid4().hex[:8]
-    wh.create_layer_tables(spark, ns, new_work_dir(spark, "warehouse"))
-    wh.replace_month(i.stage, f"{ns}.stage_sales", sort=["ship_month"])
+    """Sales mart rows of the newly fetched months, with last year beside them, after a load into the stored history."""
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
+    wh.create_layer_tables(spark, ns, root)
+    pipeline.fill_history(spark, i.extracts, i.table(LEGACY), ns, NOW)
     return pipeline.publish_fetched_months(spark, i.table(RESPONSES), i.table(LEGACY), ns, NOW)
 
 
+def trace_published_units(spark, tables_dir):
+    """The API responses behind each newly published sales figure."""
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
+    wh.create_layer_tables(spark, ns, root)
+    wh.replace_month(i.stage, f"{ns}.stage_sales", sort=["ship_month"])
+    return pipeline.trace_units(spark, ns, pipeline.land_fetched_months(spark, i.table(RESPONSES), ns, NOW))
+
+
 def publish_mart_views(spark, tables_dir):
-    """The combined fact stored in fresh layer tables, with the two described mart views published over it.
+    """The whole history stored in fresh layer tables, with the two described mart views published over it.
 
     Returns the classified view, which reads the sales view.
     """
-    import uuid
-
-    from salesmart.plans import pipeline
-    from salesmart.session import new_work_dir
-    from salesmart.sinks import warehouse as wh
-    i = Inputs(spark, tables_dir)
-    ns = "salesmart_" + uuid.uuid4().hex[:8]
-    root = new_work_dir(spark, "warehouse")
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
     wh.create_layer_tables(spark, ns, root)
-    wh.replace_month(i.combined, f"{ns}.fact_sales", sort=["ship_month"])
+    pipeline.fill_history(spark, i.extracts, i.table(LEGACY), ns, NOW)
     pipeline.publish_marts(spark, ns, root, i.table(CATALOGUE), i.table(CLASSIFIER))
     return spark.table(f"{ns}.mart_classified")
+
+
+def load_star_history(spark, tables_dir):
+    """What an empty warehouse stores of the whole sales history, per feed and month."""
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
+    tables = {"extracts": i.extracts, "legacy": i.table(LEGACY), "catalogue": i.table(CATALOGUE), "classifier": i.table(CLASSIFIER)}
+    return pipeline.load_star_history(spark, tables, ns, root, NOW)
+
+
+def dimension_history(spark, tables_dir):
+    """Dimension members with the run that inserted them and the names later seen for them."""
+    return history.dimension_history(Inputs(spark, tables_dir).extracts, CATCH_UP_START, REPLAY_END)
+
+
+def counterparty_retention(spark, tables_dir):
+    """New, kept, returned and lost firms per year, with their units."""
+    i = Inputs(spark, tables_dir)
+    return retention.counterparty_retention(i.stage, i.legacy_fact)
+
+
+def order_book(spark, tables_dir):
+    """Open, contracted and shipped units per direction and month."""
+    return reports.order_book(Inputs(spark, tables_dir).fact)
+
+
+def restated_mart_figures(spark, tables_dir):
+    """Sales mart figures that changed between two report days; each day's mart is stored whole before they are compared."""
+    i = Inputs(spark, tables_dir)
+    legacy = i.combined.where("source = 'legacy'").select("period", *SALES_KEY, "shipped_qty")
+
+    def mart_of(day):
+        current = history.catch_up_fact(i.extracts, CATCH_UP_START, day).where(F.col("period") >= F.lit(CURRENT_FIRST_MONTH).cast("date"))
+        return store(marts.sales_mart(current.select(*legacy.columns).unionByName(legacy)), f"mart-{day}")
+
+    return marts.restated_figures(mart_of(REPORT_DAY), mart_of(LATER_REPORT_DAY))

@@ -184,7 +184,7 @@ combined AS (
   SELECT 'legacy' AS source, {", ".join(_legacy_nulls.get(c, "l." + c) + " AS " + c for c in COMBINED_COLS)}
   FROM legacy_fact l
   LEFT JOIN (SELECT name FROM dim_cp WHERE name IS NOT NULL) m ON l.counterparty = m.name
-  LEFT JOIN (SELECT DISTINCT counterparty, country FROM stage WHERE country IS NOT NULL) p ON l.counterparty = p.counterparty
+  LEFT JOIN (SELECT DISTINCT counterparty, country FROM stage) p ON l.counterparty = p.counterparty
   LEFT JOIN (SELECT DISTINCT country AS name, country_code AS code FROM stage
              WHERE country IS NOT NULL OR country_code IS NOT NULL) c ON p.country = c.name
   WHERE l.period BETWEEN DATE '{rules.LEGACY_FIRST_MONTH}' AND DATE '{rules.LEGACY_LAST_MONTH}')"""
@@ -594,6 +594,18 @@ SELECT annex_id, ordered, shipped, months,
   CASE WHEN ordered <> 0 THEN CAST({_ratio_half_up("CAST(shipped AS HUGEINT) * 100", "CAST(ordered AS HUGEINT)")} AS BIGINT) END AS completion_pct
 FROM a"""
 
+ORDER_BOOK_SQL = _w(FACT_CTE) + """,
+f AS (SELECT *, CAST(coalesce(date_trunc('month', ship_month), period) AS DATE) AS shipped_in FROM fact WHERE annex_id IS NOT NULL),
+named AS (SELECT annex_id, direction, row_number() OVER (PARTITION BY annex_id ORDER BY period DESC, direction) AS k FROM f WHERE direction IS NOT NULL),
+annex AS (SELECT f.annex_id, any_value(n.direction) AS direction, coalesce(max(ordered_qty), 0) AS ordered,
+    CAST(coalesce(date_trunc('month', min(contract_month)), min(shipped_in)) AS DATE) AS month
+    FROM f LEFT JOIN named n ON n.annex_id = f.annex_id AND n.k = 1 GROUP BY f.annex_id),
+moves AS (SELECT month, direction, ordered AS contracted, 0 AS shipped FROM annex
+    UNION ALL SELECT f.shipped_in, a.direction, 0, coalesce(f.shipped_qty, 0) FROM f JOIN annex a ON a.annex_id = f.annex_id),
+m AS (SELECT month, direction, sum(contracted) AS contracted, sum(shipped) AS shipped FROM moves GROUP BY month, direction),
+book AS (SELECT *, sum(contracted - shipped) OVER (PARTITION BY direction ORDER BY month) AS closing FROM m)
+SELECT month, direction, CAST(closing - contracted + shipped AS BIGINT), CAST(contracted AS BIGINT), CAST(shipped AS BIGINT), CAST(closing AS BIGINT) FROM book"""
+
 _white = "[\\t\\n\\x{0B}\\f\\r\\x{85}\\p{Z}]"
 COUNTRY_CODE_CONFLICTS_SQL = _w(STAGE_CTE) + f"""
 SELECT upper(regexp_replace(country, '^{_white}+|{_white}+$', '', 'g')) AS norm,
@@ -684,6 +696,13 @@ SELECT s.load_date AS period, s.counterparty_id AS counterparty_source_id, n.nam
 FROM month_batch mb JOIN kit_sales_extracts s ON s.load_date = mb.load_date AND s.extracted_at = mb.ea
 LEFT JOIN names n ON n.cutoff = mb.cutoff AND n.counterparty_id = s.counterparty_id"""
 
+#: Rows of the combined history per feed and month; legacy names that resolve have an id, as have all values of current rows.
+LOAD_STAR_HISTORY_SQL = _w(COMBINED_CTE) + """
+SELECT source, period, count(*) AS rows, CAST(sum(shipped_qty) AS BIGINT) AS units,
+  count(*) FILTER (CASE WHEN source = 'legacy' THEN counterparty IS NOT NULL ELSE trim(counterparty_source_id, ' ') <> '' END) AS with_counterparty,
+  count(*) FILTER (country IS NOT NULL OR country_code IS NOT NULL) AS with_country, count(division) AS with_division
+FROM combined GROUP BY source, period"""
+
 ORACLES: dict[str, str] = {
     "stage_latest_extracts": STAGE_LATEST_EXTRACTS_SQL,
     "stage_as_of": STAGE_AS_OF_SQL,
@@ -702,6 +721,8 @@ ORACLES: dict[str, str] = {
     "legacy_double_uploads": LEGACY_DOUBLE_UPLOADS_SQL,
     "backfill_legacy_fact": BACKFILL_LEGACY_FACT_SQL,
     "combined_fact": COMBINED_FACT_SQL,
+    "load_star_history": LOAD_STAR_HISTORY_SQL,
+    "order_book": ORDER_BOOK_SQL,
     "sales_directions": SALES_DIRECTIONS_SQL,
     "sales_mart": SALES_MART_SQL,
     "sales_mart_as_written": SALES_MART_AS_WRITTEN_SQL,

@@ -122,3 +122,24 @@ def test_replay_dim_equals_daily_loop(spark):
     got = {r.source_id: (r.name, r.first_run) for r in got_df}
     assert got == members
     assert len({r.id for r in got_df}) == len(got_df)
+
+
+def test_dimension_history_equals_daily_loop(spark):
+    rows = made_up_log()
+    members, later, places = {}, {}, {}
+    for d in days():
+        lo, hi = window(d)
+        seen = [r for r in visible(rows, d) if lo <= r[1] <= hi]
+        names, known = names_of(seen), set(members)
+        for _, _, cid, name, _ in seen:
+            places.setdefault("РОССИЯ", d)
+            if cid is None or not cid.strip():
+                continue
+            if cid not in known:
+                members[cid] = (names.get(cid), d, {*members.get(cid, (0, 0, set()))[2], name})
+            elif name is not None and name not in members[cid][2]:
+                later.setdefault((cid, name), d)
+    want = {("counterparty", c, n, f, None, None) for c, (n, f, _) in members.items() if not any(k[0] == c for k in later)}
+    want |= {("counterparty", c, *members[c][:2], n, d) for (c, n), d in later.items()} | {("country", "643", n, d, None, None) for n, d in places.items()}
+    got = [tuple(r) for r in history.dimension_history(to_stage(spark, rows), START, END).collect()]
+    assert set(got) == want and len(got) == len(want) and later

@@ -7,8 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+import salesmart.queries as q
 from salesmart.plans import pipeline
-from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, read_table
+from salesmart.schemas import SALES_KEY
+from salesmart.sinks import warehouse as wh
+from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, RESPONSES, read_table
 from tests.compare import normalise
 
 
@@ -83,13 +86,16 @@ def test_history_survives_a_later_run_of_its_months(spark, tables, data_root, tm
     audit = pipeline.daily_run(spark, {**tables, "legacy": legacy}, ns, str(tmp_path / "wh"), dt.date(2024, 6, 15), now).collect()
     fixed = [r for r in audit if "; " not in r.check_name]  # the fixed year's total
     assert fixed and all(r.check_result is not None for r in fixed)
-    old = spark.table(f"{ns}.fact_sales").where("source = 'legacy'")
-    months = {r[0] for r in old.select("period").distinct().collect()}
-    named = old.where("counterparty is not null")
-    assert named.count() == named.where("counterparty_key is not null").count()
-    pipeline.stage_run(spark, tables["extracts"], ns, dt.date(2022, 9, 15))
-    pipeline.restate_fact(spark, ns, dt.date(2022, 9, 15))
-    assert {r[0] for r in pipeline.history_fact(spark, ns).where("source = 'legacy'").select("period").distinct().collect()} == months
+    old = normalise([tuple(r) for r in spark.table(f"{ns}.fact_sales").where("source = 'legacy'").collect()])
+    names = ["period", "counterparty", "country", "country_code", "direction", "drawing", "shipped_qty"]
+    want = q.combined_fact(spark, os.path.join(data_root, "sf0.001")).where("source = 'legacy'").select(names)
+    stored = pipeline.history_fact(spark, ns).where("source = 'legacy'").select(names)
+    assert normalise([tuple(r) for r in stored.collect()]) == normalise([tuple(r) for r in want.collect()])
+    for day in (dt.date(2022, 3, 15), dt.date(2022, 9, 15)):
+        pipeline.stage_run(spark, tables["extracts"], ns, day)
+        pipeline.load_dimensions(spark, ns, day, now)
+        pipeline.restate_fact(spark, ns, day)
+    assert normalise([tuple(r) for r in spark.table(f"{ns}.fact_sales").where("source = 'legacy'").collect()]) == old
     stray = legacy.limit(2).withColumns({"shipment_month": F.lit("09.2022"), "kit_drawing_number": F.lit("AB-1 kit")})
     assert pipeline.backfill_history(spark, legacy.unionByName(stray), ns).count() == 2
 
@@ -109,13 +115,31 @@ def test_contracting_history_fills_its_months(spark, tables, tmp_path):
         [tuple(r) for r in quarantine_cells(window).collect()])
 
 
+def fetched_records(spark, ns):
+    return spark.table(f"{ns}.stage_sales").where("load_date = '2025-01-01'").count()
+
+
+def test_a_new_name_reaches_the_legacy_rows_it_resolves(spark, tmp_path, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    extracts, legacy, responses = (read_table(spark, folder, t) for t in (EXTRACTS, LEGACY, RESPONSES))
+    # made up: the only page of a month names a firm that so far only the legacy history knows
+    old = legacy.where("kit_drawing_number is not null").limit(1).withColumns({"counterparty": F.lit("Made-up Motors"), "shipment_month": F.lit("03.2016")})
+    body = '{"result": [{"CounterpartyID": "777", "Counterparty": "Made-up Motors", "Country": "Нигде", "CountryCode": "999"}]}'
+    page = responses.limit(1).selectExpr("1L request_id", "requested_at", "date'2025-05-01' period_start", "period_end", "1 page", "200 status").withColumn("body", F.lit(body))
+    ns, now = "wh_" + uuid.uuid4().hex[:8], dt.datetime(2025, 6, 1)
+    wh.create_layer_tables(spark, ns, str(tmp_path / "wh"))
+    pipeline.fill_history(spark, extracts, legacy.unionByName(old), ns, now)
+    find = lambda: pipeline.history_fact(spark, ns).where("period = '2016-03-01' and counterparty = 'Made-up Motors'").select("source", "counterparty_source_id").collect()
+    assert find() == []
+    pipeline.publish_fetched_months(spark, page, legacy.unionByName(old), ns, now)
+    assert [tuple(r) for r in find()] == [("legacy", None)]
+
+
 def test_published_months_match_a_replaced_stage(spark, data_root, tmp_path):
     from salesmart.plans import facts, marts
     from salesmart.plans.dimensions import counterparty_members
     from salesmart.plans.stage import stage_latest_extracts
-    from salesmart.sinks import warehouse as wh
     from salesmart.sources import api
-    from salesmart.sources.tables import RESPONSES
     folder = os.path.join(data_root, "sf0.001")
     extracts, legacy, responses = (read_table(spark, folder, t) for t in (EXTRACTS, LEGACY, RESPONSES))
     # made up: a page of 2025-02 that is never answered, so that month is held back
@@ -124,8 +148,11 @@ def test_published_months_match_a_replaced_stage(spark, data_root, tmp_path):
     ns = "wh_" + uuid.uuid4().hex[:8]
     wh.create_layer_tables(spark, ns, str(tmp_path / "wh"))
     stage = stage_latest_extracts(extracts)
-    wh.replace_month(stage, f"{ns}.stage_sales")
     now = dt.datetime(2025, 3, 1)
+    pipeline.fill_history(spark, extracts, legacy, ns, now)
+    current_files = lambda: {r[0] for r in spark.table(f"{ns}.fact_sales").where("source = 'current'").select("_metadata.file_path").distinct().collect()}
+    files = current_files()
+    ids = spark.table(f"{ns}.fact_sales").where("counterparty_key is not null").count()
     got = pipeline.publish_fetched_months(spark, responses.unionByName(lost), legacy, ns, now)
     held = spark.table(f"{ns}.held_months").collect()
     assert [(r.period_start, r.missing_pages) for r in held] == [(dt.date(2025, 2, 1), [999])]
@@ -138,7 +165,24 @@ def test_published_months_match_a_replaced_stage(spark, data_root, tmp_path):
     want = marts.sales_mart(facts.combined_fact(facts.build_sales_fact(whole, members), facts.backfill_legacy_fact(legacy), members,
                                                 facts.stage_country_pairs(whole), countries)).where("month = '2025-01-01'")
     rows = lambda df: normalise([tuple(r) for r in df.collect()])
+    assert files < current_files()  # other months' files stay
+    assert spark.table(f"{ns}.fact_sales").where("counterparty_key is not null").count() > ids
+    traced = pipeline.trace_units(spark, ns, [dt.date(2025, 1, 1)])
+    assert traced.agg(F.sum("records")).first()[0] == fetched_records(spark, ns) and traced.where("request_id is null").count() == 0
+    assert {tuple(r) for r in traced.groupBy("month", *SALES_KEY).agg(F.sum("units").alias("u")).where("u is not null").collect()} == {
+        tuple(r) for r in got.where("units is not null").select("month", *SALES_KEY, "units").collect()}
     first = rows(got)
     assert first == rows(want) and len(first) > 0
     again = pipeline.publish_fetched_months(spark, responses.unionByName(responses).unionByName(lost), legacy, ns, now)
     assert rows(again) == first
+
+
+def test_loading_the_history_again_changes_nothing(spark, tables, data_root, tmp_path):
+    ns, root, now = "wh_" + uuid.uuid4().hex[:8], str(tmp_path / "wh"), dt.datetime(2025, 1, 1)
+    tables = {**tables, "legacy": read_table(spark, os.path.join(data_root, "sf0.001"), LEGACY)}
+    names = ("dim_counterparty", "dim_division", "dim_country", "fact_sales", "mart_sales")
+    first = normalise([tuple(r) for r in pipeline.load_star_history(spark, tables, ns, root, now).collect()])
+    before = {t: snapshot(spark, f"{ns}.{t}") for t in names}
+    assert normalise([tuple(r) for r in pipeline.load_star_history(spark, tables, ns, root, now).collect()]) == first
+    assert {t: snapshot(spark, f"{ns}.{t}") for t in names} == before
+    assert spark.table(f"{ns}.audit_checks").count() == 4
