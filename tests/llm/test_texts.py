@@ -144,6 +144,18 @@ def test_benchmark_items_are_found_exact_and_edited(spark, odd_docs, no_docs):
     assert decontaminate.without_benchmark(odd_docs, benchmark.limit(0)).count() == len(ODD_TEXTS) + 1
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+@pytest.mark.parametrize("words", [5, 9, 16, 40])
+def test_edited_items_are_found_up_to_the_allowed_share(share, words):
+    rng = random.Random(words)
+    items = [(i, prose(rng, words)) for i in range(150)]
+    index, found = decontaminate.ItemIndex(items, 0.2, decontaminate.walk_samples(items, 0.2)), 0
+    for i, text in items:
+        page = f"{prose(rng, 60)} {decontaminate.edited(text, int(share * len(text)), rng)} {prose(rng, 60)}".encode()
+        found += (0, i) in index.search(np.frombuffer(page, np.uint8), np.array([len(page)]))
+    assert found >= 0.9 * len(items)
+
+
 def test_repeated_and_missing_ids_do_not_save_copies_or_leaks(spark):
     rng = random.Random(17)
     a, b, c, item = (prose(rng, 60) for _ in range(4))
@@ -168,6 +180,21 @@ def test_edit_distance_matches_the_table():
         assert decontaminate.edit_distance_within(item, text, 99) == min(row)
 
 
+def test_block_distances_match_the_single_ones():
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcé字", k=400))
+    letters, place = decontaminate.letters_of(np.frombuffer(text.encode(), np.uint8))
+    assert letters.tolist() == [ord(c) & 255 for c in text] and place[-1] == 399
+    items = ["".join(rng.choices("abcé字", k=k)) for k in (1, 9, 40, 64)]
+    masks = np.zeros((4, 256), np.uint64)
+    for i, item in enumerate(items):
+        for k, c in enumerate(item):
+            masks[i, ord(c) & 255] |= np.uint64(1 << k)
+    starts = np.array([0, 10, 100, 250])
+    got = decontaminate.least_distances(masks, np.array([len(i) for i in items]), np.arange(4), letters, starts, 120)
+    assert got.tolist() == [decontaminate.edit_distance_within(i, text[a:a + 120], 99) for i, a in zip(items, starts)]
+
+
 def test_mixing_keeps_every_source_within_a_block_of_its_share(spark, odd_docs, no_docs):
     sizes, shares = {"a": 3000, "b": 900, None: 400}, {"a": 0.5, "b": 0.3, None: 0.2}
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
