@@ -25,6 +25,9 @@ FORMS = (
 NEAR_WORDS = 6  # on either side of an entity, in which a word can give it away
 MIN_CONTEXTS = 3  # different surroundings in which entity and word have to meet
 GENERALISE, REMOVE = 0.9, 0.98  # shares of an entity's information that a word may not reach
+CONTEXT = 400  # letters on either side of an entity that are searched for these words
+PIECE = 4000  # letters into which a text is cut to read contexts
+CHUNK = 256  # spans that are put together at a time
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -50,25 +53,40 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, form: str) -> Column:
-    """All matches of a form as spans: start, end (exclusive) and value, in characters."""
-    found, between = F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.split(text, form, -1)
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+def _matches(text: Column, form: Column) -> Column:
+    """All matches of a form as spans: start, end (exclusive) and value, in characters.
+
+    Places add up from the lengths of the matches and of the text between them, first within
+    chunks and then over chunks, as an array that grows by one is copied each time.
+    """
+    found, between = F.regexp_extract_all(text, form, F.lit(0)), F.split(text, form, -1)
+    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda f, b: F.struct(f.alias("f"), F.length(b).alias("b"), F.length(f).alias("n")))
 
     def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["b"])
-        end = start + F.length(pair["f"])
+        start = state["at"] + pair["b"]
+        end = start + pair["n"]
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["f"].alias("value")))).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda f, b: F.struct(f.alias("f"), b.alias("b")))
-    return F.aggregate(pairs, nothing, step, lambda state: state["spans"])
+    def moved(state: Column, chunk: Column) -> Column:
+        return F.struct((state["at"] + chunk["at"]).alias("at"), F.concat(state["chunks"], F.array(F.transform(chunk["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value"))))).alias("chunks"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    no_chunks = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("chunks"))
+
+    def spans(pairs: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / CHUNK).cast("int")), lambda k: F.aggregate(
+            F.slice(pairs, k * CHUNK + 1, CHUNK), nothing, step))
+        return F.flatten(F.aggregate(chunks, no_chunks, moved, lambda state: state["chunks"]))
+
+    return F.get(F.transform(F.array(pairs), spans), F.lit(0))  # names the pairs, so that they are found once and not for each chunk
 
 
 def personal_spans(text: Column, kind: str) -> Column:
     """Valid spans of one kind of personal data; empty for NULL."""
     (needs, form), = [(n, f) for k, n, f in FORMS if k == kind]
     has = text.contains("@") if kind == "email" else text.rlike(needs)
-    return F.when(has, F.filter(_matches(text, form), lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(SPAN))
+    return F.when(has, F.filter(_matches(text, F.lit(form)), lambda s: _valid(kind, s["value"]))).otherwise(F.array().cast(SPAN))
 
 
 def _terms(text: Column) -> Column:
@@ -76,6 +94,33 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3)
 
 
+def _surroundings(text: Column, spans: Column) -> Column:
+    """The value of each span as ``entity``, with the words around it as ``terms``.
+
+    The text is cut into pieces first, as taking a part of a long text reads all before it.
+    """
+
+    def part(pieces: Column, start: Column) -> Column:
+        """CONTEXT letters from a place on."""
+        k = F.floor(start / PIECE).cast("int")
+        both = F.concat(F.coalesce(F.get(pieces, k), F.lit("")), F.coalesce(F.get(pieces, k + 1), F.lit("")))
+        return F.substring(both, start - k * PIECE + 1, F.lit(CONTEXT))
+
+    def around(pieces: Column) -> Column:
+        def words(s: Column) -> Column:
+            left = F.when(s["start"] > CONTEXT, F.regexp_replace(part(pieces, s["start"] - CONTEXT), r"^[\p{L}\p{N}]+", "")).otherwise(
+                F.substring(F.coalesce(F.get(pieces, F.lit(0)), F.lit("")), F.lit(1), s["start"]))
+            right = part(pieces, s["end"])
+            right = F.when(F.length(right) == CONTEXT, F.regexp_replace(right, r"[\p{L}\p{N}]+$", "")).otherwise(right)
+            # a word that the end of the context may cut is left out
+            return F.struct(s["value"].alias("entity"), F.array_distinct(F.concat(
+                F.slice(F.reverse(_terms(left)), 1, NEAR_WORDS), F.slice(_terms(right), 1, NEAR_WORDS))).alias("terms"))
+
+        return F.transform(spans, words)
+
+    return F.get(F.transform(F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))), around), F.lit(0))
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """Words that give protected entities away: (term, disclosure), disclosure from GENERALISE to 1.
 
@@ -84,11 +129,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     passage prove nothing.  How much a word then reveals is counted in documents throughout,
     copies included.
     """
-    numbered = found.select(F.monotonically_increasing_id().alias("row"), "text", "spans")
-    mention = numbered.select("row", "text", F.explode("spans").alias("s"))
-    before = F.slice(F.reverse(_terms(F.substring(F.col("text"), F.greatest(F.col("s.start") - 120, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(120))))), 1, NEAR_WORDS)
-    after = F.slice(_terms(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(120))), 1, NEAR_WORDS)
-    near = store(mention.select("row", F.col("s.value").alias("entity"), F.array_distinct(F.concat(before, after)).alias("terms")), "surroundings")
+    numbered = found.select(F.monotonically_increasing_id().alias("row"), _surroundings(F.col("text"), F.col("spans")).alias("near"))
+    near = store(numbered.select("row", F.inline("near")), "surroundings")
     total = docs.select(F.count(F.lit(1))).scalar()
 
     def disclosure(documents: str) -> Column:
@@ -123,16 +165,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text", *[personal_spans(F.col("text"), kind).alias(kind) for kind in kinds])
     held = store(found.select("doc_id", "text", F.concat(*kinds).alias("spans")).where(F.size("spans") > 0), "entities")
     terms = store(revealing_terms(held, docs), "revealing-terms")
-    words = docs.select("doc_id", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    hits = store(words.join(terms, "term").groupBy("doc_id").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits")).withColumnRenamed("doc_id", "_id"), "term-hits")
-    joined = found.join(hits, found.doc_id == hits._id, "left")
+    # words belong to a text, whatever the id of its document
+    words = docs.select(F.xxhash64("text").alias("of"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    hits = store(words.join(terms, "term").groupBy("of").agg(F.collect_set(F.struct("term", "disclosure")).alias("hits")), "term-hits")
+    joined = found.join(hits, F.xxhash64(found.text) == hits.of, "left")
 
     def places(hit: Column) -> Column:
         alone = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), hit["term"], F.lit(r"(?![\p{L}\p{N}])"))
-        gaps, size = F.split(F.col("text"), alone, -1), F.length(hit["term"])
-        return F.transform(F.sequence(F.lit(1), F.size(gaps) - 1), lambda k: F.struct(
-            (F.length(F.array_join(F.slice(gaps, 1, k), "")) + (k - 1) * size).alias("start"),
-            (F.length(F.array_join(F.slice(gaps, 1, k), "")) + k * size).alias("end"), hit["disclosure"].cast("string").alias("value")))
+        return F.transform(_matches(F.col("text"), alone), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), hit["disclosure"].cast("string").alias("value")))
 
     spans = F.flatten(F.transform("hits", lambda h: F.when(F.contains(F.lower("text"), h["term"]), places(h)).otherwise(F.array().cast(SPAN))))
     apart = F.filter(spans, lambda s: (s["end"] > s["start"]) & ~F.exists(F.concat(*kinds), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))

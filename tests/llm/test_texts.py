@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -248,6 +249,37 @@ def test_personal_data_and_what_gives_it_away(spark, odd_docs, no_docs):
     assert sanitize.span_digests(odd_docs).where("spans != ''").count() == 0 == sanitize.span_digests(no_docs).count()
 
 
+def plain_spans(text):
+    """Personal data by plain expressions: kind, start and end of each value."""
+    luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda v: re.sub("[^0-9]", "", v)
+    forms = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15)}
+    return [(k, m.start(), m.end()) for k, (form, valid) in forms.items() for m in re.finditer(form, text) if valid(m[0])]
+
+
+def test_personal_data_equals_plain_expressions(spark):
+    # made-up text that is full of near misses, and one with very many addresses
+    rng = random.Random(14)
+    texts = ["".join(rng.choices(["a@b.c", "@", ".", "1", "10.0.0.1", "+", " ", "-", "4111111111111111", "555 0199", "é", "x"], k=80)) for _ in range(200)]
+    texts += [" ".join(f"u{i}@example.org" for i in range(20_000))]
+    found = sanitize.span_digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        spans = plain_spans(texts[r.doc_id])
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == kind for k, _, _ in spans) for kind in ("email", "ip", "card", "phone")]
+
+
+def test_revealing_words_go_from_documents_without_an_id(spark):
+    # made-up address and name
+    rng = random.Random(19)
+    texts = [(None if i % 2 else i, f"{prose(rng, 20)} Quillfeather writes from jo@mail.example.com {prose(rng, 20)}") for i in range(6)]
+    docs = spark.createDataFrame(texts + [(9, prose(rng, 30)) for _ in range(200)], "doc_id long, text string")
+    assert not [r for r in sanitize.sanitize(docs).collect() if "Quillfeather" in r.text]
+
+
 def test_copied_documents_still_give_names_away(spark):
     # made-up address and name; one of the three surroundings is copied many times
     rng = random.Random(16)
