@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from salesmart.llm.token_store import BYTE_LETTERS, WIDE_GAP
 from salesmart.session import ship_package
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 CACHED_LENGTH = 200  # letters; longer words are merged anew each time
 #: A space where a text can be cut without changing how either side is split into words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
