@@ -2,8 +2,7 @@
 
 Low-quality documents go, one document of each near-duplicate group stays, documents that
 hold benchmark items go, the rest is put into an order that mixes its sources, and that
-order is encoded into token files.  Each stage's result is stored, so a stopped run
-can go on from the last stage that finished.
+order is encoded into token files.  Each stage's result is stored before the next reads it.
 """
 
 from __future__ import annotations
