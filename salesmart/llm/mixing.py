@@ -1,11 +1,15 @@
 """Order documents so that every stretch of the corpus mixes its sources at target weights.
 
-Each source's documents are dealt into small blocks.  A source of weight w may start its
-k-th block no earlier than k / w places into the order and has to finish it by
-(k + 1) / w; going through the places and always taking the block that may start and is
-due first keeps every source within one block of its share at every place.  Weights are
-whole quotas of a round, so one round's order serves all rounds with the same sources.
-When a source runs out, the others go on in proportion.  No document is dropped or repeated.
+Each source's documents are dealt into blocks with release times and due times from its
+exact weight, and the block that is due first comes next.  To work out an order of
+any length without going through its places, sources meet in a tournament: light ones pair up
+first, and at each meeting two sides share the places of their common side.  With only two
+sides, where the earliest due time puts the k-th block is a formula, so a document's place
+follows from its own number and one step per meeting, whatever else is in the corpus.
+
+Blocks are dealt in halves, which keeps every source within one block of its share at every
+place until a source runs out; then the others go on in proportion.  No document is dropped
+or repeated.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.session import store
 
 BLOCK_DOCS = 8
-ROUND = 1000  # blocks of a round, about; a weight is met to the nearest 1 / ROUND
+UNIT_BITS = 30  # weights are whole numbers of 2 ** -30 of the corpus, so that places are exact
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
@@ -27,92 +31,73 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count(F.lit(1)).cast("double"), F.lit(power)).alias("weight"))
 
 
-def _earliest_due(members: Column) -> Column:
-    """Order of one round: for each place, the number of the member whose block goes there.
+def meetings(sources: DataFrame) -> DataFrame:
+    """(source, path) from ``sources`` (source, weight): the meetings of each source, its first one first.
 
-    ``members`` is an array of struct(source, quota, blocks): blocks is how many of its
-    quota the source still has.
+    A meeting is struct(level, own, both, second): the weight of the source's side, of both
+    sides, and 1 for the side that gives way at equal due times.  Sources lie side by side
+    on a line, each as long as its weight and the heaviest first; halving the line again
+    and again tells who meets whom.  A source without a positive weight gets the smallest one.
     """
-    length = F.aggregate(members, F.lit(0).cast("long"), lambda n, m: n + m["quota"])
-    places = F.aggregate(members, F.lit(0).cast("long"), lambda n, m: n + m["blocks"])
-
-    def place(state: Column, at: Column) -> Column:
-        def standing(member: Column, i: Column) -> Column:
-            done = F.get(state["done"], i)
-            started = F.floor(done * length / member["quota"]) <= at
-            return F.struct(
-                F.when(done >= member["blocks"], 2).when(started, 0).otherwise(1).alias("wait"),
-                F.ceil((done + 1) * length / member["quota"]).alias("due"), i.alias("i"))
-
-        chosen = F.array_min(F.transform(members, standing))["i"]
-        return F.struct(F.transform(state["done"], lambda n, i: n + F.when(i == chosen, 1).otherwise(0).cast("long")).alias("done"),
-                        F.concat(state["order"], F.array(chosen)).alias("order"))
-
-    nothing = F.struct(F.transform(members, lambda m: F.lit(0).cast("long")).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0).cast("long"), places - 1), nothing, place, lambda state: state["order"])
+    total = sources.select(F.sum(F.greatest("weight", F.lit(0.0)))).scalar()
+    units = F.coalesce(F.round(F.try_divide("weight", total) * 2**UNIT_BITS).cast("long"), F.lit(1))
+    line = Window.orderBy(F.desc("units"), "source")  # a row for each source
+    placed = sources.select("source", F.greatest(units, F.lit(1)).alias("units")).select(
+        "source", "units", (2 * F.sum("units").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")).alias("middle"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(UNIT_BITS + 3)))
+    on_level = placed.select("source", "units", "middle", levels.alias("level")).withColumn("side", F.expr("shiftright(middle, level)"))
+    sides = on_level.groupBy("level", "side").agg(F.sum("units").alias("own"))
+    common = sides.groupBy((F.col("level") + 1).alias("level"), F.expr("shiftright(side, 1)").alias("side")).agg(F.sum("own").alias("both"))
+    met = sides.withColumn("above", F.expr("shiftright(side, 1)")).join(
+        common.select((F.col("level") - 1).alias("level"), F.col("side").alias("above"), "both"), ["level", "above"]).where("own < both")
+    path = on_level.join(met, ["level", "side"], "left").groupBy("source").agg(
+        F.collect_list(F.when(F.col("own").isNotNull(), F.struct("level", "own", "both", (F.col("side") % 2).alias("second")))).alias("path"))
+    return path.select("source", F.sort_array("path").alias("path"))
+
+
+def place_of(number: Column, path: Column) -> Column:
+    """Place in the whole order of a source's block ``number``, from 0.
+
+    A side with ``own`` of ``both`` units has its k-th block due at (k + 1/2) * both / own.
+    ``own`` blocks fill ``both`` places, after which the order of the two sides repeats.
+    """
+    def among_both(k: Column, m: Column) -> Column:
+        in_cycle = F.call_function("div", (2 * (k % m["own"]) + 1) * m["both"] - 1 + m["second"], 2 * m["own"])
+        return F.call_function("div", k, m["own"]) * m["both"] + in_cycle
 
+    return F.aggregate(path, number.cast("long"), among_both)
 
-def round_orders(sizes: DataFrame, round_blocks: int = ROUND) -> DataFrame:
-    """Places of every source's blocks, from ``sizes`` (source, weight, blocks): (source, quota, eras).
 
-    An era is a run of rounds with the same members.  For a source it tells the first
-    round, the blocks before the era, the blocks of a round, and the places in a round of
-    the source's own blocks.  There are at most two eras a source, so the table grows
-    with the number of sources, not of documents.  A source without a positive weight gets
-    the smallest quota.
-    """
-    total = sizes.select(F.sum(F.greatest("weight", F.lit(0.0)))).scalar()
-    quota = F.greatest(F.lit(1), F.coalesce(F.round(F.try_divide("weight", total) * round_blocks), F.lit(1)).cast("long")).cast("long")
-    sources = sizes.select("source", quota.alias("quota"), F.col("blocks").cast("long").alias("blocks"))
-    every = sources.agg(F.sort_array(F.collect_list(F.struct("source", "quota", "blocks"))).alias("all"))
-    turns = F.flatten(F.transform("all", lambda s: F.array(F.floor(s["blocks"] / s["quota"]), F.ceil(s["blocks"] / s["quota"]))))
-    turns = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), turns)))
-    starts = every.select("all", turns.alias("turns")).select("all", "turns", F.posexplode("turns").alias("era", "first"))
-    eras = starts.select("era", "first", (F.get("turns", F.col("era") + 1) - F.col("first")).alias("rounds"), F.filter(F.transform("all", lambda s: F.struct(
-        s["source"].alias("source"), s["quota"].alias("quota"),
-        F.least(s["quota"], s["blocks"] - F.col("first") * s["quota"]).alias("blocks"))), lambda m: m["blocks"] > 0).alias("members"))
-    eras = eras.where("rounds is not null and size(members) > 0").withColumn("order", _earliest_due(F.col("members")))
-    before = Window.orderBy("era").rowsBetween(Window.unboundedPreceding, -1)  # a row for each era
-    eras = eras.withColumn("base", F.coalesce(F.sum(F.col("rounds") * F.size("order")).over(before), F.lit(0)))
-    placed = eras.select("first", "base", F.size("order").alias("length"), "members", F.posexplode("order").alias("place", "member"))
-    placed = placed.withColumn("m", F.get("members", F.col("member"))).groupBy("m.source", "m.quota", "first", "base", "length").agg(
-        F.sort_array(F.collect_list("place")).alias("places"))
-    return placed.groupBy("source", "quota").agg(F.sort_array(F.collect_list(F.struct("first", "base", "length", "places"))).alias("eras"))
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS, round_blocks: int = ROUND) -> DataFrame:
-    """``docs`` with the place of each document's block in the mixed order, ``mix_block``, and its place in it, ``mix_place``.
+def mix_sources(docs: DataFrame, weights: DataFrame, block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """``docs`` with the place of each document's half block in the mixed order, ``mix_block``, and its place in it, ``mix_place``.
 
     ``docs`` needs doc_id and source; columns of the new names are replaced.  A NULL source
-    is a source of its own.  ``weights`` is (source, weight).  Within a source documents
-    come in the order of a hash of their id.  They are numbered in hash buckets, each
-    bucket starting after the ones before it, so a source with most of the corpus is
-    spread over many tasks.
+    is a source of its own.  ``weights`` is (source, weight).  Places of a source that has
+    run out stay empty.  Within a source documents come in the order of a hash of their
+    id.  They are numbered in hash buckets, each bucket starting after the ones before it,
+    so a source with most of the corpus is spread over many tasks.
     """
-    spark = docs.sparkSession
-    buckets = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")) * 4)
-    draw = F.xxhash64(F.col("doc_id"))
-    docs = docs.drop("mix_block", "mix_place")
-    dealt = docs.withColumn("_bucket", F.pmod(draw, F.lit(buckets)))
-    counts = store(dealt.groupBy("source", "_bucket").agg(F.count(F.lit(1)).alias("_n")), "mix-counts")
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = store(counts.select(F.col("source").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")), "mix-offsets")
-    sizes = counts.groupBy("source").agg(F.ceil(F.sum("_n") / block_docs).alias("blocks"))
-    wanted = weights.groupBy(F.col("source").alias("_w")).agg(F.sum("weight").alias("weight"))
-    sizes = sizes.join(wanted, sizes.source.eqNullSafe(wanted._w), "left").select("source", "weight", "blocks")
-    orders = store(round_orders(sizes, round_blocks).withColumnRenamed("source", "_o"), "mix-orders")
-
-    number = F.row_number().over(Window.partitionBy("source", "_bucket").orderBy(draw, "doc_id")) - 1
-    numbered = dealt.withColumn("_number", number)
-    numbered = numbered.join(offsets, numbered.source.eqNullSafe(offsets._s) & (numbered._bucket == offsets._b)).withColumn("_number", F.col("_number") + F.col("_offset"))
-    placed = numbered.join(orders, numbered.source.eqNullSafe(orders._o))
-    block = F.floor(F.col("_number") / block_docs)
-    turn = F.floor(block / F.col("quota"))
-    era = F.element_at(F.filter("eras", lambda e: e["first"] <= turn), -1)
-    place = era["base"] + (turn - era["first"]) * era["length"] + F.get(era["places"], (block % F.col("quota")).cast("int"))
-    return placed.select(*[docs[c] for c in docs.columns], place.alias("mix_block"), (F.col("_number") % block_docs).alias("mix_place"))
+    buckets = max(32, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
+    half = max(1, block_docs // 2)
+    draw = F.xxhash64(F.col("doc.doc_id"))
+    dealt = docs.drop("mix_block", "mix_place").select(F.struct("*").alias("doc")).select(
+        "doc", F.col("doc.source").alias("source"), F.pmod(draw, F.lit(buckets)).alias("bucket"))
+    counts = store(dealt.groupBy("source", "bucket").agg(F.count(F.lit(1)).alias("n")), "mix-counts")
+    wanted = weights.groupBy(F.col("source").alias("of")).agg(F.sum("weight").alias("weight"))
+    sources = counts.select("source").distinct()
+    paths = meetings(sources.join(wanted, sources.source.eqNullSafe(wanted.of), "left").select("source", "weight"))
+    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("source").alias("of"), F.col("bucket").alias("part"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    starts = store(starts.join(paths, starts.of.eqNullSafe(paths.source)).drop("source"), "mix-starts")
+
+    within = F.row_number().over(Window.partitionBy("source", "bucket").orderBy(draw, "doc.doc_id")) - 1
+    numbered = dealt.withColumn("within", within)
+    numbered = numbered.join(starts, numbered.source.eqNullSafe(starts.of) & (numbered.bucket == starts.part))
+    number = F.col("start") + F.col("within")
+    return numbered.select("doc.*", place_of(F.floor(number / half), F.col("path")).alias("mix_block"), (number % half).alias("mix_place"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """The rows of ``docs``, all of them with their own columns, sorted into the mixed order."""
-    return mix_sources(docs, weights).orderBy("mix_block", "mix_place").select(docs.columns)
+    placed = mix_sources(docs.select(F.struct("*").alias("row"), "doc_id", "source"), weights)
+    return placed.orderBy("mix_block", "mix_place").select("row.*")
