@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from salesmart import rules
 from salesmart.functions.periods import next_month, ntz
+from salesmart.operators.graph import bipartite_components
 from salesmart.operators.projections import scan_month_window
 from salesmart.plans import checks, contracting, dimensions, facts, marts, stage
+from salesmart.plans.insights import counterparty_entity_resolution
 from salesmart.schemas import CONTRACTING_COLUMNS, SALES_KEY
 from salesmart.session import path_exists, store
 from salesmart.sinks import warehouse as wh
@@ -49,13 +51,26 @@ def stage_run(spark: SparkSession, extracts: DataFrame, ns: str, run_date: date,
         wh.replace_month(fetched, f"{ns}.stage_sales", sort=["ship_month"])
 
 
+def known_counterparties(spark: SparkSession, ns: str) -> DataFrame:
+    """Every source id ever stored, merged ones included: (source_id, name, member_id, id).
+
+    ``member_id`` is the id it was stored under, ``id`` that of the member it belongs to now.
+    """
+    merged = spark.table(f"{ns}.merged_counterparties")
+    alone = spark.table(f"{ns}.dim_counterparty").join(merged, "source_id", "left_anti")
+    return alone.select("source_id", "name", F.col("id").alias("member_id"), "id").unionByName(merged)
+
+
 def add_members(spark: SparkSession, ns: str, st: DataFrame, now: datetime) -> None:
     """Append the members that stage rows bring new to the three dimensions."""
     for name, loader in (("dim_counterparty", dimensions.load_dim_counterparty),
                          ("dim_division", dimensions.load_dim_division),
                          ("dim_country", dimensions.load_dim_country)):
         table = f"{ns}.{name}"
-        wh.append_rows(store(loader(st, spark.table(table), now), name), table)
+        stored = spark.table(table)
+        if name == "dim_counterparty":  # a merged source id is no new member, and its old id is not given out again
+            stored = known_counterparties(spark, ns).select("source_id", F.col("member_id").alias("id"))
+        wh.append_rows(store(loader(st, stored, now), name), table)
 
 
 def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime) -> None:
@@ -66,7 +81,7 @@ def load_dimensions(spark: SparkSession, ns: str, run_date: date, now: datetime)
 def star_rows(spark: SparkSession, ns: str, st: DataFrame) -> DataFrame:
     """Fact rows of stage rows, with the ids of their stored dimension members."""
     return facts.build_sales_fact(
-        st, spark.table(f"{ns}.dim_counterparty"), with_keys=True,
+        st, known_counterparties(spark, ns), with_keys=True,
         divisions=spark.table(f"{ns}.dim_division"), countries=spark.table(f"{ns}.dim_country"),
     ).withColumn("source", F.lit("current"))
 
@@ -91,7 +106,8 @@ def restate_fact(spark: SparkSession, ns: str, run_date: date) -> None:
 def legacy_rows(spark: SparkSession, ns: str, legacy_fact: DataFrame, counterparties: DataFrame | None = None) -> DataFrame:
     """Fact rows of legacy sales, with the ids of the members that their names resolve to."""
     if counterparties is None:
-        counterparties = spark.table(f"{ns}.dim_counterparty")
+        counterparties = known_counterparties(spark, ns)
+    counterparties = counterparties.select("id", "name").distinct()  # a firm merged from members of one name matches once
     pairs = store(facts.stage_country_pairs(spark.table(f"{ns}.stage_sales")), "country-pairs")
     return facts.resolve_legacy(legacy_fact, counterparties, pairs, spark.table(f"{ns}.dim_country")).withColumn("source", F.lit("legacy"))
 
@@ -145,6 +161,51 @@ def load_star_history(spark: SparkSession, tables: dict[str, DataFrame], ns: str
     return stored_history(spark, ns)
 
 
+def firm_names(st: DataFrame, known: DataFrame) -> DataFrame:
+    """(id, name) of every member, by the newest name that any of its source ids has in the stage."""
+    named = st.select("counterparty_id", "counterparty", "load_date").distinct().join(known.select(F.col("source_id").alias("counterparty_id"), "id"), "counterparty_id")
+    names = dimensions.counterparty_members(named.withColumn("counterparty_id", F.col("id").cast("string")))
+    return known.select("id").distinct().join(names.select(F.col("source_id").cast("bigint").alias("id"), "name"), "id", "left")
+
+
+def merge_counterparty_members(spark: SparkSession, legacy: DataFrame, ns: str) -> DataFrame:
+    """Merge stored counterparties that are one firm, and move their sales to the member that stays.
+
+    Source ids that share a normalised name are one firm, and so are those merged before.
+    The member with the smallest source id stays, under the firm's newest name.  Where each
+    source id went is stored first, so later loads find the firm by any of its ids, and a
+    merge that failed can be run again.  Only fact months with moved rows are written.
+    Legacy rows are resolved anew: one that was stored once for each of several members of
+    one name now counts once.  Returns, per firm, its members, rows and units before and after.
+    """
+    st = spark.table(f"{ns}.stage_sales")
+    known = store(known_counterparties(spark, ns), "known-counterparties")
+    clusters = counterparty_entity_resolution(st).select(F.col("counterparty_id").alias("source_id"), F.concat(F.lit("firm "), "cluster_id").alias("group"))
+    groups = known.select("source_id", F.concat(F.lit("member "), "id").alias("group")).unionByName(clusters.join(known, "source_id", "left_semi"))
+    firms = bipartite_components(groups, "source_id", "group")
+    kept = known.select(F.col("source_id").alias("label"), F.col("member_id").alias("id"))
+    merged = store(known.drop("id").join(firms, "source_id").join(kept, "label"), "merged-counterparties")
+    names = store(firm_names(st, merged), "firm-names")
+
+    def sales(suffix: str) -> DataFrame:
+        per_member = spark.table(f"{ns}.fact_sales").groupBy(F.col("counterparty_key").alias("member_id")).agg(F.count(F.lit(1)).alias("n"), F.sum("shipped_qty").alias("units"))
+        return store(per_member.join(merged, "member_id").groupBy("id").agg(F.sum("n").alias(f"rows{suffix}"), F.sum("units").alias(f"units{suffix}")), "firm-sales")
+
+    before = sales("_before")
+    wh.replace_rows(merged, f"{ns}.merged_counterparties")
+    wh.replace_rows(spark.table(f"{ns}.dim_counterparty").drop("name").join(names, "id"), f"{ns}.dim_counterparty")
+    moved = merged.where("member_id != id").select(F.col("member_id").alias("counterparty_key"), F.col("id").alias("firm_key"))
+    fact = spark.table(f"{ns}.fact_sales")
+    months = [r[0] for r in fact.join(moved, "counterparty_key", "left_semi").select("period").distinct().collect()]  # at most one per calendar month
+    if months:
+        rows = fact.where((F.col("source") == "current") & F.col("period").isin(months)).join(moved, "counterparty_key", "left")
+        wh.replace_month(store(rows.withColumn("counterparty_key", F.coalesce("firm_key", "counterparty_key")), "moved-sales"), f"{ns}.fact_sales", sort=["ship_month"])
+        backfill_history(spark, legacy, ns)
+    members = merged.groupBy("id", F.col("label").alias("source_id")).agg(F.count(F.lit(1)).alias("members"))
+    report = members.join(names, "id").join(before, "id", "left").join(sales(""), "id", "left")
+    return report.fillna(0, ["rows_before", "rows"]).select("source_id", "name", "members", "rows_before", "units_before", "rows", "units")
+
+
 def last_legacy_month(spark: SparkSession, ns: str) -> date | None:
     """Newest stored month that belongs to the legacy history."""
     return spark.table(f"{ns}.fact_sales").where("source = 'legacy'").agg(F.max("period")).first()[0]
@@ -303,7 +364,9 @@ def publish_fetched_months(spark: SparkSession, responses: DataFrame, legacy: Da
     fetched = st.where(F.col("load_date").isin(published))
     add_members(spark, ns, fetched, now)
     names = store(dimensions.counterparty_members(st), "members")
-    current = store(spark.table(f"{ns}.dim_counterparty").select("id", "source_id").join(names, "source_id", "left"), "current-names")
+    known = store(known_counterparties(spark, ns), "known-counterparties")
+    current = store(known.select("id", "source_id").join(names, "source_id", "left"), "current-names")
+    firms = store(firm_names(st, known), "firm-names")
     wh.replace_month(star_rows(spark, ns, fetched.where(F.col("load_date") >= F.lit(rules.CURRENT_FIRST_MONTH).cast("date"))),
                      f"{ns}.fact_sales", sort=["ship_month"])
 
@@ -315,10 +378,10 @@ def publish_fetched_months(spark: SparkSession, responses: DataFrame, legacy: Da
         wh.replace_month(legacy_rows(spark, ns, legacy_fact.where(F.col("period").isin(touched)), current), f"{ns}.fact_sales", sort=["ship_month"])
 
     if not published:
-        return marts.sales_mart(history_fact(spark, ns, current).where("false"))
+        return marts.sales_mart(history_fact(spark, ns, firms).where("false"))
     # a month's figures need its own year and the one before
     needed = F.col("period").between(F.lit(date(min(published).year - 1, 1, 1)), F.lit(max(published)))
-    mart = store(marts.sales_mart(history_fact(spark, ns, current).where(needed)).where(F.col("month").isin(published)), "published")
+    mart = store(marts.sales_mart(history_fact(spark, ns, firms).where(needed)).where(F.col("month").isin(published)), "published")
     source = facts.clean_stage(fetched).groupBy(F.col("period").alias("month")).agg(F.coalesce(F.sum("shipped_qty"), F.lit(0)).alias("source"))
     units = mart.groupBy("month").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units")).join(source, "month")
     wh.append_rows(units.select(

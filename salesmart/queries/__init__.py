@@ -568,6 +568,14 @@ def load_star_history(spark, tables_dir):
     return pipeline.load_star_history(spark, tables, ns, root, NOW)
 
 
+def merge_counterparty_members(spark, tables_dir):
+    """Stored counterparties that are one firm, merged: members, rows and units of each firm before and after."""
+    i, (ns, root) = Inputs(spark, tables_dir), _new_warehouse(spark)
+    wh.create_layer_tables(spark, ns, root)
+    pipeline.fill_history(spark, i.extracts, i.table(LEGACY), ns, NOW)
+    return pipeline.merge_counterparty_members(spark, i.table(LEGACY), ns)
+
+
 def dimension_history(spark, tables_dir):
     """Dimension members with the run that inserted them and the names later seen for them."""
     return history.dimension_history(Inputs(spark, tables_dir).extracts, CATCH_UP_START, REPLAY_END)

@@ -13,6 +13,7 @@ from salesmart.schemas import SALES_KEY
 from salesmart.sinks import warehouse as wh
 from salesmart.sources.tables import CATALOGUE, CLASSIFIER, EXTRACTS, LEGACY, PLANS, RESPONSES, read_table
 from tests.compare import normalise
+from tests.test_history import to_stage
 
 
 @pytest.fixture(scope="module")
@@ -186,3 +187,31 @@ def test_loading_the_history_again_changes_nothing(spark, tables, data_root, tmp
     assert normalise([tuple(r) for r in pipeline.load_star_history(spark, tables, ns, root, now).collect()]) == first
     assert {t: snapshot(spark, f"{ns}.{t}") for t in names} == before
     assert spark.table(f"{ns}.audit_checks").count() == 4
+
+
+def test_members_of_one_firm_are_merged_with_their_sales(spark, tmp_path):
+    # made-up firms: three source ids of Alpha, two of them under the same name, and a legacy row that stands twice
+    ns, now, t = "wh_" + uuid.uuid4().hex[:8], dt.datetime(2025, 1, 1), dt.datetime(2024, 3, 1)
+    jan, feb, mar = (dt.date(2024, m, 1) for m in (1, 2, 3))
+    extracts = to_stage(spark, [(t, jan, "20", "Alpha", "5"), (t, jan, "25", "Alpha", "4"), (t, jan, "10", "ALPHA", "7"), (t, feb, "10", "Alpha Motors", "1"),
+                                (t, feb, "30", "Beta", "2"), (t, feb, "35", None, None), (t, feb, None, None, "9")])
+    legacy = spark.createDataFrame([{"counterparty": "Alpha", "shipment_month": "03.2016", "kit_drawing_number": "1", "pf_cabins_quantity": 3}] * 2,
+                                   wh.LAYER_TABLES["stage_legacy"][0])
+    wh.create_layer_tables(spark, ns, str(tmp_path / "wh"))
+    pipeline.fill_history(spark, extracts, legacy, ns, now)
+    merge = lambda: sorted(tuple(r) for r in pipeline.merge_counterparty_members(spark, legacy, ns).collect())
+    assert merge() == [("10", "Alpha Motors", 3, 8, 29, 6, 23), ("30", "Beta", 1, 1, 2, 1, 2), ("35", None, 1, 1, None, 1, None)]
+
+    stored = ("dim_counterparty", "merged_counterparties", "fact_sales")
+    before = {name: snapshot(spark, f"{ns}.{name}") for name in stored}
+    assert merge() == [("10", "Alpha Motors", 3, 6, 23, 6, 23), ("30", "Beta", 1, 1, 2, 1, 2), ("35", None, 1, 1, None, 1, None)]
+    assert {name: snapshot(spark, f"{ns}.{name}") for name in stored} == before
+
+    later = to_stage(spark, [(t, mar, "20", "Alpha", "6"), (t, mar, "40", "Gamma", "8")])
+    used = {r.member_id for r in spark.table(f"{ns}.merged_counterparties").collect()}
+    pipeline.add_members(spark, ns, later, now)
+    wh.replace_month(pipeline.star_rows(spark, ns, later), f"{ns}.fact_sales")
+    members = {r.source_id: r.id for r in spark.table(f"{ns}.dim_counterparty").collect()}
+    assert set(members) == {"10", "30", "35", "40"} and members["40"] not in used
+    sold = pipeline.history_fact(spark, ns).groupBy("counterparty").agg(F.sum("shipped_qty")).collect()
+    assert {tuple(r) for r in sold} == {("Alpha Motors", 29), ("Beta", 2), ("Gamma", 8), (None, 9)}
