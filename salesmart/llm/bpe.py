@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import struct
 from collections.abc import Callable
 from functools import cache
 
@@ -59,18 +60,33 @@ def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged:
     return [s for s in symbols if s >= 0]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Kept(dict):
-    """Answers of a function of a text, kept for texts that are not long."""
+    """Answers of a function of a text, kept for texts that are not long.
+
+    When there are too many, those used since the last time stay and the others go.
+    """
 
     def __init__(self, find: Callable[[str], bytes]):
-        self.find = find
+        self.find, self.older = find, {}
 
     def __missing__(self, text: str) -> bytes:
-        found = self.find(text)
+        found = self.older.get(text)
+        if found is None:
+            found = self.find(text)
         if len(text) <= CACHED_LENGTH:
             self[text] = found
         return found
 
+    def make_room(self) -> None:
+        if len(self) > CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+
 
 class Coder:
     """Encodes and decodes texts by the vocabulary and merges of a byte-level tokenizer file."""
@@ -88,10 +104,10 @@ class Coder:
         self.ranks, self.merged = {p[:2]: rank for rank, p in enumerate(pairs)}, [p[2] for p in pairs]
         self.letters = [self.ids[chr(BYTE_LETTERS.get(b, b))] for b in range(256)]
         self.pre_tokenize = Tokenizer.from_str(tokenizer_json).pre_tokenizer.pre_tokenize_str
-        self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
+        self.added = {t["content"]: packed([t["id"]]) for t in added}
         self.apart = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         self.strings = {i: b"".join(map(LETTER_BYTES.__getitem__, s)) for s, i in self.ids.items()} | {t["id"]: t["content"].encode() for t in added}
-        self.words = _Kept(lambda word: np.array(merge_symbols([self.letters[b] for b in word.encode()], self.ranks, self.merged), "<u4").tobytes())
+        self.words = _Kept(lambda word: packed(merge_symbols([self.letters[b] for b in word.encode()], self.ranks, self.merged)))
         self.first = _Kept(lambda part: b"".join(map(self.words.__getitem__, self.split(part))))
         self.spaced = _Kept(lambda part: b"".join(map(self.words.__getitem__, self.split(" " + part))))
 
@@ -104,8 +120,7 @@ class Coder:
     def encode(self, text: str) -> bytes:
         """Token ids of a text as 32-bit integers; the strings of added tokens become those tokens."""
         for words in (self.words, self.first, self.spaced):
-            if len(words) > CACHED_WORDS:
-                words.clear()
+            words.make_room()
         out = []
         for k, part in enumerate(self.apart.split(text) if self.apart else [text]):
             if k % 2:

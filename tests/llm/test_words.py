@@ -53,6 +53,16 @@ def test_merges_go_by_rank_then_from_the_left():
     assert bpe.merge_symbols([1, 1, 1], {(1, 1): 0}, [5]) == [5, 1] and bpe.merge_symbols([], ranks, merged) == []
 
 
+def test_ids_stay_the_same_when_kept_words_make_room(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        coder = bpe.Coder(f.read())
+    texts = ["one two three four five", "two, six seven; two", "one two eight nine ten two"]
+    expected = [coder.encode(t) for t in texts]
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 2)
+    assert [coder.encode(t) for t in texts * 3] == expected * 3
+    assert "two" in coder.spaced and "three" not in {**coder.spaced, **coder.spaced.older}
+
+
 def test_latin_texts_are_split_as_the_tokenizer_does():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         coder = bpe.Coder(f.read())
