@@ -72,6 +72,12 @@ def test_sales_grid_gaps_are_null(spark):
     assert grid.where(F.col("units") == 0).count() == 0
 
 
+def test_sales_grid_keeps_each_cell_once_with_a_missing_month(spark):
+    fact = sales_fact(spark)
+    grid = marts.sales_grid(fact.unionByName(fact.limit(1).withColumn("period", F.lit(None).cast("date"))))
+    assert grid.count() == grid.distinct().count() == 6 * 4
+
+
 def contracting_inputs(spark, extra_kind=False):
     rows = [
         ("X", D(2023, 6, 1), D(2023, 5, 1), 2), ("X", D(2023, 7, 1), D(2023, 5, 1), 3),

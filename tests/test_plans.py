@@ -60,3 +60,9 @@ def test_fact_rows_do_not_shuffle_to_find_names(spark, folder, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in text and "hashpartitioning(counterparty" not in text
+
+
+def test_the_dense_grid_is_never_shuffled(spark, folder, capsys):
+    lines = plan_text(q.sales_grid(spark, folder), capsys, "simple").splitlines()
+    grown = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert not any("Exchange" in line for line in lines[:grown])
