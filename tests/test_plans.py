@@ -66,3 +66,8 @@ def test_the_dense_grid_is_never_shuffled(spark, folder, capsys):
     lines = plan_text(q.sales_grid(spark, folder), capsys, "simple").splitlines()
     grown = next(i for i, line in enumerate(lines) if "Generate" in line)
     assert not any("Exchange" in line for line in lines[:grown])
+
+
+def test_version_changes_shuffle_digests_not_records(spark, folder, capsys):
+    text = plan_text(q.extract_version_changes(spark, folder), capsys, "simple")
+    assert not any("Exchange" in line and "kit_name" in line for line in text.splitlines())
