@@ -101,6 +101,17 @@ def test_history_survives_a_later_run_of_its_months(spark, tables, data_root, tm
     assert pipeline.backfill_history(spark, legacy.unionByName(stray), ns).count() == 2
 
 
+def test_resolved_history_is_written_once(spark, data_root, tmp_path, monkeypatch):
+    ns = "wh_" + uuid.uuid4().hex[:8]
+    wh.create_layer_tables(spark, ns, str(tmp_path / "wh"))
+    monkeypatch.setattr(wh, "store", None)  # no second copy of the rows on their way to the table
+    legacy = read_table(spark, os.path.join(data_root, "sf0.001"), LEGACY)
+    pipeline.backfill_history(spark, legacy, ns)
+    assert spark.table(f"{ns}.fact_sales").count() > 0
+    pipeline.backfill_history(spark, legacy.where("false"), ns)  # months without rows end up empty
+    assert spark.table(f"{ns}.fact_sales").count() == 0
+
+
 def test_contracting_history_fills_its_months(spark, tables, tmp_path):
     ns = "wh_" + uuid.uuid4().hex[:8]
     root = str(tmp_path / "wh")
