@@ -112,6 +112,14 @@ def test_resolved_history_is_written_once(spark, data_root, tmp_path, monkeypatc
     assert spark.table(f"{ns}.fact_sales").count() == 0
 
 
+def test_stage_members_are_few_rows_that_name_the_same_firms(spark):
+    row = (dt.datetime(2023, 2, 2), dt.date(2023, 1, 1), "01", "Alpha", "5")
+    st = to_stage(spark, [row] * 50 + [(dt.datetime(2023, 3, 2), dt.date(2023, 2, 1), "01", "Beta", "5")])
+    members = pipeline.stage_members(st)
+    assert members.count() == 2
+    assert [tuple(r) for r in pipeline.dimensions.counterparty_members(members).collect()] == [("01", "Beta")]
+
+
 def test_contracting_history_fills_its_months(spark, tables, tmp_path):
     ns = "wh_" + uuid.uuid4().hex[:8]
     root = str(tmp_path / "wh")
